@@ -13,15 +13,26 @@ summed with NumPy until every row's terms fall below 1e-16 of its sum.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 
+# Ship this module's functions to Python workers by value, so executors need
+# only NumPy and pandas, not this package on their path.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 
 def lgamma(x: Column) -> Column:
     """log Gamma(x) for x > 0."""
@@ -66,7 +77,7 @@ def hyp2f1_numpy(a, b, c, z, tol: float = 1e-16, max_terms: int = 200_000) -> np
     return total
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _hyp2f1_udf(a: pd.Series, b: pd.Series, c: pd.Series, z: pd.Series) -> pd.Series:
     out = np.full(len(z), np.nan)
     ok = (~(a.isna() | b.isna() | c.isna() | z.isna())).to_numpy()

@@ -24,6 +24,8 @@ class Inputs:
         self.config = config
         self.periods = config.periods
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        # Model tables carry both t (recency) and T (age) columns.
+        spark.conf.set("spark.sql.caseSensitive", "true")
         ensure_checkpoint_dir(spark)
 
     @cached_property
