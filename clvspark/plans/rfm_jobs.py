@@ -95,3 +95,22 @@ def zero_frequency_share(spark: SparkSession, data_dir: str, config: JobConfig =
 
 def rfm_fit_input(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     return Inputs(spark, data_dir, config).fit_input
+
+
+def rfm_incremental_upsert(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT,
+                           work_dir: str | None = None) -> DataFrame:
+    """Weekly calibration RFM from a per-customer state upserted one day at a
+    time; rerunning with the same ``work_dir`` resumes after the last
+    committed day."""
+    from clvspark.streaming.upsert import CustomerStateStore, feed_by_day
+
+    inp = Inputs(spark, data_dir, config)
+    store = CustomerStateStore(spark, work_dir or output_path(spark, "rfm_upsert"))
+    feed_by_day(store, inp.calibration_lines)
+    state = store.customers()
+    out = state.select(
+        "customer_id",
+        *rf._rfm_columns(F.col("first_purchase"), F.col("last_purchase"), F.col("total_invoices"),
+                         F.col("value_sum"), F.col("rollup_rows"), inp.periods.calibration_end, 7),
+    ).filter(F.col("T") > 0)
+    return out.select(*rf.RFM_COLUMNS)
