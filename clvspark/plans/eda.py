@@ -103,3 +103,62 @@ def hist_recency(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT
 
 def hist_monetary(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     return pf.histogram(spark, Inputs(spark, data_dir, config).rfm, "monetary_value", 40, cap=2000)
+
+
+def _melt(df: DataFrame, section: str, id_col: str | None = None) -> DataFrame:
+    """Long form (section, item, value) of a small aggregate frame."""
+    values = [c for c in df.columns if c != id_col]
+    casted = df.select(*([id_col] if id_col else []), *[F.col(c).cast("double").alias(c) for c in values])
+    if id_col is None:
+        long = casted.unpivot([], values, "item", "value")
+    else:
+        long = casted.unpivot([id_col], values, "metric", "value").select(
+            F.concat_ws(":", F.col(id_col).cast("string"), "metric").alias("item"), "value")
+    return long.select(F.lit(section).alias("section"), "item", "value")
+
+
+def _hist_long(hist: DataFrame, section: str) -> DataFrame:
+    return hist.select(
+        F.lit(section).alias("section"),
+        F.format_string("[%.4f, %.4f)", "lower", "upper").alias("item"),
+        F.col("count").cast("double").alias("value"),
+    )
+
+
+def eda_report(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """The whole exploratory run from one load of the sheets, as one long
+    table (section, item, value): quality counts, monthly series, customer
+    frequency, country ranking, purchase gaps, RFM distributions and
+    histograms.  The clean lines and the per-customer frequency are cached
+    once and every section is a small aggregate over them."""
+    from clvspark.operators import clean as cl
+
+    inp = Inputs(spark, data_dir, config)
+    clean = inp.persisted(inp.clean)
+    freq = inp.persisted(pf.customer_frequency(clean))
+    gaps = inp.persisted(pf.gaps_line_level(clean, pf.repeat_customer_ids(freq)))
+    rfm = inp.persisted(rf_rfm(inp, clean))
+    monthly = pf.monthly_series(clean).select(F.date_format("month", "yyyy-MM-dd").alias("month"),
+                                             "num_invoices", "revenue")
+    sections = [
+        _melt(cl.quality_counts(inp.raw), "quality"),
+        _melt(monthly, "monthly", "month"),
+        _melt(pf.buyer_shares(freq, "num_invoices", 1, 1), "buyers", "buyer_type"),
+        _melt(pf.describe(freq, "num_invoices", 2), "invoices_per_customer"),
+        _melt(pf.top_countries(clean, 10).drop("rank"), "top_countries", "country"),
+        _melt(pf.describe(gaps, "gap_days", 2), "gap_days"),
+        _melt(pf.describe_columns(rfm, list(RFM_DESCRIBED), 3, value_scale=2), "rfm", "column_name"),
+        _hist_long(pf.histogram(spark, freq, "num_invoices", 40, cap=50), "hist_invoices"),
+        _hist_long(pf.histogram(spark, gaps, "gap_days", 60, cap=180), "hist_gaps"),
+        _hist_long(pf.histogram(spark, rfm, "frequency", 30, cap=30), "hist_rfm_frequency"),
+        _hist_long(pf.histogram(spark, rfm, "recency", 40), "hist_recency"),
+        _hist_long(pf.histogram(spark, rfm, "monetary_value", 40, cap=2000), "hist_monetary"),
+    ]
+    return reduce(DataFrame.unionByName, sections)
+
+
+def rf_rfm(inp: Inputs, clean: DataFrame) -> DataFrame:
+    """Weekly calibration RFM built from an already loaded clean frame."""
+    from clvspark.operators import rfm as rf
+
+    return rf.calibration_rfm(rf.observation_window(clean, inp.periods), inp.periods)

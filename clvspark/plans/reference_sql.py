@@ -299,3 +299,61 @@ HIST_GAPS_SQL = _with(RAW, CLEAN, GAPS, _histogram("gaps", "gap_days", 60, 180))
 HIST_RFM_FREQUENCY_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), _histogram("rfm", "frequency", 30, 30))
 HIST_RECENCY_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), _histogram("rfm", "recency", 40, None))
 HIST_MONETARY_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), _histogram("rfm", "monetary_value", 40, 2000))
+
+# Model queries.  The parameter tables hold one row; each parameter is read
+# as a scalar subquery.
+_BG = {k: f"(SELECT {k} FROM bgnbd_params)" for k in ("r", "alpha", "a", "b")}
+_GG = {k: f"(SELECT {k} FROM gamma_gamma_params)" for k in ("p", "q", "v")}
+# DuckDB matches identifiers case-insensitively, so recency t and age T are
+# named tx and age here.
+FIT_MODEL = "fit AS (SELECT customer_id, frequency AS x, least(recency, T) AS tx, T AS age, monetary_value AS m FROM rfm)"
+_FIT = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), FIT_MODEL)
+
+P_ALIVE_EXPR = (
+    "CASE WHEN x = 0 THEN 1.0 ELSE 1.0 / (1.0 + {a} / ({b} + x - 1) * "
+    "power(({alpha} + age) / ({alpha} + tx), {r} + x)) END"
+).format(**_BG)
+
+P_ALIVE_SQL = _FIT + f"SELECT customer_id, {P_ALIVE_EXPR} AS p_alive FROM fit"
+
+PSEUDO_LABEL_SQL = _FIT + f"""SELECT customer_id, p, CAST(CASE WHEN p < 0.5 THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM (SELECT customer_id, {P_ALIVE_EXPR} AS p FROM fit) s"""
+
+INACTIVITY_LABEL_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes()) + f"""SELECT customer_id,
+  {_days('last_purchase', "TIMESTAMP '2011-10-31 00:00:00'")} AS days_silent,
+  {_days('last_purchase', "TIMESTAMP '2011-10-31 00:00:00'")} > 90 AS churned
+FROM rfm"""
+
+BGNBD_LOG_LIKELIHOOD_SQL = _FIT + """SELECT CAST(count(*) AS BIGINT) AS customers, sum(
+  lgamma({r} + x) - lgamma({r}) + {r} * ln({alpha}) + lgamma({a} + {b}) + lgamma({b} + x)
+  - lgamma({b}) - lgamma({a} + {b} + x)
+  + ln(power({alpha} + age, -({r} + x))
+       + CASE WHEN x > 0 THEN {a} / ({b} + x - 1) * power({alpha} + tx, -({r} + x)) ELSE 0 END)
+) AS log_likelihood FROM fit""".format(**_BG)
+
+GAMMA_GAMMA_LOG_LIKELIHOOD_SQL = _FIT + """SELECT CAST(count(*) AS BIGINT) AS customers, sum(
+  lgamma({p} * x + {q}) - lgamma({p} * x) - lgamma({q}) + {q} * ln({v}) + ({p} * x - 1) * ln(m)
+  + {p} * x * ln(x) - ({p} * x + {q}) * ln(x * m + {v})
+) AS log_likelihood FROM fit WHERE x >= 1 AND m > 0""".format(**_GG)
+
+EXPECTED_SPEND_SQL = _FIT + """SELECT customer_id,
+  CASE WHEN x >= 1 THEN {p} * ({v} + x * m) / ({p} * x + {q} - 1) ELSE {p} * {v} / ({q} - 1) END AS expected_spend
+FROM fit""".format(**_GG)
+
+INDEPENDENCE_CHECK_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes()) + """SELECT CAST(count(*) AS BIGINT) AS customers,
+  corr(CAST(frequency AS DOUBLE), monetary_value) AS correlation
+FROM rfm WHERE frequency >= 1"""
+
+AT_RISK_TOP_DECILE_SQL = _FIT + f"""SELECT rank, customer_id, p_alive FROM (
+  SELECT CAST(row_number() OVER (ORDER BY p_alive ASC, customer_id ASC) AS BIGINT) AS rank, customer_id, p_alive,
+         count(*) OVER () AS n
+  FROM (SELECT customer_id, {P_ALIVE_EXPR} AS p_alive FROM fit) s
+) WHERE rank <= ceil(n / 10.0)"""
+
+# Streaming and incremental RFM end in the batch calibration RFM without the
+# holdout count.
+RFM_STATE_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes()) + f"SELECT {_RFM_COLS} FROM rfm"
+
+MONTHLY_REVENUE_STREAMING_SQL = _with(RAW, CLEAN, MONTHLY) + """SELECT cal.month, CAST(coalesce(n, 0) AS BIGINT) AS num_invoices,
+  CAST(coalesce(rev, 0) AS DECIMAL(28,2)) AS revenue
+FROM cal LEFT JOIN per ON cal.month = per.month"""
