@@ -107,10 +107,14 @@ def rfm_incremental_upsert(spark: SparkSession, data_dir: str, config: JobConfig
     inp = Inputs(spark, data_dir, config)
     store = CustomerStateStore(spark, work_dir or output_path(spark, "rfm_upsert"))
     feed_by_day(store, inp.calibration_lines)
-    state = store.customers()
+    return rfm_from_state(store.customers(), inp.periods)
+
+
+def rfm_from_state(state: DataFrame, periods) -> DataFrame:
+    """Weekly RFM (customers with T > 0) from the upserted per-customer state."""
     out = state.select(
         "customer_id",
         *rf._rfm_columns(F.col("first_purchase"), F.col("last_purchase"), F.col("total_invoices"),
-                         F.col("value_sum"), F.col("rollup_rows"), inp.periods.calibration_end, 7),
+                         F.col("value_sum"), F.col("rollup_rows"), periods.calibration_end, 7),
     ).filter(F.col("T") > 0)
     return out.select(*rf.RFM_COLUMNS)
