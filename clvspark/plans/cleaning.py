@@ -74,3 +74,35 @@ def export_clean_by_month(spark: SparkSession, data_dir: str, path: str | None =
     write_table(out, target, partition_by=["year_month"], max_records_per_file=5_000_000)
     back = read_back(spark, target, schema=out.schema)
     return back.select(*LINE_COLUMNS, "total_price", "year_month")
+
+
+# --- single cleaning steps, each over the raw lines ----------------------
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sheets under the declared schema and standard column names."""
+    return _load_union(spark, data_dir, with_sheet=False)
+
+
+def remove_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines without cancellations (invoice starting with upper-case 'C')."""
+    return cl.remove_cancellations(Inputs(spark, data_dir).raw)
+
+
+def remove_invalid_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with quantity > 0."""
+    return cl.remove_invalid_quantities(Inputs(spark, data_dir).raw)
+
+
+def remove_invalid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with price > 0."""
+    return cl.remove_invalid_prices(Inputs(spark, data_dir).raw)
+
+
+def remove_missing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with a customer."""
+    return cl.remove_missing_customers(Inputs(spark, data_dir).raw)
+
+
+def add_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines with the exact line total quantity * price."""
+    return cl.add_total_price(Inputs(spark, data_dir).raw)

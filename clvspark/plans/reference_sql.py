@@ -357,3 +357,20 @@ RFM_STATE_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes()) + f"SELECT {_RFM_COLS} FR
 MONTHLY_REVENUE_STREAMING_SQL = _with(RAW, CLEAN, MONTHLY) + """SELECT cal.month, CAST(coalesce(n, 0) AS BIGINT) AS num_invoices,
   CAST(coalesce(rev, 0) AS DECIMAL(28,2)) AS revenue
 FROM cal LEFT JOIN per ON cal.month = per.month"""
+
+# Single cleaning steps over the raw lines, and the window split.
+_LINE_COLS = "invoice, stock_code, description, quantity, invoice_date, price, customer_id, country"
+STANDARDIZE_SQL = _with(RAW) + f"SELECT {_LINE_COLS} FROM raw"
+REMOVE_CANCELLATIONS_SQL = _with(RAW) + f"SELECT {_LINE_COLS} FROM raw WHERE NOT coalesce(starts_with(invoice, 'C'), false)"
+REMOVE_INVALID_QUANTITIES_SQL = _with(RAW) + f"SELECT {_LINE_COLS} FROM raw WHERE quantity > 0"
+REMOVE_INVALID_PRICES_SQL = _with(RAW) + f"SELECT {_LINE_COLS} FROM raw WHERE price > 0"
+REMOVE_MISSING_CUSTOMERS_SQL = _with(RAW) + f"SELECT {_LINE_COLS} FROM raw WHERE customer_id IS NOT NULL"
+ADD_TOTAL_PRICE_SQL = _with(RAW) + f"""SELECT {_LINE_COLS},
+  CAST(CAST(quantity AS DECIMAL(18,0)) * price AS DECIMAL(18,2)) AS total_price FROM raw"""
+OBSERVATION_WINDOW_SQL = _with(RAW, CLEAN, WINDOW) + "SELECT * FROM win"
+CALIBRATION_HOLDOUT_SPLIT_SQL = _with(RAW, CLEAN, WINDOW) + """SELECT *,
+  CASE WHEN invoice_date < TIMESTAMP '2011-11-01' THEN 'calibration' ELSE 'holdout' END AS period
+FROM win WHERE invoice_date IS NOT NULL"""
+HOLDOUT_ACTUALS_SQL = _with(RAW, CLEAN, WINDOW) + """SELECT customer_id,
+  CAST(count(DISTINCT invoice) AS BIGINT) AS actual_purchases_holdout
+FROM win WHERE invoice_date >= TIMESTAMP '2011-11-01' AND invoice IS NOT NULL GROUP BY customer_id"""

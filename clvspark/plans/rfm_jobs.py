@@ -24,6 +24,22 @@ def split_summary(spark: SparkSession, data_dir: str, config: JobConfig = DEFAUL
     return labelled.groupBy("period").agg(*size_summary(labelled))
 
 
+def observation_window(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Clean lines dated inside the observation window (both ends inclusive)."""
+    return Inputs(spark, data_dir, config).window
+
+
+def calibration_holdout_split(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Window lines labelled 'calibration' or 'holdout' (half-open split)."""
+    inp = Inputs(spark, data_dir, config)
+    return inp.window.withColumn("period", rf.period_label(inp.periods)).filter(F.col("period").isNotNull())
+
+
+def holdout_actuals(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Distinct holdout invoices per customer who bought in the holdout."""
+    return rf.holdout_actuals(Inputs(spark, data_dir, config).holdout_lines)
+
+
 def invoice_rollup(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     inp = Inputs(spark, data_dir, config)
     return rf.invoice_rollup(inp.calibration_lines)

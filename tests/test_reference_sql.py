@@ -12,6 +12,15 @@ from tests.compare import assert_same
 CASES = {
     "load_union": (cleaning.load_union, ref.LOAD_UNION_SQL),
     "cancellation_flag": (cleaning.cancellation_flag, ref.CANCELLATION_FLAG_SQL),
+    "standardize": (cleaning.standardize, ref.STANDARDIZE_SQL),
+    "remove_cancellations": (cleaning.remove_cancellations, ref.REMOVE_CANCELLATIONS_SQL),
+    "remove_invalid_quantities": (cleaning.remove_invalid_quantities, ref.REMOVE_INVALID_QUANTITIES_SQL),
+    "remove_invalid_prices": (cleaning.remove_invalid_prices, ref.REMOVE_INVALID_PRICES_SQL),
+    "remove_missing_customers": (cleaning.remove_missing_customers, ref.REMOVE_MISSING_CUSTOMERS_SQL),
+    "add_total_price": (cleaning.add_total_price, ref.ADD_TOTAL_PRICE_SQL),
+    "observation_window": (rfm_jobs.observation_window, ref.OBSERVATION_WINDOW_SQL),
+    "calibration_holdout_split": (rfm_jobs.calibration_holdout_split, ref.CALIBRATION_HOLDOUT_SPLIT_SQL),
+    "holdout_actuals": (rfm_jobs.holdout_actuals, ref.HOLDOUT_ACTUALS_SQL),
     "clean_transactions": (cleaning.clean_transactions, ref.CLEAN_TRANSACTIONS_SQL),
     "rejected_lines": (cleaning.rejected_lines, ref.REJECTED_LINES_SQL),
     "cleaning_report": (cleaning.cleaning_report, ref.CLEANING_REPORT_SQL),
