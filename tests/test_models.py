@@ -156,3 +156,22 @@ def test_compare_approaches_auc_range(spark, small_dir):
     for r in rows.values():
         assert r["auc"] is None or 0 <= r["auc"] <= 1
         assert not math.isnan(r["base_rate"])
+
+
+def test_churn_classifier_held_out_auc(spark, data_root):
+    from clvspark.plans import churn
+
+    data = f"{data_root}/sf0.01"
+    scored = churn.churn_risk(spark, data)
+    labels = models.pseudo_label(spark, data)
+    test = scored.filter(~F.col("in_training")).join(labels, "customer_id").select(
+        F.col("label").alias("truth"), F.col("risk").alias("score"))
+    auc = models._auc(test, "classifier").first()["auc"]
+    assert auc >= 0.85
+    assert scored.filter((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
+    imp = churn.feature_importance(spark, data).collect()
+    assert len(imp) == 11
+    assert sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-6)
+    ordered = sorted(imp, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ordered] == list(range(1, 12))
+    assert all(a["importance"] >= b["importance"] for a, b in zip(ordered, ordered[1:]))
