@@ -65,11 +65,11 @@ def month_end(ts_col: Column) -> Column:
     return F.last_day(F.to_date(ts_col))
 
 
-def month_calendar(dated: DataFrame) -> DataFrame:
-    """Every month end from the first to the last month of ``invoice_date``."""
+def month_calendar(dated: DataFrame, date_col: str = "invoice_date") -> DataFrame:
+    """Every month end from the first to the last month of ``date_col``."""
     bounds = dated.agg(
-        F.trunc(F.min("invoice_date"), "month").alias("lo"),
-        F.trunc(F.max("invoice_date"), "month").alias("hi"),
+        F.trunc(F.min(date_col), "month").alias("lo"),
+        F.trunc(F.max(date_col), "month").alias("hi"),
     )
     months = bounds.select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m")
@@ -78,18 +78,31 @@ def month_calendar(dated: DataFrame) -> DataFrame:
 
 
 def monthly_series(clean: DataFrame) -> DataFrame:
-    """Per calendar month: distinct invoices and exact revenue, empty months 0."""
+    """Per calendar month: distinct invoices and exact revenue, empty months 0.
+
+    One pass over the lines: after the per-month aggregate, the month rows
+    (one per calendar month, so bounded by the date span and not by the data)
+    are folded into one row holding the first and last month and a month ->
+    totals map, from which the full calendar is exploded.  Joining a separate
+    calendar would read the lines a second time for its bounds."""
     dated = clean.filter(F.col("invoice_date").isNotNull())
     per = dated.groupBy(month_end(F.col("invoice_date")).alias("month")).agg(
         F.count_distinct("invoice").cast("bigint").alias("num_invoices"),
         F.sum("total_price").cast("decimal(28,2)").alias("revenue"),
     )
-    cal = month_calendar(dated)
-    out = cal.join(per, "month", "left")
-    return out.select(
+    folded = per.agg(
+        F.trunc(F.min("month"), "month").alias("lo"),
+        F.trunc(F.max("month"), "month").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("num_invoices", "revenue")))).alias("by_month"),
+    )
+    months = folded.select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"), "by_month"
+    ).select(F.last_day("m").alias("month"), "by_month")
+    totals = F.element_at(F.col("by_month"), F.col("month"))
+    return months.select(
         "month",
-        F.coalesce("num_invoices", F.lit(0)).cast("bigint").alias("num_invoices"),
-        F.coalesce("revenue", F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("revenue"),
+        F.coalesce(totals["num_invoices"], F.lit(0)).cast("bigint").alias("num_invoices"),
+        F.coalesce(totals["revenue"], F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("revenue"),
     )
 
 
