@@ -54,7 +54,9 @@ def fit_bgnbd(fit: DataFrame):
     def ll(pdf, theta):
         return bgnbd_loglik_np(pdf["x"].to_numpy(), pdf["t"].to_numpy(), pdf["T"].to_numpy(), *theta)
 
-    result = maximize(data, "w", ll, (1.0, alpha0, 1.0, 1.0), BGNBD_BOUNDS)
+    # Start from a low dropout prior (a < b), where repeat-buying customer
+    # bases sit; the fit then takes about five Newton steps.
+    result = maximize(data, "w", ll, (0.5, alpha0 / 2, 0.5, 5.0), BGNBD_BOUNDS)
     data.unpersist()
     return result
 
@@ -77,11 +79,15 @@ def bgnbd_fit(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -
 
 def fit_gamma_gamma(fit: DataFrame):
     data = sc.gamma_gamma_rows(fit).groupBy("x", "m").agg(F.count(F.lit(1)).alias("w")).persist()
+    mean_m = data.agg((F.sum(F.col("w") * F.col("m")) / F.sum("w")).alias("mm")).collect()[0]["mm"]
+    # Start where the model's mean spend p*v/(q-1) equals the observed mean:
+    # the optimiser then needs a handful of steps instead of dozens.
+    v0 = min(max(2.0 * float(mean_m or 1.0), 0.01), 5000.0)
 
     def ll(pdf, theta):
         return gamma_gamma_loglik_np(pdf["x"].to_numpy(), pdf["m"].to_numpy(), *theta)
 
-    result = maximize(data, "w", ll, (1.0, 1.0, 1.0), GAMMA_GAMMA_BOUNDS)
+    result = maximize(data, "w", ll, (1.0, 3.0, v0), GAMMA_GAMMA_BOUNDS)
     data.unpersist()
     return result
 
