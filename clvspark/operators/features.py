@@ -2,8 +2,10 @@
 
 Every feature is a per-customer aggregate; the pieces are keyed by
 customer_id and joined, so Spark can keep one hash partitioning on
-customer_id across the joins.  Gaps use one row per distinct invoice
-timestamp, never one per line.
+customer_id across the joins.  The lines are read once: they are first
+reduced to one row per (customer, invoice, timestamp, stock code), cached,
+and every line-level feature and the invoice roll-up come from that frame.
+Gaps use one row per distinct invoice timestamp, never one per line.
 """
 
 from __future__ import annotations
@@ -19,21 +21,31 @@ FEATURE_COLUMNS = [
 ]
 
 
-def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame, rollup: DataFrame) -> DataFrame:
+def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> DataFrame:
     """``fit``: rfm_fit_input rows; ``rfm``: calibration RFM; ``cal_lines``:
-    calibration lines; ``rollup``: invoice roll-up of the calibration lines."""
-    lines = cal_lines.filter(F.col("customer_id").isNotNull())
-    basket = lines.groupBy("customer_id").agg(
+    calibration lines."""
+    keyed = (
+        cal_lines.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "invoice", "invoice_date", "stock_code")
+        .agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_v"), F.count(F.lit(1)).alias("_n"))
+        .persist()
+    )
+    basket = keyed.groupBy("customer_id").agg(
         F.count_distinct("stock_code").cast("bigint").alias("n_products"),
-        F.sum("quantity").alias("_units"),
+        F.sum("_q").alias("_units"),
     )
     per_invoice = (
-        lines.filter(F.col("invoice").isNotNull())
+        keyed.filter(F.col("invoice").isNotNull())
         .groupBy("customer_id", "invoice")
         .agg(F.count_distinct("stock_code").alias("_k"))
         .groupBy("customer_id")
         .agg(F.avg(F.col("_k").cast("double")).alias("products_per_invoice"))
     )
+    rollup = (
+        keyed.filter(F.col("invoice").isNotNull())
+        .groupBy("customer_id", "invoice", "invoice_date")
+        .agg(F.sum("_v").cast("decimal(28,2)").alias("invoice_value"))
+    )
     first = rfm.select("customer_id", "first_purchase", "total_invoices")
     trend = (
         rollup.join(first, "customer_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from clvspark.config import DEFAULT, JobConfig
 from clvspark.operators import classify as clf
 from clvspark.operators import features as ft
-from clvspark.operators import rfm as rf
 from clvspark.operators import scoring as sc
 from clvspark.plans import models
 from clvspark.plans.inputs import Inputs
@@ -22,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 def _features(inp: Inputs) -> DataFrame:
-    return ft.customer_features(inp.fit_input, inp.rfm, inp.calibration_lines, rf.invoice_rollup(inp.calibration_lines))
+    return ft.customer_features(inp.fit_input, inp.rfm, inp.calibration_lines)
 
 
 def customer_features(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
