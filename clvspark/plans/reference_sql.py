@@ -374,3 +374,34 @@ FROM win WHERE invoice_date IS NOT NULL"""
 HOLDOUT_ACTUALS_SQL = _with(RAW, CLEAN, WINDOW) + """SELECT customer_id,
   CAST(count(DISTINCT invoice) AS BIGINT) AS actual_purchases_holdout
 FROM win WHERE invoice_date >= TIMESTAMP '2011-11-01' AND invoice IS NOT NULL GROUP BY customer_id"""
+
+# Monthly snapshots by brute force: the RFM rules re-applied at every month
+# end A to the rows dated before A + 1 day, with E = A.
+HEALTH_SNAPSHOTS_SQL = _with(RAW, CLEAN, WINDOW, f"""month_ends AS (
+  SELECT last_day(CAST(m AS DATE)) AS a
+  FROM (SELECT unnest(generate_series(DATE '2010-01-01', DATE '2011-10-01', INTERVAL 1 MONTH)) AS m)
+),
+roll AS (
+  SELECT customer_id, invoice, invoice_date FROM win
+  WHERE invoice_date < TIMESTAMP '2011-11-01' AND invoice IS NOT NULL
+  GROUP BY customer_id, invoice, invoice_date
+),
+per AS (
+  SELECT month_ends.a, customer_id, min(invoice_date) AS f, max(invoice_date) AS l, count(DISTINCT invoice) AS n
+  FROM roll JOIN month_ends ON roll.invoice_date < CAST(month_ends.a AS TIMESTAMP) + INTERVAL 1 DAY
+  GROUP BY month_ends.a, customer_id
+),
+days AS (
+  SELECT *, {_days('f', 'l')} AS rd, {_days('f', 'CAST(a AS TIMESTAMP)')} AS td FROM per
+),
+snap AS (
+  SELECT customer_id, CAST(a AS TIMESTAMP) AS as_of, CAST(n - 1 AS BIGINT) AS x,
+         least({_rhe('rd', '7', 2)}, {_rhe('td', '7', 2)}) AS tx, {_rhe('td', '7', 2)} AS age
+  FROM days WHERE td > 0
+),
+scored AS (
+  SELECT *, {P_ALIVE_EXPR} AS p_alive FROM snap
+)""") + """SELECT s.customer_id, s.as_of, s.x, s.tx, s.age, s.p_alive, s.p_alive - prev.p_alive AS p_alive_change
+FROM scored s LEFT JOIN scored prev
+  ON prev.customer_id = s.customer_id
+ AND prev.as_of = CAST(last_day(CAST(s.as_of AS DATE) - INTERVAL 1 MONTH) AS TIMESTAMP)"""
