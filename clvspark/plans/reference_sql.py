@@ -405,3 +405,26 @@ scored AS (
 FROM scored s LEFT JOIN scored prev
   ON prev.customer_id = s.customer_id
  AND prev.as_of = CAST(last_day(CAST(s.as_of AS DATE) - INTERVAL 1 MONTH) AS TIMESTAMP)"""
+
+# AUC as the Mann-Whitney rank sum with mid-ranks for ties.
+COMPARE_APPROACHES_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), FIT_MODEL.replace(
+    "monetary_value AS m FROM rfm", "monetary_value AS m, actual_purchases_holdout AS h, last_purchase FROM rfm"
+), f"""scores AS (
+  SELECT 'inactivity' AS approach, CASE WHEN h = 0 THEN 1 ELSE 0 END AS truth,
+         CASE WHEN {_days('last_purchase', "TIMESTAMP '2011-10-31 00:00:00'")} > 90 THEN 1.0 ELSE 0.0 END AS score
+  FROM fit
+  UNION ALL
+  SELECT 'p_alive', CASE WHEN h = 0 THEN 1 ELSE 0 END, 1.0 - ({P_ALIVE_EXPR}) FROM fit
+),
+ranked AS (
+  SELECT approach, truth,
+         rank() OVER (PARTITION BY approach ORDER BY score)
+           + (count(*) OVER (PARTITION BY approach, score) - 1) / 2.0 AS rk
+  FROM scores
+),
+sums AS (
+  SELECT approach, count(*) AS n, sum(truth) AS n1, sum(CASE WHEN truth = 1 THEN rk ELSE 0 END) AS r1
+  FROM ranked GROUP BY approach
+)""") + """SELECT approach, CAST(n AS BIGINT) AS customers, n1 / n AS base_rate,
+  CASE WHEN n1 = 0 OR n1 = n THEN NULL ELSE (r1 - n1 * (n1 + 1) / 2.0) / (n1 * (n - n1)) END AS auc
+FROM sums"""

@@ -62,6 +62,7 @@ CASES = {
     "pseudo_label": (models.pseudo_label, ref.PSEUDO_LABEL_SQL),
     "inactivity_label": (models.inactivity_label, ref.INACTIVITY_LABEL_SQL),
     "at_risk_top_decile": (models.at_risk_top_decile, ref.AT_RISK_TOP_DECILE_SQL),
+    "compare_approaches": (models.compare_approaches, ref.COMPARE_APPROACHES_SQL),
     "health_snapshots": (models.health_snapshots, ref.HEALTH_SNAPSHOTS_SQL),
     "rfm_streaming": (streaming_jobs.rfm_streaming, ref.RFM_STATE_SQL),
     "monthly_revenue_streaming": (streaming_jobs.monthly_revenue_streaming, ref.MONTHLY_REVENUE_STREAMING_SQL),
