@@ -36,7 +36,7 @@ def _prepared(features: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, seed: int = 7, max_iter: int = 40, max_depth: int = 4) -> TrainedModel:
+def train(labelled: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int = 5) -> TrainedModel:
     data = _prepared(labelled).withColumn("label", F.col("label").cast("double"))
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
