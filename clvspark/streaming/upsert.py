@@ -97,14 +97,23 @@ class CustomerStateStore:
         if last is not None and version <= last:
             return False
         lines = day_lines.filter(F.col("invoice").isNotNull() & F.col("customer_id").isNotNull())
-        rolled = lines.groupBy("customer_id", "invoice", "invoice_date").agg(F.sum("total_price").alias("v"))
-        pairs = rolled.select("customer_id", "invoice").distinct()
-        registry = self.registry(last)
-        new_inv = pairs.join(registry, ["customer_id", "invoice"], "left_anti")
-        delta = rolled.groupBy("customer_id").agg(
+        # One row per (customer, invoice) of the day: its roll-up rows are its
+        # distinct timestamps (timestamps of different days never coincide,
+        # so these counts add up across days).
+        per_invoice = lines.groupBy("customer_id", "invoice").agg(
             F.min("invoice_date").alias("d_first"), F.max("invoice_date").alias("d_last"),
-            F.count(F.lit(1)).alias("d_rows"), F.sum("v").alias("d_value"),
-        ).join(new_inv.groupBy("customer_id").agg(F.count(F.lit(1)).alias("d_inv")), "customer_id", "left")
+            F.count_distinct("invoice_date").alias("d_rows"), F.sum("total_price").alias("d_value"),
+        )
+        registry = self.registry(last)
+        flagged = per_invoice.join(
+            registry.withColumn("_seen", F.lit(True)), ["customer_id", "invoice"], "left"
+        ).withColumn("_new", F.col("_seen").isNull())
+        new_inv = flagged.filter("_new").select("customer_id", "invoice")
+        delta = flagged.groupBy("customer_id").agg(
+            F.min("d_first").alias("d_first"), F.max("d_last").alias("d_last"),
+            F.sum("d_rows").alias("d_rows"), F.sum("d_value").alias("d_value"),
+            F.sum(F.col("_new").cast("int")).alias("d_inv"),
+        )
         merged = self.customers(last).join(delta, "customer_id", "full")
 
         def add(a, b):
