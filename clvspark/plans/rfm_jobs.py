@@ -48,19 +48,23 @@ def invoice_rollup(spark: SparkSession, data_dir: str, config: JobConfig = DEFAU
 def calibration_rfm(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Weekly calibration RFM with holdout purchase counts.
 
-    Writes three tables under the run's output folder: the RFM-with-holdout
-    table, the calibration lines and the holdout lines (both partitioned by
-    month), plus a one-row report of the customers dropped for T <= 0.
-    Returns the RFM table as read back.
+    The window lines are cleaned and written once, partitioned by period and
+    month: ``window_lines/period=calibration`` and
+    ``window_lines/period=holdout`` are the calibration and holdout line
+    tables.  The RFM-with-holdout table and a one-row report of the customers
+    dropped for T <= 0 are then built from that written table, so the raw
+    sheets are read and cleaned once and a lost executor recomputes from the
+    table, not from the sheets.  Returns the RFM table as read back.
     """
     inp = Inputs(spark, data_dir, config)
-    rfm_path = write_table(inp.rfm, output_path(spark, "rfm_with_holdout"))
-    month = F.date_format("invoice_date", "yyyy-MM")
-    write_table(inp.calibration_lines.withColumn("year_month", month),
-                output_path(spark, "calibration_lines"), partition_by=["year_month"])
-    write_table(inp.holdout_lines.withColumn("year_month", month),
-                output_path(spark, "holdout_lines"), partition_by=["year_month"])
-    report = rf.dropped_for_tenure(inp.window, inp.periods)
+    labelled = inp.window.withColumns({
+        "period": rf.period_label(inp.periods),
+        "year_month": F.date_format("invoice_date", "yyyy-MM"),
+    })
+    window_path = write_table(labelled, output_path(spark, "window_lines"), partition_by=["period", "year_month"])
+    window = read_back(spark, window_path, schema=labelled.schema).drop("period", "year_month")
+    rfm_path = write_table(rf.calibration_rfm(window, inp.periods), output_path(spark, "rfm_with_holdout"))
+    report = rf.dropped_for_tenure(window, inp.periods)
     report_path = write_table(report, output_path(spark, "rfm_report"))
     dropped = read_back(spark, report_path).collect()[0]["dropped_T"]
     log.info("calibration RFM: %s customers dropped for T <= 0", dropped)
