@@ -18,9 +18,8 @@ Lists longer than CROWD are not expanded into pairs.  A pair whose common
 retained values all lie in such lists consists of two *crowded* nodes, at
 least half of whose retained values do.  These are linked exactly, too:
 first each with the central node of its lists, which joins a large group of
-near copies with one confirmation per text; then nodes that stayed outside are
-compared with all members of their lists of which the number of shingles they
-share with anyone lets them be similar.
+near copies with one confirmation per text; then nodes of different components that
+share a rare shingle, or so many common ones that these alone can suffice.
 
 Rows with null, empty or word-free text are components of their own.  Equal
 rows stay separate rows.  Rows with a null id take part; a component's id is
@@ -140,22 +139,34 @@ def _crowded_links(listed: DataFrame, texts: _Texts, edges: DataFrame) -> DataFr
     if lists.isEmpty():
         return edges
     sets = texts.sets(lists.select("node"))
-    # how many of a node's shingles any other crowded node has at all
+    # h: how many of a node's shingles are common among crowded nodes
     values = sets.select("node", F.explode("shingles").alias("s"))
-    common = values.groupBy("s").count().filter("count > 1").select("s")
-    known = values.join(common, "s").groupBy("node").agg(F.count(F.lit(1)).alias("h"))
-    facts = write_table(sets.select("node", "n").join(known, "node"), "crowded-nodes")
+    spread = write_table(values.groupBy("s").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1"), "crowded-shingles")
+    values = values.join(small_side(spread), "s")
+    common = values.filter(F.col("spread") > CROWD).groupBy("node").agg(F.count(F.lit(1)).alias("h"))
+    facts = write_table(sets.select("node", "n").join(common, "node", "left").fillna(0, ["h"]), "crowded-nodes")
     lists = write_table(lists.join(facts, "node"), "crowded-lists")
 
     center = lists.groupBy("value").agg(F.max_by("node", F.struct(F.col("h") / F.col("n"), F.col("h"), -F.col("node"))).alias("center"))
     stars = lists.join(center, "value").filter("node != center").select(F.col("node").alias("a"), F.col("center").alias("b")).distinct()
     edges = write_table(edges.unionByName(_confirmed(stars, sets)), "links")
 
-    # what stayed outside the component of a list's center: size classes that
-    # its shared shingles allow a similar text to have, against all in the list
     of = components(edges)
     label = lambda df, column, name: df.join(of.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left") \
         .withColumn(name, F.coalesce(name, column))
+
+    # nodes of different components that share a rare shingle
+    rare = write_table(label(values.filter(F.col("spread") <= CROWD).join(facts, "node"), "node", "component"), "rare-shingles")
+    a, b = rare.alias("a"), rare.alias("b")
+    pairs = a.join(b, (F.col("a.s") == F.col("b.s")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+                   & _can_be_similar(F.col("a.n"), F.col("b.n")))
+    pairs = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.first(F.least("a.h", "b.h")).alias("h"), F.first("a.n").alias("n_a"), F.first("b.n").alias("n_b"))
+    sharing = pairs.filter(_similar(F.col("shared") + F.col("h"), F.col("n_a"), F.col("n_b"))).select("a", "b")
+
+    # all others have no more than their common shingles to share: what stayed
+    # outside the component of a list's center is compared with those in the
+    # list whose size lets that be enough
     step = F.lit(float(np.log(8 / 7)))
     size_class = lambda n: F.floor(F.log(n) / step).cast("int")
     lists = label(lists, "node", "component").join(label(center, "center", "central"), "value")
@@ -170,7 +181,7 @@ def _crowded_links(listed: DataFrame, texts: _Texts, edges: DataFrame) -> DataFr
                   & (F.col("a.component") != F.col("b.component")) & _can_be_similar(F.col("a.n"), F.col("b.n"))
                   & _similar(least, F.col("a.n"), F.col("b.n")))
     rest = rest.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-    return edges.unionByName(_confirmed(rest, sets))
+    return write_table(edges.unionByName(_confirmed(rest.unionByName(sharing).distinct(), sets)), "links")
 
 
 def _labelled(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
