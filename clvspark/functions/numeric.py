@@ -20,8 +20,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def ts(value: dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal.  It goes as text: a datetime would pass through
+    the time zone of the machine that builds the plan."""
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:

@@ -10,16 +10,20 @@ Gaps use one row per distinct invoice timestamp, never one per line.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clvspark.functions.numeric import elapsed_days, safe_div
+from clvspark.functions.numeric import MICROS_PER_DAY, elapsed_days, elapsed_micros, safe_div, ts
 
 FEATURE_COLUMNS = [
     "x", "t", "m", "n_products", "units_per_invoice", "products_per_invoice",
     "spend_trend", "gap_mean_days", "gap_cv", "tenure_weeks", "weeks_silent",
 ]
 
+TREND_ORIGIN = dt.datetime(2010, 1, 1)
+
 
 def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> DataFrame:
     """``fit``: rfm_fit_input rows; ``rfm``: calibration RFM; ``cal_lines``:
@@ -47,9 +51,9 @@ def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> D
         .agg(F.sum("_v").cast("decimal(28,2)").alias("invoice_value"))
     )
     first = rfm.select("customer_id", "first_purchase", "total_invoices")
+    # A slope doesn't depend on where time begins: any fixed date will do.
     trend = (
-        rollup.join(first, "customer_id")
-        .withColumn("_weeks", elapsed_days(F.col("first_purchase"), F.col("invoice_date")) / F.lit(7.0))
+        rollup.withColumn("_weeks", elapsed_micros(ts(TREND_ORIGIN), F.col("invoice_date")) / F.lit(7.0 * MICROS_PER_DAY))
         .groupBy("customer_id")
         .agg(F.regr_slope(F.col("invoice_value").cast("double"), F.col("_weeks")).alias("spend_trend"))
     )
@@ -79,7 +83,7 @@ def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> D
         safe_div(F.col("_units").cast("double"), F.col("total_invoices").cast("double")).alias("units_per_invoice"),
         "products_per_invoice",
         "spend_trend",
-        F.when(F.col("_n_gaps") >= 2, F.col("_gm")).alias("gap_mean_days"),
+        F.when(enough, F.col("_gm")).alias("gap_mean_days"),
         F.when(enough, F.col("_gs") / F.col("_gm")).alias("gap_cv"),
         F.col("T").alias("tenure_weeks"),
         (F.col("T") - F.col("t")).alias("weeks_silent"),

@@ -176,6 +176,7 @@ def describe_columns(df: DataFrame, columns: list[str], digits: int, value_scale
     c = F.col("c")
     n = F.sum("c")
     # Moments from the (value, count) rows: one pass, no row expansion.
+    every = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
     g = vc.groupBy("column_name").agg(
         n.cast("bigint").alias("count"),
         F.sum(F.col("v") * c).alias("_sum"),
@@ -187,10 +188,10 @@ def describe_columns(df: DataFrame, columns: list[str], digits: int, value_scale
         (F.sum(F.when(F.col("v") == 0, c).otherwise(0)) / n).alias("zero_share"),
     )
     var = (F.col("_s2") - F.col("_mean_d") * F.col("_mean_d") * F.col("count")) / F.nullif(F.col("count") - 1, F.lit(0))
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    return g.select(
+    std = F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))))
+    return every.join(g, "column_name", "left").select(
         "column_name",
-        F.col("count"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         ratio_half_even(F.col("_sum"), F.col("count"), digits, num_scale=value_scale).alias("mean"),
         round_half_even(std, digits).alias("std"),
         round_half_even(F.col("min"), digits).alias("min"),
@@ -271,3 +272,12 @@ def size_summary(df: DataFrame) -> list[Column]:
         F.min("invoice_date").alias("first_date"),
         F.max("invoice_date").alias("last_date"),
     ]
+
+
+
+def sizes_by(df: DataFrame, column: str, values: list[str]) -> DataFrame:
+    """``size_summary`` for each of ``values`` of ``column``; a value without
+    rows has zero counts and no dates."""
+    every = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, values))).alias(column))
+    sizes = df.groupBy(column).agg(*size_summary(df))
+    return every.join(sizes, column, "left").fillna(0, ["rows", "customers", "invoices"])
\ No newline at end of file

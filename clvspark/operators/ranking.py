@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,13 +26,15 @@ def _partitions(df: DataFrame) -> int:
 
 
 def _range_sorted(df: DataFrame, order_cols: list[str]) -> DataFrame:
-    return df.repartitionByRange(_partitions(df), *order_cols).sortWithinPartitions(*order_cols)
+    """Sorted over all tasks; _pid keeps the number of the task that sorted a row."""
+    ranged = df.repartitionByRange(_partitions(df), *order_cols).sortWithinPartitions(*order_cols)
+    return ranged.withColumn("_pid", F.spark_partition_id())
 
 
 def _offsets(ranged: DataFrame, sum_cols: list[str]) -> dict[int, tuple]:
     """Per partition id: (rows before it, sums of sum_cols before it)."""
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(c) for c in sum_cols]
-    rows = ranged.groupBy(F.spark_partition_id().alias("_pid")).agg(*aggs).collect()
+    rows = ranged.groupBy("_pid").agg(*aggs).collect()
     by_pid = {r["_pid"]: r for r in rows}
     out, n_before, s_before = {}, 0, [0.0] * len(sum_cols)
     for pid in sorted(by_pid):
@@ -52,26 +53,26 @@ def ordered_index(df: DataFrame, order_cols: list[str], index_col: str = "rank",
     ranged = _range_sorted(df, order_cols).persist()
     offsets = _offsets(ranged, list(prefix_cols))
     schema = T.StructType(
-        ranged.schema.fields
+        df.schema.fields
         + [T.StructField(index_col, T.LongType(), False)]
         + [T.StructField(f"cum_{c}", T.DoubleType(), True) for c in prefix_cols]
     )
 
     def number(batches):
-        pid = TaskContext.get().partitionId()
-        n_before, s_before = offsets.get(pid, (0, tuple(0.0 for _ in prefix_cols)))
-        seen = 0
-        carry = list(s_before)
+        # By the sorting task of each row, not by the task that runs now:
+        # later steps may have put several sorted parts into one.
+        so_far = {}
         for pdf in batches:
-            k = len(pdf)
-            pdf[index_col] = pd.Series(range(n_before + seen + 1, n_before + seen + k + 1), dtype="int64")
-            for i, c in enumerate(prefix_cols):
-                cs = pdf[c].astype("float64").fillna(0.0).cumsum() + carry[i]
-                pdf[f"cum_{c}"] = cs
-                if k:
-                    carry[i] = float(cs.iloc[-1])
-            seen += k
-            yield pdf
+            for pid, part in pdf.groupby("_pid", sort=False):
+                n_before, sums = so_far.get(pid) or offsets[pid]
+                part = part.drop(columns="_pid")
+                part[index_col] = pd.Series(range(n_before + 1, n_before + len(part) + 1), index=part.index, dtype="int64")
+                carry = []
+                for before, c in zip(sums, prefix_cols):
+                    part[f"cum_{c}"] = part[c].astype("float64").fillna(0.0).cumsum() + before
+                    carry.append(float(part[f"cum_{c}"].iloc[-1]))
+                so_far[pid] = (n_before + len(part), carry)
+                yield part
 
     return ranged.mapInPandas(number, schema)
 

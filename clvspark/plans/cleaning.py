@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clvspark.config import DEFAULT, JobConfig
 from clvspark.operators import clean as cl
-from clvspark.operators.profile import size_summary
+from clvspark.operators.profile import sizes_by
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
 from clvspark.sources.sheets import LINE_COLUMNS, load_union as _load_union
@@ -25,8 +25,10 @@ def cancellation_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    """Clean lines with total_price, written as a table and read back."""
+    """Clean lines with total_price, written as a table and read back; the
+    rows that each rule removed are written beside them as ``cleaning_report``."""
     inp = Inputs(spark, data_dir, config)
+    write_table(cl.cleaning_report(inp.raw), output_path(spark, "cleaning_report"))
     path = write_table(inp.clean, output_path(spark, "clean_transactions"))
     return read_back(spark, path)
 
@@ -57,7 +59,7 @@ def headline_stats(spark: SparkSession, data_dir: str, config: JobConfig = DEFAU
     inp = Inputs(spark, data_dir, config)
     clean = inp.clean.select(F.lit("clean").alias("scope"), "customer_id", "invoice", "invoice_date")
     window = inp.window.select(F.lit("window").alias("scope"), "customer_id", "invoice", "invoice_date")
-    return clean.unionByName(window).groupBy("scope").agg(*size_summary(clean))
+    return sizes_by(clean.unionByName(window), "scope", ["clean", "window"])
 
 
 def export_clean_by_month(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

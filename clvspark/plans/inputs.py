@@ -75,7 +75,3 @@ class Inputs:
         """Cache a frame reused by several actions of one job (recomputed from
         lineage if an executor is lost)."""
         return df.persist()
-
-
-def lit_date(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clvspark.config import DEFAULT, JobConfig
 from clvspark.operators import rfm as rf
-from clvspark.operators.profile import buyer_shares, size_summary
+from clvspark.operators.profile import buyer_shares, sizes_by
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
 from clvspark.sources.tables import read_back, write_table
@@ -21,7 +21,7 @@ def split_summary(spark: SparkSession, data_dir: str, config: JobConfig = DEFAUL
     """Rows, customers, invoices and date range of calibration and holdout."""
     inp = Inputs(spark, data_dir, config)
     labelled = inp.window.withColumn("period", rf.period_label(inp.periods)).filter(F.col("period").isNotNull())
-    return labelled.groupBy("period").agg(*size_summary(labelled))
+    return sizes_by(labelled, "period", ["calibration", "holdout"])
 
 
 def observation_window(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:

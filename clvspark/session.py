@@ -71,7 +71,9 @@ def output_root(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/{name}"
+    """A new folder for one table of one call: results returned earlier keep
+    the files that they read."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _strip_scheme(path: str) -> str:

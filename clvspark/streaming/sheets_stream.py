@@ -12,6 +12,8 @@ The final answer reads, for every key, the row of its latest epoch.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,14 @@ from clvspark.sources.sheets import LINE_SCHEMA, SHEET_TABLES
 
 def read_sheets_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Both sheets as a file stream, one file per micro-batch, rows in file order."""
-    tables = "|".join(SHEET_TABLES.values())
-    return (
+    sheets = [
         spark.readStream.schema(LINE_SCHEMA)
-        .option("pathGlobFilter", "{" + tables.replace("|", ",") + "}.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir)
-    )
+        # As a pattern the path may be a file as well as a folder of part files.
+        .parquet(f"{data_dir}/{table}.parque[t]")
+        for table in SHEET_TABLES.values()
+    ]
+    return functools.reduce(DataFrame.unionByName, sheets)
 
 
 def _epoch_sink(path: str):

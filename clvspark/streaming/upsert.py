@@ -1,61 +1,31 @@
 """Day-by-day upsert of per-customer purchase state.
 
-The state table holds, per customer: first and last purchase, the number
-of invoice roll-up rows, their summed value and the number of distinct
-invoices.  Distinct invoices cannot be added across days (an invoice keyed
-on both sides of midnight belongs to two days), so the state also keeps a
-registry of (customer_id, invoice) pairs already counted; a day's invoices
-are anti-joined with it.
-
-Each merged day is written as one new version folder
-``<root>/state/version=YYYYMMDD`` holding the full customer state ('customer'
-rows) and the invoice registry ('invoice' rows), in a single write job that
-reads only the previous version; the version is committed when Spark's commit protocol
-finishes it (``_SUCCESS``).  Merging a day at or before the last committed
-version does nothing, and a restarted run resumes after it.
+A day's lines are reduced to one row per (customer, invoice): first and last
+purchase, roll-up rows and value.  Merging a day puts that small table into the
+state as ``<root>/days/day=YYYYMMDD-NNNNNN-<digest>``, a single rename, and
+touches no other day.  The highest NNNNNN of a day is the one that counts.
+
+* Replaying a day does nothing: its content has the same digest.
+* A day fed again with lines that arrived late replaces what it was before.
+* A run that stopped resumes: merged days are recognised, the others merged.
+
+A customer's state is the sum of the rows over all days; an invoice keyed on
+both sides of midnight has a row in two days and is counted once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("invoice", T.StringType()),
-    T.StructField("first_purchase", T.TimestampNTZType()),
-    T.StructField("last_purchase", T.TimestampNTZType()),
-    T.StructField("rollup_rows", T.LongType()),
-    T.StructField("value_sum", T.DecimalType(28, 2)),
-    T.StructField("total_invoices", T.LongType()),
-])
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions whose write completed (have a _SUCCESS marker)."""
-    fs, jvm = _fs(spark, root)
-    state = jvm.org.apache.hadoop.fs.Path(f"{root}/state")
-    if not fs.exists(state):
-        return []
-    out = []
-    for st in fs.listStatus(state):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _version_of(day: dt.date) -> int:
+
+DAY_ROWS = ("customer_id bigint, invoice string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, "
+            "rollup_rows bigint, value_sum decimal(28,2)")
+
+
+def _day_number(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
@@ -63,93 +33,69 @@ class CustomerStateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._last: int | None = None
-        self._listed = False
-
-    def last_committed(self) -> int | None:
-        if not self._listed:
-            versions = committed_versions(self.spark, self.root)
-            self._last = versions[-1] if versions else None
-            self._listed = True
-        return self._last
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/state/version={version:08d}"
-
-    def customers(self, version: int | None = None) -> DataFrame:
-        version = version if version is not None else self.last_committed()
-        if version is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA).drop("kind", "invoice")
-        df = self.spark.read.schema(STATE_SCHEMA).parquet(self._version_path(version))
-        return df.filter(F.col("kind") == "customer").drop("kind", "invoice")
-
-    def registry(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], "customer_id bigint, invoice string")
-        df = self.spark.read.schema(STATE_SCHEMA).parquet(self._version_path(version))
-        return df.filter(F.col("kind") == "invoice").select("customer_id", "invoice")
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._merged: dict[int, tuple[int, str]] | None = None
+
+    def merged_days(self) -> dict[int, tuple[int, str]]:
+        """Day number -> (version, digest) of what counts for it."""
+        if self._merged is None:
+            days = self._path(f"{self.root}/days")
+            self._fs.mkdirs(days)
+            names = [s.getPath().getName() for s in self._fs.listStatus(days)]
+            parts = sorted(n.removeprefix("day=").split("-") for n in names if n.startswith("day="))
+            self._merged = {int(day): (int(version), digest) for day, version, digest in parts}
+        return self._merged
+
+    def _folder(self, day: int) -> str:
+        version, digest = self.merged_days()[day]
+        return f"{self.root}/days/day={day}-{version:06d}-{digest}"
+
+    def customers(self) -> DataFrame:
+        """One row per customer over all merged days."""
+        folders = [self._folder(day) for day in sorted(self.merged_days())]
+        rows = self.spark.read.schema(DAY_ROWS).parquet(*folders) if folders else self.spark.createDataFrame([], DAY_ROWS)
+        totals = [F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
+                  F.sum("rollup_rows").alias("rollup_rows"), F.sum("value_sum").cast("decimal(28,2)").alias("value_sum")]
+        return rows.groupBy("customer_id", "invoice").agg(*totals).groupBy("customer_id").agg(
+            *totals, F.count("invoice").alias("total_invoices"))
+
+    def merge(self, lines: DataFrame, stop_after: int | None = None) -> int:
+        """Merge the days of ``lines`` in date order, each with all its lines
+        so far.  Returns how many days changed; ``stop_after`` ends the run
+        after so many."""
+        lines = lines.filter("invoice IS NOT NULL AND customer_id IS NOT NULL AND invoice_date IS NOT NULL")
+        # Roll-up rows are distinct timestamps, which no two days share.
+        rows = lines.groupBy(F.date_format("invoice_date", "yyyyMMdd").cast("int").alias("day"), "customer_id", "invoice").agg(
+            F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase"),
+            F.count_distinct("invoice_date").alias("rollup_rows"), F.sum("total_price").cast("decimal(28,2)").alias("value_sum"))
+        incoming = f"{self.root}/incoming-{uuid.uuid4().hex}"
+        rows.repartition("day").write.partitionBy("day").parquet(incoming)
+        written = self.spark.read.schema(f"{DAY_ROWS}, day int").parquet(incoming)
+        columns = [c for c in written.columns if c != "day"]
+        digests = written.groupBy("day").agg(F.hex(F.bit_xor(F.xxhash64(*columns)) + F.count(F.lit(1))).alias("digest"))
+        changed = 0
+        for day, digest in digests.orderBy("day").collect():  # one short row per day
+            if stop_after is not None and changed >= stop_after:
+                break
+            version, known = self.merged_days().get(day, (0, ""))
+            if digest == known:
+                continue
+            target = f"{self.root}/days/day={day}-{version + 1:06d}-{digest}"
+            if not self._fs.rename(self._path(f"{incoming}/day={day}"), self._path(target)):
+                raise OSError(f"could not commit {target}")
+            self.merged_days()[day] = (version + 1, digest)
+            changed += 1
+        self._fs.delete(self._path(incoming), True)
+        return changed
 
     def merge_day(self, day: dt.date, day_lines: DataFrame) -> bool:
-        """Upsert one day's clean calibration lines.  Returns False when the
-        day was already merged (replay)."""
-        version = _version_of(day)
-        last = self.last_committed()
-        if last is not None and version <= last:
-            return False
-        lines = day_lines.filter(F.col("invoice").isNotNull() & F.col("customer_id").isNotNull())
-        # One row per (customer, invoice) of the day: its roll-up rows are its
-        # distinct timestamps (timestamps of different days never coincide,
-        # so these counts add up across days).
-        per_invoice = lines.groupBy("customer_id", "invoice").agg(
-            F.min("invoice_date").alias("d_first"), F.max("invoice_date").alias("d_last"),
-            F.count_distinct("invoice_date").alias("d_rows"), F.sum("total_price").alias("d_value"),
-        )
-        registry = self.registry(last)
-        flagged = per_invoice.join(
-            registry.withColumn("_seen", F.lit(True)), ["customer_id", "invoice"], "left"
-        ).withColumn("_new", F.col("_seen").isNull())
-        new_inv = flagged.filter("_new").select("customer_id", "invoice")
-        delta = flagged.groupBy("customer_id").agg(
-            F.min("d_first").alias("d_first"), F.max("d_last").alias("d_last"),
-            F.sum("d_rows").alias("d_rows"), F.sum("d_value").alias("d_value"),
-            F.sum(F.col("_new").cast("int")).alias("d_inv"),
-        )
-        merged = self.customers(last).join(delta, "customer_id", "full")
-
-        def add(a, b):
-            return F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0))
-
-        customer_rows = merged.select(
-            F.lit("customer").alias("kind"), "customer_id", F.lit(None).cast("string").alias("invoice"),
-            F.least("first_purchase", "d_first").alias("first_purchase"),
-            F.greatest("last_purchase", "d_last").alias("last_purchase"),
-            add("rollup_rows", "d_rows").cast("bigint").alias("rollup_rows"),
-            add("value_sum", "d_value").cast("decimal(28,2)").alias("value_sum"),
-            add("total_invoices", "d_inv").cast("bigint").alias("total_invoices"),
-        )
-        invoice_rows = registry.unionByName(new_inv).select(
-            F.lit("invoice").alias("kind"), "customer_id", "invoice",
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields[3:]],
-        )
-        out = customer_rows.unionByName(invoice_rows)
-        out.write.mode("overwrite").parquet(self._version_path(version))
-        self._last = version
-        return True
+        """Merge one day; False if nothing changed."""
+        number = F.date_format("invoice_date", "yyyyMMdd").cast("int")
+        return self.merge(day_lines.filter(number == _day_number(day))) > 0
 
 
 def feed_by_day(store: CustomerStateStore, lines: DataFrame, stop_after: int | None = None) -> int:
-    """Merge ``lines`` one calendar day at a time, in date order, skipping days
-    already committed.  ``stop_after`` merges at most that many days (to
-    simulate a stop).  Returns the number of days merged now."""
-    day_col = F.to_date("invoice_date")
-    staged = lines.filter(F.col("invoice_date").isNotNull()).withColumn("_day", day_col)
-    days = [r["_day"] for r in staged.select("_day").distinct().orderBy("_day").collect()]
-    staged = staged.persist()
-    merged = 0
-    for day in days:
-        if stop_after is not None and merged >= stop_after:
-            break
-        if store.merge_day(day, staged.filter(F.col("_day") == F.lit(day)).drop("_day")):
-            merged += 1
-    staged.unpersist()
-    return merged
+    """Merge ``lines`` one calendar day at a time, in date order.  Returns the
+    number of days merged now."""
+    return store.merge(lines, stop_after)
