@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import functools
 import re
+import sys
+from array import array
 from collections.abc import Callable
 
-import numpy as np
-
 #: Words remembered by a worker before it starts afresh.
 REMEMBERED = 500_000
 #: Lower case is a matter of single letters up to U+024F, but for U+0130.
@@ -31,7 +31,10 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     known: dict[str, bytes] = {"": b""}
 
     def packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        numbers = array("I", ids)
+        if sys.byteorder == "big":
+            numbers.byteswap()
+        return numbers.tobytes()
 
     def run(text: str) -> bytes:
         """One run of letters or of punctuation."""
@@ -51,10 +54,8 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
             known.clear()
             known[""] = b""
         parts = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        for part in parts:
-            for word in part:
-                if word not in known:
-                    learn(word)
+        for word in set().union(*parts).difference(known):
+            learn(word)
         return [b"".join(map(known.__getitem__, part)) for part in parts]
 
     return encode
