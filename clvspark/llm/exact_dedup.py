@@ -134,29 +134,24 @@ def text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             return found
 
 
-def _with_groups(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """docs with the columns _sha256 and, for texts with several rows, _copies,
-    _top_id and _top_rows."""
-    groups = text_groups(docs, id_column, text_column).filter("copies > 1").select(
-        F.col("digest").alias("_sha256"), *(F.col(c).alias(f"_{c}") for c in ("copies", "top_id", "top_rows")))
-    hashed = docs.withColumn("_sha256", F.sha2(text_or_empty(text_column).cast("binary"), 256))
-    return hashed.join(small_side(groups, 200_000), "_sha256", "left")
-
-
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept,
     text_sha256.  Rows that repeat the kept id and text are all marked kept."""
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    keep = F.when(F.col("_copies").isNull(), F.col("doc_id")).otherwise(F.col("_top_id"))
-    return _with_groups(docs, "doc_id", "text").select(
-        "doc_id", keep.alias("keep_id"), F.coalesce("_copies", F.lit(1).cast("long")).alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep).alias("kept"), F.col("_sha256").alias("text_sha256"))
+    groups = text_groups(docs, id_column, text_column).filter("copies > 1")
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.sha2(text_or_empty(text_column).cast("binary"), 256).alias("digest"))
+    keep = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("top_id"))
+    return rows.join(small_side(groups, 200_000), "digest", "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("copies", F.lit(1).cast("long")).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    marked = _with_groups(docs, id_column, text_column)
-    kept = marked.filter(F.col("_copies").isNull() | F.col(id_column).eqNullSafe(F.col("_top_id")))
-    tied = F.coalesce(F.col("_top_rows"), F.lit(1)) > 1
+    groups = text_groups(docs, id_column, text_column).filter("copies > 1").drop("copies")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"),
+                       F.sha2(text_or_empty(text_column).cast("binary"), 256).alias("digest"))
+    marked = rows.join(small_side(groups, 200_000), "digest", "left")
+    kept = marked.filter(F.col("top_rows").isNull() | F.col("id").eqNullSafe(F.col("top_id")))
+    tied = F.coalesce(F.col("top_rows"), F.lit(1)) > 1
     # rows that repeat both id and text: any one of them
-    return kept.filter(~tied).unionByName(kept.filter(tied).dropDuplicates(["_sha256"])).select(*docs.columns)
+    return kept.filter(~tied).unionByName(kept.filter(tied).dropDuplicates(["digest"])).select("row.*")

@@ -232,4 +232,5 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     lost = rows.join(first, "component").filter(~key.eqNullSafe(F.col("first"))).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     lost = small_side(write_table(lost, "near-copies"))
-    return docs.join(lost, F.col(id_column).cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text_column) == F.col("_hash")), "left_anti")
+    boxed = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("hash"))
+    return boxed.join(lost, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")), "left_anti").select("row.*")

@@ -150,11 +150,12 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 def sanitise(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with entities replaced by their kind in brackets and disclosing
     terms removed; texts without either, nulls included, stay as they are."""
-    marked = _marked(docs, text_column)
+    marked = _marked(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")), "text")
     ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     rest = lambda a: F.concat(a["out"], F.substring(F.col("_text"), a["at"] + 1, F.length("_text")))
     label = lambda s: F.when(s["kind"] == TERM, "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
     step = lambda a, s: F.when(s["start"] < a["at"], F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out"))).otherwise(F.struct(
         s["end"].alias("at"), F.concat(a["out"], F.substring(F.col("_text"), a["at"] + 1, s["start"] - a["at"]), label(s)).alias("out")))
     clean = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    return marked.withColumn(text_column, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text_column))).select(*docs.columns)
+    marked = marked.select("row", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text")).alias("clean"))
+    return marked.select(*(F.col("clean").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns))

@@ -96,12 +96,13 @@ def graded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """docs with _expected_grade, _tails and _selected."""
-    rated = quality.rate(docs, quality.train(docs, graded_labels(spark, data_dir)))
+    """row (the columns of docs), _expected_grade, _tails and _selected."""
+    boxed = docs.select(F.struct("*").alias("row"))
+    rated = quality.rate(boxed, quality.train(docs, graded_labels(spark, data_dir)), "row.text")
     return rated.withColumn("_selected", F.element_at("_tails", -1) >= SELECTED)
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = rated_documents(spark, _documents(spark, data_dir).select("doc_id", "text"), data_dir)
-    return rated.select("doc_id", F.col("_expected_grade").alias("expected_grade"), F.element_at("_tails", 1).alias("p_sound"),
+    return rated.select("row.doc_id", F.col("_expected_grade").alias("expected_grade"), F.element_at("_tails", 1).alias("p_sound"),
                         F.element_at("_tails", -1).alias("p_best"), F.col("_selected").alias("selected"))

@@ -36,6 +36,7 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SAMPLE = 20_000
 #: Least logarithm of the likelihood ratio, in nats.
 MARGIN = 14.0
+PRIOR = 20.0
 SPANS = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 
 
@@ -61,13 +62,15 @@ class MarkovRatio:
 
     @staticmethod
     def _logs(samples: list[str]) -> np.ndarray:
-        """Logarithms of transition probabilities, each smoothed by one half.
-        Row 0 stands for the start."""
-        counts = np.full((128, 128), 0.5)
+        """Logarithms of transition probabilities, drawn towards how often the
+        characters occur at all, as if that had been seen PRIOR times after
+        each.  Row 0 stands for the start."""
+        counts = np.zeros((128, 128))
         for s in samples:
             codes = np.frombuffer(("\0" + s).encode(), np.uint8)
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        return np.log(counts / counts.sum(axis=1, keepdims=True))
+        occur = counts.sum(axis=0) + 0.5
+        return np.log((counts + PRIOR * occur / occur.sum()) / (counts.sum(axis=1, keepdims=True) + PRIOR))
 
     def score(self, token: str) -> float:
         codes = np.frombuffer(("\0" + token).encode(), np.uint8)
