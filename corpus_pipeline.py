@@ -15,7 +15,7 @@ from clvspark.llm.tables import write_table
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return queries.rated_documents(spark, docs, data_dir).filter("_selected").select(*docs.columns)
+    return queries.rated_documents(spark, docs, data_dir).filter("_selected").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
