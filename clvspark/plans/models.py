@@ -348,6 +348,14 @@ def home_country(lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_scorecard_by_country(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Customers, expected purchases and lifetime value per home market."""
+    card = customer_scorecard(spark, data_dir, config).select("customer_id", "expected_purchases_52", "clv")
+    home = home_country(Inputs(spark, data_dir, config).calibration_lines)
+    return card.join(home, "customer_id").groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("expected_purchases_52").alias("expected_purchases_52"), F.sum("clv").alias("clv"))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     inp = Inputs(spark, data_dir, config)
     exp = sc.expected_by_horizon(inp.fit_input, inp.bgnbd, config.horizons_weeks)

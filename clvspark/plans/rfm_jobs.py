@@ -76,6 +76,12 @@ def rfm_daily(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -
     return rf.calibration_rfm(inp.window, inp.periods, unit_days=1, with_holdout=False)
 
 
+def rfm_quarterly(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Calibration RFM with recency and T in quarters of 13 weeks."""
+    inp = Inputs(spark, data_dir, config)
+    return rf.calibration_rfm(inp.window, inp.periods, unit_days=91, with_holdout=False)
+
+
 def rfm_home_country(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Weekly calibration RFM on lines of the home market only (exact text)."""
     inp = Inputs(spark, data_dir, config)

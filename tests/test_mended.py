@@ -14,7 +14,7 @@ from clvspark.operators import profile as pf
 from clvspark.operators import rfm as rf
 from clvspark.operators.features import customer_features
 from clvspark.operators.ranking import ordered_index
-from clvspark.plans import cleaning, rfm_jobs, streaming_jobs
+from clvspark.plans import cleaning, models, rfm_jobs, streaming_jobs
 from clvspark.streaming.upsert import CustomerStateStore, feed_by_day
 from tests.compare import rows
 from tests.test_incremental import LINES, SCHEMA, _line
@@ -92,3 +92,21 @@ def test_empty_scopes_have_a_row(spark):
     df = spark.createDataFrame([("clean", 1, "7", dt.datetime(2011, 1, 1))], "scope string, customer_id long, invoice string, invoice_date timestamp_ntz")
     got = {r["scope"]: r["rows"] for r in pf.sizes_by(df, "scope", ["clean", "window"]).collect()}
     assert got == {"clean": 1, "window": 0}
+
+
+def test_quarters_change_only_recency_and_age(spark, small_dir):
+    days = {r.customer_id: r for r in rfm_jobs.rfm_daily(spark, small_dir).collect()}
+    quarters = rfm_jobs.rfm_quarterly(spark, small_dir).collect()
+    assert len(quarters) == len(days)
+    for q in quarters:
+        d = days[q.customer_id]
+        assert (q.frequency, q.monetary_value, q.first_purchase, q.total_invoices) == (d.frequency, d.monetary_value, d.first_purchase, d.total_invoices)
+        assert (q.recency, q["T"]) == (pytest.approx(d.recency / 91, abs=0.0051), pytest.approx(d["T"] / 91, abs=0.0051))
+
+
+def test_markets_add_up_to_the_scorecard(spark, small_dir):
+    card = models.customer_scorecard(spark, small_dir).toPandas()
+    markets = models.customer_scorecard_by_country(spark, small_dir).toPandas()
+    assert markets["country"].is_unique and markets["customers"].sum() == len(card)
+    for c in ("expected_purchases_52", "clv"):
+        assert markets[c].sum() == pytest.approx(card[c].sum())
