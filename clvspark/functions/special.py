@@ -7,7 +7,8 @@ inside whole-stage code generation.
 ``hyp2f1`` is the Gauss hypergeometric function as a vectorised pandas UDF:
 its series needs a data-dependent number of terms (hundreds when z is near
 1), which a fixed column expression cannot express.  Each Arrow batch is
-summed with NumPy until every row's terms fall below 1e-16 of its sum.
+summed with NumPy until what is left of every row's series is below 1e-16 of
+its sum.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+#: Terms of all rows together that are worked out at once.
+BLOCK = 1 << 20
 _HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 
 # Ship this module's functions to Python workers by value, so executors need
@@ -50,30 +53,26 @@ def lgamma(x: Column) -> Column:
     return stirling - F.log(shift)
 
 
-def lgamma_py(x: float) -> float:
-    return math.lgamma(x)
+def hyp2f1_numpy(a, b, c, z, tol: float = 1e-16) -> np.ndarray:
+    """Vectorised 2F1(a, b; c; z) for |z| < 1 by direct series summation; NaN
+    for other z.
 
-
-def hyp2f1_numpy(a, b, c, z, tol: float = 1e-16, max_terms: int = 200_000) -> np.ndarray:
-    """Vectorised 2F1(a, b; c; z) for |z| < 1 by direct series summation."""
-    a = np.asarray(a, dtype=float)
-    b = np.asarray(b, dtype=float)
-    c = np.asarray(c, dtype=float)
-    z = np.asarray(z, dtype=float)
-    a, b, c, z = np.broadcast_arrays(a, b, c, z)
-    total = np.ones(z.shape)
+    Terms come in blocks that lengthen as rows finish.  A row is finished when
+    all that can follow, about term / (1 - |z|), is below ``tol`` of its sum."""
+    a, b, c, z = (np.array(v, dtype=float) for v in np.broadcast_arrays(a, b, c, z))
+    total = np.where(np.abs(z) < 1, 1.0, np.nan)
     term = np.ones(z.shape)
-    active = np.ones(z.shape, dtype=bool)
+    left = np.flatnonzero(np.abs(z) < 1)
     n = 0
-    while active.any() and n < max_terms:
-        idx = np.nonzero(active)[0]
-        term[idx] = term[idx] * (a[idx] + n) * (b[idx] + n) / ((c[idx] + n) * (n + 1.0)) * z[idx]
-        total[idx] += term[idx]
-        n += 1
-        done = np.abs(term[idx]) <= tol * np.abs(total[idx])
-        # A term can vanish exactly when a or b is a non-positive integer.
-        done |= term[idx] == 0.0
-        active[idx[done]] = False
+    while len(left):
+        k = n + np.arange(min(max(64, BLOCK // len(left)), max(64, n)), dtype=float)
+        ai, bi, ci, zi = (v[left, None] for v in (a, b, c, z))
+        terms = term[left, None] * np.cumprod((ai + k) * (bi + k) / ((ci + k) * (k + 1.0)) * zi, axis=1)
+        total[left] += terms.sum(axis=1)
+        term[left] = terms[:, -1]
+        n += len(k)
+        rest = np.abs(term[left]) / (1 - np.abs(z[left]))
+        left = left[rest > tol * np.abs(total[left])]
     return total
 
 

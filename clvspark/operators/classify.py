@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from clvspark.operators.features import FEATURE_COLUMNS
 
 MISSING = -1.0e6
+#: Columns beside the features that scoring passes on.
+KEPT = ("label", "p_alive")
 
 
 @dataclass
@@ -32,7 +34,7 @@ def _prepared(features: DataFrame) -> DataFrame:
     return features.select(
         "customer_id",
         *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in FEATURE_COLUMNS],
-        *[c for c in ("label",) if c in features.columns],
+        *[c for c in KEPT if c in features.columns],
     )
 
 
@@ -47,7 +49,18 @@ def train(labelled: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int
 
 def score(trained: TrainedModel, features: DataFrame) -> DataFrame:
     out = trained.model.transform(_prepared(features))
-    return out.select("customer_id", vector_to_array("probability")[1].alias("risk"))
+    return out.select("customer_id", vector_to_array("probability")[1].alias("risk"), *[c for c in KEPT if c in out.columns])
+
+
+def save(trained: TrainedModel, path: str) -> str:
+    trained.model.write().save(path)
+    return path
+
+
+def load(path: str) -> TrainedModel:
+    """A classifier that ``save`` wrote."""
+    model = PipelineModel.load(path)
+    return TrainedModel(model, model.stages[0].getInputCols())
 
 
 def importances(trained: TrainedModel, spark) -> DataFrame:

@@ -3,7 +3,7 @@
 Every feature is a per-customer aggregate; the pieces are keyed by
 customer_id and joined, so Spark can keep one hash partitioning on
 customer_id across the joins.  The lines are read once: they are first
-reduced to one row per (customer, invoice, timestamp, stock code), cached,
+reduced to one row per (customer, invoice, timestamp, stock code), written,
 and every line-level feature and the invoice roll-up come from that frame.
 Gaps use one row per distinct invoice timestamp, never one per line.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvspark.functions.numeric import MICROS_PER_DAY, elapsed_days, elapsed_micros, safe_div, ts
+from clvspark.sources.tables import stored
 
 FEATURE_COLUMNS = [
     "x", "t", "m", "n_products", "units_per_invoice", "products_per_invoice",
@@ -28,11 +29,11 @@ TREND_ORIGIN = dt.datetime(2010, 1, 1)
 def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> DataFrame:
     """``fit``: rfm_fit_input rows; ``rfm``: calibration RFM; ``cal_lines``:
     calibration lines."""
-    keyed = (
+    keyed = stored(
         cal_lines.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "invoice", "invoice_date", "stock_code")
-        .agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_v"), F.count(F.lit(1)).alias("_n"))
-        .persist()
+        .agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_v"), F.count(F.lit(1)).alias("_n")),
+        "customer_products",
     )
     basket = keyed.groupBy("customer_id").agg(
         F.count_distinct("stock_code").cast("bigint").alias("n_products"),

@@ -49,7 +49,6 @@ def maximize(
     loglik: Callable[[pd.DataFrame, tuple[float, ...]], np.ndarray],
     start: Sequence[float],
     bounds: tuple[float, float],
-    max_iter: int = 60,
     h: float = 1e-3,
     tol: float = 1e-7,
 ) -> FitResult:
@@ -57,6 +56,10 @@ def maximize(
 
     ``loglik`` maps a pandas batch of ``data`` and a parameter tuple to the
     per-row log-likelihoods; it runs on the executors.
+
+    Steps go on until the gradient vanishes or no step gains ``tol``; as each
+    one gains more and the box bounds the sum, they end.  ``converged`` tells
+    whether the gradient had vanished relative to the sum.
     """
     lo, hi = math.log(bounds[0]), math.log(bounds[1])
     k = len(start)
@@ -85,7 +88,8 @@ def maximize(
 
     f0 = evaluate([u])[0]
     it, gnorm = 0, math.inf
-    for it in range(1, max_iter + 1):
+    while True:
+        it += 1
         eye = np.eye(k)
         pts = [u]
         pts += [np.clip(u + h * eye[i], lo, hi) for i in range(k)]
@@ -146,5 +150,5 @@ def maximize(
             f0 = fc
             break
     theta = tuple(float(v) for v in np.exp(u))
-    converged = gnorm < 1e-2 or it < max_iter
+    converged = gnorm < 1e-6 * max(1.0, abs(f0))
     return FitResult(theta, f0, it, gnorm, bool(converged), _near_bound(theta, bounds[0], bounds[1]))

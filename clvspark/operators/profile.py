@@ -2,12 +2,10 @@
 inter-purchase gaps, summary statistics and histograms.
 
 Scale notes
-* Quantiles are exact (linear interpolation between order statistics) via
-  Spark's ``percentile`` over pre-aggregated (value, count) rows; its buffer
-  holds one entry per distinct value, which is bounded by the date span for
-  counts, day gaps and week-valued columns.  ``approx_quantiles`` gives a
-  stated rank error instead, for columns whose distinct values grow with
-  the data.
+* Quantiles are exact (linear interpolation between order statistics), read
+  off running counts over range-partitioned (value, count) rows, so that no
+  task holds all values.  ``approx_quantiles`` gives a stated rank error in
+  one pass instead.
 * Gaps are computed on distinct (customer, timestamp) rows, not on lines:
   lines sharing a timestamp only add zero gaps, which are generated by
   count.  A customer's window partition therefore holds at most one row per
@@ -20,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clvspark.functions.numeric import elapsed_days, ratio_half_even, round_half_even
+from clvspark.operators.ranking import ordered_index
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -172,23 +171,30 @@ def describe_columns(df: DataFrame, columns: list[str], digits: int, value_scale
         ).alias("e")
     ).select("e.*")
     vc = long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    vd = F.col("v").cast("double")
-    c = F.col("c")
-    n = F.sum("c")
-    # Moments from the (value, count) rows: one pass, no row expansion.
+    # Everything below reads (value, count) rows in order, with running counts.
+    ranked = ordered_index(vc, ["column_name", "v"], "_i", prefix_cols=("c",))
+    vd, c = F.col("v").cast("double"), F.col("c")
     every = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
-    g = vc.groupBy("column_name").agg(
-        n.cast("bigint").alias("count"),
+    sums = ranked.groupBy("column_name").agg(
+        F.sum("c").cast("bigint").alias("count"),
         F.sum(F.col("v") * c).alias("_sum"),
-        (F.sum(vd * c) / n).alias("_mean_d"),
-        F.sum(vd * vd * c).alias("_s2"),
+        (F.sum(vd * c) / F.sum("c")).alias("_mean_d"),
         F.min("v").cast("double").alias("min"),
-        F.percentile(vd, F.array(*[F.lit(q) for q in QUARTILES]), c).alias("_q"),
         F.max("v").cast("double").alias("max"),
-        (F.sum(F.when(F.col("v") == 0, c).otherwise(0)) / n).alias("zero_share"),
+        F.min(F.col("cum_c") - c).alias("_before"),
+        (F.sum(F.when(F.col("v") == 0, c).otherwise(0)) / F.sum("c")).alias("zero_share"),
     )
-    var = (F.col("_s2") - F.col("_mean_d") * F.col("_mean_d") * F.col("count")) / F.nullif(F.col("count") - 1, F.lit(0))
-    std = F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))))
+    at = [F.lit(q) * (F.col("count") - 1) for q in QUARTILES]
+    value_at = lambda i: F.min(F.when(F.col("cum_c") - F.col("_before") > i, vd))
+    spread = ranked.join(F.broadcast(sums.select("column_name", "count", "_mean_d", "_before")), "column_name").groupBy("column_name").agg(
+        F.sum(c * (vd - F.col("_mean_d")) * (vd - F.col("_mean_d"))).alias("_squares"),
+        *(value_at(F.floor(i)).alias(f"_lo{k}") for k, i in enumerate(at)),
+        *(value_at(F.ceil(i)).alias(f"_hi{k}") for k, i in enumerate(at)),
+    )
+    part = [i - F.floor(i) for i in at]
+    g = sums.join(spread, "column_name").withColumn(
+        "_q", F.array(*((1 - f) * F.col(f"_lo{k}") + f * F.col(f"_hi{k}") for k, f in enumerate(part))))
+    std = F.sqrt(F.col("_squares") / F.nullif(F.col("count") - 1, F.lit(0)))
     return every.join(g, "column_name", "left").select(
         "column_name",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

@@ -1,10 +1,10 @@
 """Global order statistics without a single-task sort.
 
 ``ordered_index`` gives every row its 1-based position in a total order:
-rows are range-partitioned on the order key and sorted inside partitions;
-one small job counts rows per partition (one number per partition reaches
-the driver) and a per-partition pass adds the offset of the partitions
-before it.  A plain ``Window.orderBy`` would move every row into one task.
+rows are written in ranges of the order key, each row with the number of its
+range; one small job counts the rows of every range (one number per range
+reaches the driver), and a row's position is its place in its range plus the
+rows of the ranges before it.  A plain ``Window.orderBy`` would move every row into one task.
 
 On top of it: exact quantiles by linear interpolation between order
 statistics (only the two bracketing rows are fetched), and prefix sums.
@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from clvspark.sources.tables import stored
 
 
 def _partitions(df: DataFrame) -> int:
@@ -25,56 +25,29 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
-def _range_sorted(df: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Sorted over all tasks; _pid keeps the number of the task that sorted a row."""
-    ranged = df.repartitionByRange(_partitions(df), *order_cols).sortWithinPartitions(*order_cols)
-    return ranged.withColumn("_pid", F.spark_partition_id())
-
-
-def _offsets(ranged: DataFrame, sum_cols: list[str]) -> dict[int, tuple]:
-    """Per partition id: (rows before it, sums of sum_cols before it)."""
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(c) for c in sum_cols]
-    rows = ranged.groupBy("_pid").agg(*aggs).collect()
-    by_pid = {r["_pid"]: r for r in rows}
-    out, n_before, s_before = {}, 0, [0.0] * len(sum_cols)
-    for pid in sorted(by_pid):
-        out[pid] = (n_before, tuple(s_before))
-        r = by_pid[pid]
-        n_before += r["_n"]
-        s_before = [s + float(r[c] or 0) for s, c in zip(s_before, sum_cols)]
-    return out
-
-
 def ordered_index(df: DataFrame, order_cols: list[str], index_col: str = "rank",
                   prefix_cols: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with ``index_col`` = 1-based position in the order of
     ``order_cols`` (which must be a total order, e.g. end with a unique key),
     and inclusive prefix sums ``cum_<c>`` for each of ``prefix_cols``."""
-    ranged = _range_sorted(df, order_cols).persist()
-    offsets = _offsets(ranged, list(prefix_cols))
-    schema = T.StructType(
-        df.schema.fields
-        + [T.StructField(index_col, T.LongType(), False)]
-        + [T.StructField(f"cum_{c}", T.DoubleType(), True) for c in prefix_cols]
-    )
-
-    def number(batches):
-        # By the sorting task of each row, not by the task that runs now:
-        # later steps may have put several sorted parts into one.
-        so_far = {}
-        for pdf in batches:
-            for pid, part in pdf.groupby("_pid", sort=False):
-                n_before, sums = so_far.get(pid) or offsets[pid]
-                part = part.drop(columns="_pid")
-                part[index_col] = pd.Series(range(n_before + 1, n_before + len(part) + 1), index=part.index, dtype="int64")
-                carry = []
-                for before, c in zip(sums, prefix_cols):
-                    part[f"cum_{c}"] = part[c].astype("float64").fillna(0.0).cumsum() + before
-                    carry.append(float(part[f"cum_{c}"].iloc[-1]))
-                so_far[pid] = (n_before + len(part), carry)
-                yield part
-
-    return ranged.mapInPandas(number, schema)
+    ranged = df.repartitionByRange(_partitions(df), *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(ranged, "ranged")
+    sums = [F.sum(F.col(c).cast("double")).alias(c) for c in prefix_cols]
+    totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)), *sums).orderBy("_pid").collect()  # one row per range
+    offsets, before = [], [0] + [0.0] * len(prefix_cols)
+    for pid, *own in totals:
+        offsets.append((pid, *before))
+        before = [x + (y or 0) for x, y in zip(before, own)]
+    names = [f"_before_{i}" for i in range(len(prefix_cols))]
+    schema = ", ".join(["_pid int", "_rows_before long", *(f"{n} double" for n in names)])
+    offsets = df.sparkSession.createDataFrame(offsets, schema)
+    w = Window.partitionBy("_pid").orderBy(*order_cols)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(F.broadcast(offsets), "_pid").select(
+        *df.columns,
+        (F.col("_rows_before") + F.row_number().over(w)).alias(index_col),
+        *((F.col(n) + F.sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).over(so_far)).alias(f"cum_{c}")
+          for n, c in zip(names, prefix_cols)))
 
 
 def exact_quantiles(df: DataFrame, column: str, qs: list[float], tie_key: str | None = None) -> dict[float, float | None]:

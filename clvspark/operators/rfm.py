@@ -37,12 +37,13 @@ RFM_COLUMNS = [
 ]
 
 
+def in_window(periods: Periods) -> Column:
+    """Dated from window_start to window_end, both inclusive."""
+    return (F.col("invoice_date") >= ts(periods.window_start)) & (F.col("invoice_date") <= ts(periods.window_end))
+
+
 def observation_window(df: DataFrame, periods: Periods) -> DataFrame:
-    """Lines dated from window_start to window_end, both inclusive."""
-    return df.filter(
-        (F.col("invoice_date") >= ts(periods.window_start))
-        & (F.col("invoice_date") <= ts(periods.window_end))
-    )
+    return df.filter(in_window(periods))
 
 
 def period_label(periods: Periods) -> Column:

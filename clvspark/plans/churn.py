@@ -14,8 +14,8 @@ from clvspark.operators import scoring as sc
 from clvspark.plans import models
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
-from clvspark.sources.params import BgNbdParams, GammaGammaParams
-from clvspark.sources.tables import write_table
+from clvspark.sources.params import BgNbdParams, GammaGammaParams, save_params
+from clvspark.sources.tables import stored, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,18 +34,15 @@ def held_out(customer_id) -> F.Column:
 
 
 def _train_and_score(inp: Inputs, params: BgNbdParams | None = None):
-    p = params or inp.bgnbd
-    feats = _features(inp).persist()
-    labels = sc.with_p_alive(inp.fit_input, p).select(
-        "customer_id", (F.col("p_alive") < F.lit(inp.config.pseudo_label_threshold)).cast("int").alias("label")
-    )
-    labelled = feats.join(labels, "customer_id")
-    training = labelled.filter(~held_out(F.col("customer_id")))
-    trained = clf.train(training)
-    scored = clf.score(trained, feats).join(labels, "customer_id").withColumn(
-        "in_training", ~held_out(F.col("customer_id"))
-    )
-    return trained, scored
+    """The classifier, saved and loaded again, and (customer_id, risk, label,
+    p_alive, in_training) of every customer."""
+    feats = sc.with_p_alive(_features(inp).withColumn("T", F.col("tenure_weeks")), params or inp.bgnbd)
+    label = (F.col("p_alive") < F.lit(inp.config.pseudo_label_threshold)).cast("int")
+    feats = stored(feats.withColumn("label", label), "features")
+    path = clf.save(clf.train(feats.filter(~held_out(F.col("customer_id")))), output_path(inp.spark, "churn_model"))
+    log.info("churn classifier saved to %s", path)
+    trained = clf.load(path)
+    return trained, clf.score(trained, feats).withColumn("in_training", ~held_out(F.col("customer_id")))
 
 
 def _held_out_auc(scored: DataFrame) -> float | None:
@@ -59,9 +56,7 @@ def churn_risk(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT)
 
     Saves the model and a one-row metrics table with the held-out AUC."""
     inp = Inputs(spark, data_dir, config)
-    trained, scored = _train_and_score(inp)
-    scored = scored.persist()
-    trained.model.write().overwrite().save(output_path(spark, "churn_model"))
+    scored = stored(_train_and_score(inp)[1], "churn_risk")
     auc = _held_out_auc(scored)
     log.info("churn classifier held-out AUC: %s", auc)
     metrics = spark.createDataFrame([(auc,)], "held_out_auc double")
@@ -86,28 +81,20 @@ def churn_scoring_job(spark: SparkSession, data_dir: str, config: JobConfig = DE
     inp = Inputs(spark, data_dir, config)
     fit = models.fit_bgnbd(inp.fit_input)
     p = BgNbdParams(*fit.params)
-    write_table(
-        spark.createDataFrame([("fitted", *fit.params, "week")], "model_id string, r double, alpha double, a double, b double, time_unit string"),
-        output_path(spark, "churn_job_bgnbd_params"),
-    )
+    save_params(spark, p, output_path(spark, "churn_job_bgnbd_params"))
     _, scored = _train_and_score(inp, p)
-    pa = sc.with_p_alive(inp.fit_input, p).select("customer_id", "p_alive")
-    return pa.join(scored.select("customer_id", "label", "risk", "in_training"), "customer_id")
+    return scored.select("customer_id", "p_alive", "label", "risk", "in_training")
 
 
 def clv_job(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Fit BG/NBD and Gamma-Gamma on this data, save both parameter sets, and
     score expected purchases, expected spend and CLV per customer."""
     inp = Inputs(spark, data_dir, config)
-    bg = models.fit_bgnbd(inp.fit_input)
-    gg_fit = models.fit_gamma_gamma(inp.fit_input)
-    p, g = BgNbdParams(*bg.params), GammaGammaParams(*gg_fit.params)
-    write_table(spark.createDataFrame([("fitted", *bg.params, "week")],
-                                      "model_id string, r double, alpha double, a double, b double, time_unit string"),
-                output_path(spark, "clv_job_bgnbd_params"))
-    write_table(spark.createDataFrame([("fitted", *gg_fit.params)], "model_id string, p double, q double, v double"),
-                output_path(spark, "clv_job_gamma_gamma_params"))
+    fit = stored(inp.fit_input, "fit_input")
+    p, g = BgNbdParams(*models.fit_bgnbd(fit).params), GammaGammaParams(*models.fit_gamma_gamma(fit).params)
+    save_params(spark, p, output_path(spark, "clv_job_bgnbd_params"))
+    save_params(spark, g, output_path(spark, "clv_job_gamma_gamma_params"))
     w = config.clv_weeks
-    out = sc.with_clv(sc.with_p_alive(inp.fit_input, p), p, g, w)
+    out = sc.with_clv(sc.with_p_alive(fit, p), p, g, w)
     return out.select("customer_id", "x", "t", "T", "m", "p_alive",
                       F.col(f"expected_purchases_{w}").alias("expected_purchases_52"), "expected_spend", "clv")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clvspark.config import DEFAULT, JobConfig
 from clvspark.operators import clean as cl
 from clvspark.operators.profile import sizes_by
+from clvspark.operators.rfm import in_window
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
 from clvspark.sources.sheets import LINE_COLUMNS, load_union as _load_union
@@ -57,9 +58,9 @@ def headline_stats(spark: SparkSession, data_dir: str, config: JobConfig = DEFAU
     """Rows, customers, invoices and date range of the clean data and of the
     observation window."""
     inp = Inputs(spark, data_dir, config)
-    clean = inp.clean.select(F.lit("clean").alias("scope"), "customer_id", "invoice", "invoice_date")
-    window = inp.window.select(F.lit("window").alias("scope"), "customer_id", "invoice", "invoice_date")
-    return sizes_by(clean.unionByName(window), "scope", ["clean", "window"])
+    scopes = F.array_compact(F.array(F.lit("clean"), F.when(in_window(inp.periods), "window")))
+    lines = inp.clean.select(F.explode(scopes).alias("scope"), "customer_id", "invoice", "invoice_date")
+    return sizes_by(lines, "scope", ["clean", "window"])
 
 
 def export_clean_by_month(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

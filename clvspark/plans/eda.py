@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clvspark.config import DEFAULT, JobConfig
 from clvspark.operators import profile as pf
 from clvspark.plans.inputs import Inputs
+from clvspark.sources.tables import stored
 
 RFM_DESCRIBED = ("frequency", "recency", "T", "monetary_value", "total_invoices")
 
@@ -80,29 +81,33 @@ def repeat_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inp.clean.join(_repeat_ids(inp), "customer_id", "left_semi").select(*inp.clean.columns)
 
 
+def _histogram(df: DataFrame, column: str, bins: int, cap: float | None = None) -> DataFrame:
+    """Bounds and counts both read the one column, so it is worked out once."""
+    return pf.histogram(df.sparkSession, stored(df.select(column), column), column, bins, cap)
+
+
 def hist_invoices_capped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.histogram(spark, Inputs(spark, data_dir).customer_frequency, "num_invoices", 40, cap=50)
+    return _histogram(Inputs(spark, data_dir).customer_frequency, "num_invoices", 40, cap=50)
 
 
 def hist_invoices_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.histogram(spark, Inputs(spark, data_dir).customer_frequency, "num_invoices", 80)
+    return _histogram(Inputs(spark, data_dir).customer_frequency, "num_invoices", 80)
 
 
 def hist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    gaps = gaps_line_level(spark, data_dir).persist()
-    return pf.histogram(spark, gaps, "gap_days", 60, cap=180)
+    return _histogram(gaps_line_level(spark, data_dir), "gap_days", 60, cap=180)
 
 
 def hist_rfm_frequency(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    return pf.histogram(spark, Inputs(spark, data_dir, config).rfm, "frequency", 30, cap=30)
+    return _histogram(Inputs(spark, data_dir, config).rfm, "frequency", 30, cap=30)
 
 
 def hist_recency(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    return pf.histogram(spark, Inputs(spark, data_dir, config).rfm, "recency", 40)
+    return _histogram(Inputs(spark, data_dir, config).rfm, "recency", 40)
 
 
 def hist_monetary(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    return pf.histogram(spark, Inputs(spark, data_dir, config).rfm, "monetary_value", 40, cap=2000)
+    return _histogram(Inputs(spark, data_dir, config).rfm, "monetary_value", 40, cap=2000)
 
 
 def _melt(df: DataFrame, section: str, id_col: str | None = None) -> DataFrame:
@@ -129,15 +134,15 @@ def eda_report(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT)
     """The whole exploratory run from one load of the sheets, as one long
     table (section, item, value): quality counts, monthly series, customer
     frequency, country ranking, purchase gaps, RFM distributions and
-    histograms.  The clean lines and the per-customer frequency are cached
-    once and every section is a small aggregate over them."""
+    histograms.  The needed columns of the clean lines are written once, and
+    every section is a small aggregate over them."""
     from clvspark.operators import clean as cl
 
     inp = Inputs(spark, data_dir, config)
-    clean = inp.persisted(inp.clean)
-    freq = inp.persisted(pf.customer_frequency(clean))
-    gaps = inp.persisted(pf.gaps_line_level(clean, pf.repeat_customer_ids(freq)))
-    rfm = inp.persisted(rf_rfm(inp, clean))
+    clean = stored(inp.clean.select("customer_id", "invoice", "invoice_date", "country", "total_price"), "clean")
+    freq = stored(pf.customer_frequency(clean), "invoices_per_customer")
+    gaps = stored(pf.gaps_line_level(clean, pf.repeat_customer_ids(freq)).select("gap_days"), "gaps")
+    rfm = stored(rf_rfm(inp, clean), "rfm")
     monthly = pf.monthly_series(clean).select(F.date_format("month", "yyyy-MM-dd").alias("month"),
                                              "num_invoices", "revenue")
     sections = [

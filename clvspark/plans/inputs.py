@@ -70,8 +70,3 @@ class Inputs:
     @cached_property
     def gamma_gamma(self):
         return read_gamma_gamma_params(self.spark, self.data_dir)
-
-    def persisted(self, df: DataFrame) -> DataFrame:
-        """Cache a frame reused by several actions of one job (recomputed from
-        lineage if an executor is lost)."""
-        return df.persist()

@@ -20,8 +20,8 @@ from clvspark.operators.fit import maximize
 from clvspark.operators.ranking import exact_quantiles, ordered_index
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
-from clvspark.sources.params import BgNbdParams, GammaGammaParams
-from clvspark.sources.tables import write_table
+from clvspark.sources.params import BgNbdParams, GammaGammaParams, save_params
+from clvspark.sources.tables import stored, write_table
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +72,7 @@ def bgnbd_fit(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -
         [(r, alpha, a, b, res.log_likelihood, a / (a + b), res.at_bound)],
         "r double, alpha double, a double, b double, log_likelihood double, mean_dropout double, at_bound boolean",
     )
-    saved = row.select(F.lit("fitted").alias("model_id"), "r", "alpha", "a", "b", F.lit("week").alias("time_unit"))
-    write_table(saved.coalesce(1), output_path(spark, "bgnbd_params"))
+    log.info("saved to %s", save_params(spark, BgNbdParams(*res.params), output_path(spark, "bgnbd_params")))
     return row
 
 
@@ -100,8 +99,7 @@ def gamma_gamma_fit(spark: SparkSession, data_dir: str, config: JobConfig = DEFA
         [(p, q, v, res.log_likelihood, gg.mean_spend(GammaGammaParams(p, q, v)), res.at_bound)],
         "p double, q double, v double, log_likelihood double, mean_spend double, at_bound boolean",
     )
-    saved = row.select(F.lit("fitted").alias("model_id"), "p", "q", "v")
-    write_table(saved.coalesce(1), output_path(spark, "gamma_gamma_params"))
+    log.info("saved to %s", save_params(spark, GammaGammaParams(*res.params), output_path(spark, "gamma_gamma_params")))
     return row
 
 
@@ -258,7 +256,7 @@ def validation_by_frequency(spark: SparkSession, data_dir: str, config: JobConfi
 
 def validation_trimmed(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     inp = Inputs(spark, data_dir, config)
-    pv = _predicted_vs_actual(inp).persist()
+    pv = stored(_predicted_vs_actual(inp), "predicted_and_actual")
     cut = exact_quantiles(pv, "x", [0.99], tie_key="customer_id")[0.99]
     err = F.abs(F.col("predicted") - F.col("actual"))
     keep = F.col("x") <= F.lit(cut)
@@ -291,7 +289,7 @@ def at_risk_top_decile(spark: SparkSession, data_dir: str, config: JobConfig = D
     """The ceil(n/10) customers with the lowest p_alive (ties by customer_id),
     ranked by a distributed ordered index rather than one global sort task."""
     pa = p_alive(spark, data_dir, config)
-    ranked = ordered_index(pa, ["p_alive", "customer_id"], "rank").persist()
+    ranked = ordered_index(pa, ["p_alive", "customer_id"], "rank")
     n = ranked.count()
     k = math.ceil(n / 10)
     return ranked.filter(F.col("rank") <= k).select(F.col("rank").cast("bigint"), "customer_id", "p_alive")
@@ -305,7 +303,7 @@ def _scored(inp: Inputs) -> DataFrame:
 
 def _segmented(inp: Inputs) -> DataFrame:
     seg = inp.config.segmentation
-    scored = _scored(inp).persist()
+    scored = stored(_scored(inp), "scored")
     p75 = exact_quantiles(scored, "clv", [seg.high_value_quantile], tie_key="customer_id")[seg.high_value_quantile]
     return scored.withColumns({
         "segment": sc.segment_of(F.col("p_alive"), seg.gone_below, seg.at_risk_below),
@@ -399,11 +397,11 @@ def compare_approaches(spark: SparkSession, data_dir: str, config: JobConfig = D
         inp.rfm.select("customer_id", "last_purchase", "actual_purchases_holdout"), "customer_id"
     )
     days = elapsed_days(F.col("last_purchase"), ts(inp.periods.calibration_end))
-    base = rows.select(
+    base = stored(rows.select(
         (F.col("actual_purchases_holdout") == 0).cast("int").alias("truth"),
         F.when(days > config.inactivity_days, 1.0).otherwise(0.0).alias("s_inactive"),
         (F.lit(1.0) - F.col("p_alive")).alias("s_model"),
-    ).persist()
+    ), "truth_and_scores")
     a = _auc(base.select("truth", F.col("s_inactive").alias("score")), "inactivity")
     b = _auc(base.select("truth", F.col("s_model").alias("score")), "p_alive")
     return a.unionByName(b)

@@ -7,11 +7,12 @@ scoring expressions, which Catalyst folds.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from clvspark.sources.sheets import table_path
+from clvspark.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -36,17 +37,32 @@ def _one_row(df: DataFrame, name: str):
     return rows[0]
 
 
-def read_bgnbd_params(spark: SparkSession, data_dir: str, table: str = "bgnbd_params") -> BgNbdParams:
-    df = spark.read.parquet(table_path(data_dir, table))
-    row = _one_row(df.select("r", "alpha", "a", "b", "time_unit"), table)
+def load_bgnbd_params(spark: SparkSession, path: str) -> BgNbdParams:
+    """The parameters that a fit or ``save_params`` wrote to ``path``."""
+    row = _one_row(spark.read.parquet(path).select("r", "alpha", "a", "b", "time_unit"), path)
     if row["time_unit"] not in ("week", "weeks", "W"):
         raise ValueError(f"BG/NBD parameters are in {row['time_unit']!r}; the jobs work in weeks")
     return BgNbdParams(float(row["r"]), float(row["alpha"]), float(row["a"]), float(row["b"]))
 
 
+def load_gamma_gamma_params(spark: SparkSession, path: str) -> GammaGammaParams:
+    row = _one_row(spark.read.parquet(path).select("p", "q", "v"), path)
+    return GammaGammaParams(float(row["p"]), float(row["q"]), float(row["v"]))
+
+
+def save_params(spark: SparkSession, params: BgNbdParams | GammaGammaParams, path: str) -> str:
+    """Write the parameters as a one-row table that the loaders above read."""
+    row = {"model_id": "fitted", **asdict(params)}
+    if isinstance(params, BgNbdParams):
+        row["time_unit"] = "week"
+    return write_table(spark.createDataFrame([Row(**row)]).coalesce(1), path)
+
+
+def read_bgnbd_params(spark: SparkSession, data_dir: str, table: str = "bgnbd_params") -> BgNbdParams:
+    return load_bgnbd_params(spark, table_path(data_dir, table))
+
+
 def read_gamma_gamma_params(
     spark: SparkSession, data_dir: str, table: str = "gamma_gamma_params"
 ) -> GammaGammaParams:
-    df = spark.read.parquet(table_path(data_dir, table))
-    row = _one_row(df.select("p", "q", "v"), table)
-    return GammaGammaParams(float(row["p"]), float(row["q"]), float(row["v"]))
+    return load_gamma_gamma_params(spark, table_path(data_dir, table))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clvspark.session import output_path
+
 
 def write_table(
     df: DataFrame,
@@ -24,6 +26,12 @@ def write_table(
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read from there: later steps read it
+    as often as they like, and a lost executor costs no second computation."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, output_path(df.sparkSession, name)))
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

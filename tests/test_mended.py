@@ -7,14 +7,18 @@ import datetime as dt
 import os
 import time
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from clvspark.config import DEFAULT
+from clvspark.functions.special import hyp2f1_numpy
 from clvspark.operators import profile as pf
 from clvspark.operators import rfm as rf
 from clvspark.operators.features import customer_features
 from clvspark.operators.ranking import ordered_index
-from clvspark.plans import cleaning, models, rfm_jobs, streaming_jobs
+from clvspark.plans import churn, cleaning, models, rfm_jobs, streaming_jobs
+from clvspark.sources.params import BgNbdParams, GammaGammaParams, load_bgnbd_params, load_gamma_gamma_params, save_params
 from clvspark.streaming.upsert import CustomerStateStore, feed_by_day
 from tests.compare import rows
 from tests.test_incremental import LINES, SCHEMA, _line
@@ -110,3 +114,34 @@ def test_markets_add_up_to_the_scorecard(spark, small_dir):
     assert markets["country"].is_unique and markets["customers"].sum() == len(card)
     for c in ("expected_purchases_52", "clv"):
         assert markets[c].sum() == pytest.approx(card[c].sum())
+
+
+def test_hypergeometric_series_is_summed_to_the_end():
+    # 2F1(a, b; b; z) = (1 - z)**-a, also where the series takes millions of terms
+    z = np.array([0.0, 0.3, 0.99, 1 - 1e-5, 1 - 1e-6])
+    assert np.allclose(hyp2f1_numpy(0.5, 2.0, 2.0, z), (1 - z) ** -0.5, rtol=1e-9)
+    assert np.isnan(hyp2f1_numpy(0.5, 2.0, 2.0, np.array([1.0]))).all()
+
+
+def test_saved_parameters_load_again(spark, tmp_path):
+    p, g = BgNbdParams(0.3, 4.0, 0.8, 2.5), GammaGammaParams(6.0, 4.0, 15.0)
+    assert load_bgnbd_params(spark, save_params(spark, p, str(tmp_path / "p"))) == p
+    assert load_gamma_gamma_params(spark, save_params(spark, g, str(tmp_path / "g"))) == g
+
+
+def test_describe_matches_pandas_on_shifted_values(spark):
+    values = [1e9 + x for x in (0.25, 0.5, 0.5, 3.75, 9.0)]
+    df = spark.createDataFrame([(v, None if i else 4.0) for i, v in enumerate(values)], "big double, one double")
+    big, one = pf.describe_columns(df, ["big", "one"], 6, value_scale=2).orderBy("column_name").collect()
+    want = pd.Series(values).describe()
+    assert (big["count"], big["p25"], big["p50"], big["p75"]) == (5, want["25%"], want["50%"], want["75%"])
+    assert big["std"] == pytest.approx(pd.Series(values).sub(1e9).std(), abs=1e-6)
+    assert (one["count"], one["std"], one["p25"]) == (1, None, 4.0)
+
+
+def test_churn_jobs_agree_on_every_customer(spark, small_dir):
+    risk = churn.churn_risk(spark, small_dir).toPandas().set_index("customer_id")
+    label = models.pseudo_label(spark, small_dir).toPandas()
+    job = churn.churn_scoring_job(spark, small_dir).toPandas()
+    assert sorted(risk.index) == sorted(label["customer_id"]) == sorted(job["customer_id"])
+    assert risk["risk"].between(0, 1).all() and job["p_alive"].between(0, 1).all()
