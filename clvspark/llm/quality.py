@@ -29,6 +29,8 @@ SHAPES = 64
 SAMPLE = 10_000
 #: Sampled documents in which a word must occur to get a weight.
 SUPPORT = 4
+#: Least gradient of the mean log-likelihood that gives a feature a weight.
+SPARSITY = 3e-4
 #: Weight of the shares against that of a word's presence.
 SHARE_SCALE = 8.0
 
@@ -84,8 +86,9 @@ class OrdinalModel:
 
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 300, rate: float = 0.1,
-        penalty: float = 1e-3) -> OrdinalModel:
-    """Maximum likelihood with a quadratic penalty, by Adam over all rows."""
+        penalty: float = 1e-4, sparsity: float = SPARSITY) -> OrdinalModel:
+    """Maximum likelihood with a quadratic penalty, by Adam over all rows.  A
+    weight leaves 0 only if its gradient exceeds ``sparsity``."""
     top = max(1, int(grades.max(initial=1)))
     index = np.concatenate([i for i, _ in rows]) if rows else np.zeros(0, np.int32)
     value = np.concatenate([v for _, v in rows]).astype(np.float64) if rows else np.zeros(0)
@@ -116,7 +119,9 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: in
                                [by_t[k:].sum() * np.exp(x[len(used) + k]) for k in range(1, top)]]) / n
         grad[: len(used)] -= penalty * x[: len(used)]
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
-        x += rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        pace = rate / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+        x += pace * m / (1 - 0.9**step)
+        x[: len(used)] = np.sign(x[: len(used)]) * np.maximum(np.abs(x[: len(used)]) - sparsity * pace[: len(used)], 0)
     weights = np.zeros(BUCKETS + SHAPES)
     weights[used] = x[: len(used)]
     return OrdinalModel(weights, x[len(used)] + np.concatenate([[0.0], np.cumsum(np.exp(x[len(used) + 1 :]))]))
