@@ -9,9 +9,10 @@ is a box-constrained Newton method in log-parameter space:
   (centre, +-h per parameter, +h+h per pair) in ONE job: each task sums the
   weighted log-likelihood of its rows for every candidate (NumPy kernel via
   ``mapInPandas``) and returns one partial sum per candidate;
-* a second job tries several step lengths along the Newton direction (with
-  absolute eigenvalues, so the step always goes uphill) and along the
-  gradient;
+* the stencil is laid around the end of the full Newton step (with absolute
+  eigenvalues, so the step always goes uphill), so a step that gains what it
+  promised has its successor's derivatives with it;
+* else a second job tries shorter steps and some along the gradient;
 * parameters pinned at a bound with the gradient pointing outwards are held
   fixed (active set).
 
@@ -86,17 +87,18 @@ def maximize(
             out.append(v if math.isfinite(v) else -math.inf)
         return out
 
-    f0 = evaluate([u])[0]
+    eye = np.eye(k)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+
+    def stencil(u: np.ndarray) -> list[np.ndarray]:
+        steps = [h * e for e in eye] + [-h * e for e in eye] + [h * (eye[i] + eye[j]) for i, j in pairs]
+        return [u, *(np.clip(u + s, lo, hi) for s in steps)]
+
+    pts = stencil(u)
+    fs = evaluate(pts)
     it, gnorm = 0, math.inf
     while True:
         it += 1
-        eye = np.eye(k)
-        pts = [u]
-        pts += [np.clip(u + h * eye[i], lo, hi) for i in range(k)]
-        pts += [np.clip(u - h * eye[i], lo, hi) for i in range(k)]
-        pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
-        pts += [np.clip(u + h * (eye[i] + eye[j]), lo, hi) for i, j in pairs]
-        fs = evaluate(pts)
         fc = fs[0]
         fp = np.array(fs[1:1 + k])
         fm = np.array(fs[1 + k:1 + 2 * k])
@@ -122,6 +124,7 @@ def maximize(
             not ((u[i] <= lo + 1e-12 and g[i] < 0) or (u[i] >= hi - 1e-12 and g[i] > 0)) for i in range(k)
         ])
         gnorm = float(np.max(np.abs(g[free]))) if free.any() else 0.0
+        f0 = fc
         if gnorm < 1e-6 * max(1.0, abs(fc)) * 1e-3:
             break
         d = np.zeros(k)
@@ -133,6 +136,12 @@ def maximize(
         norm = float(np.linalg.norm(d))
         if norm > 3.0:
             d *= 3.0 / norm
+        after = stencil(np.clip(u + d, lo, hi))
+        promised = float(g @ (after[0] - u))
+        fs = evaluate(after)
+        if fs[0] - fc > max(tol, 0.1 * promised):
+            u, pts = after[0], after
+            continue
         gdir = np.where(free, g, 0.0)
         gn = float(np.linalg.norm(gdir))
         if gn > 0:
@@ -141,14 +150,13 @@ def maximize(
         cands += [np.clip(u + s * gdir, lo, hi) for s in (0.3, 0.03, 0.003)]
         fc_list = evaluate(cands)
         best = int(np.argmax(fc_list))
-        if fc_list[best] > fc:
-            improvement = fc_list[best] - fc
-            u, f0 = cands[best], fc_list[best]
-            if improvement < tol:
-                break
-        else:
-            f0 = fc
+        if fc_list[best] <= fc:
             break
+        u, f0 = cands[best], fc_list[best]
+        if f0 - fc < tol:
+            break
+        pts = stencil(u)
+        fs = evaluate(pts)
     theta = tuple(float(v) for v in np.exp(u))
     converged = gnorm < 1e-6 * max(1.0, abs(f0))
     return FitResult(theta, f0, it, gnorm, bool(converged), _near_bound(theta, bounds[0], bounds[1]))

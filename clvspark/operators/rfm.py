@@ -192,8 +192,9 @@ def with_holdout(rfm: DataFrame, actuals: DataFrame) -> DataFrame:
     )
 
 
-def fit_input(rfm: DataFrame) -> DataFrame:
-    """Model-ready RFM: x, t = least(recency, T), T, m and a clamp flag."""
+def fit_input(rfm: DataFrame, *carried: str) -> DataFrame:
+    """Model-ready RFM: x, t = least(recency, T), T, m and a clamp flag, then
+    the ``carried`` columns."""
     return rfm.select(
         "customer_id",
         F.col("frequency").alias("x"),
@@ -201,6 +202,7 @@ def fit_input(rfm: DataFrame) -> DataFrame:
         "T",
         F.col("monetary_value").alias("m"),
         (F.col("recency") > F.col("T")).alias("clamped"),
+        *carried,
     )
 
 

@@ -11,6 +11,8 @@ from clvspark.config import DEFAULT, JobConfig
 from clvspark.operators import classify as clf
 from clvspark.operators import features as ft
 from clvspark.operators import scoring as sc
+from clvspark.operators.ranking import ordered_index
+from clvspark.operators.rfm import holdout_actuals, with_holdout
 from clvspark.plans import models
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
@@ -73,6 +75,27 @@ def feature_importance(spark: SparkSession, data_dir: str, config: JobConfig = D
     return imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def risk_deciles(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Customers by falling risk in ten equal parts, once by 1 - p_alive and
+    once by the classifier, with those of each part who bought nothing in the
+    holdout.  ``lift`` is their share against that of all customers."""
+    inp = Inputs(spark, data_dir, config)
+    scored = with_holdout(_train_and_score(inp)[1], holdout_actuals(inp.holdout_lines))
+    base = stored(scored.select("customer_id", (F.col("actual_purchases_holdout") == 0).cast("bigint").alias("silent"),
+                                (1 - F.col("p_alive")).alias("p_alive"), F.col("risk").alias("classifier")), "risk_and_silence")
+    n, silent = base.agg(F.count(F.lit(1)), F.sum("silent")).first()
+
+    def deciles(approach: str) -> DataFrame:
+        ranked = ordered_index(base.select("customer_id", "silent", (-F.col(approach)).alias("falling")), ["falling", "customer_id"], "rank")
+        decile = F.floor((F.col("rank") - 1) * 10 / F.lit(n)).cast("int") + 1
+        per = ranked.groupBy(decile.alias("decile")).agg(F.count(F.lit(1)).alias("customers"), F.sum("silent").alias("silent"))
+        share = F.col("silent") / F.col("customers")
+        return per.select(F.lit(approach).alias("approach"), "decile", "customers", "silent", share.alias("silent_share"),
+                          F.when(F.lit(silent) > 0, share * n / F.lit(silent)).alias("lift"))
+
+    return deciles("p_alive").unionByName(deciles("classifier"))
+
+
 def churn_scoring_job(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """RFM -> fit BG/NBD -> p_alive -> pseudo-labels -> classifier -> risk.
 

@@ -18,6 +18,7 @@ from clvspark.functions.numeric import elapsed_days, elapsed_micros, ratio_half_
 from clvspark.operators import scoring as sc
 from clvspark.operators.fit import maximize
 from clvspark.operators.ranking import exact_quantiles, ordered_index
+from clvspark.operators.rfm import fit_input
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
 from clvspark.sources.params import BgNbdParams, GammaGammaParams, save_params
@@ -185,8 +186,8 @@ def tracking_series(spark: SparkSession, data_dir: str, config: JobConfig = DEFA
     customers = inp.rfm.select("customer_id", "first_purchase")
     inv = (
         inp.window.filter(F.col("invoice").isNotNull())
-        .join(customers.select("customer_id"), "customer_id", "left_semi")
         .groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("d"))
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
     )
 
     def week_of(c):
@@ -297,7 +298,7 @@ def at_risk_top_decile(spark: SparkSession, data_dir: str, config: JobConfig = D
 
 def _scored(inp: Inputs) -> DataFrame:
     cfg = inp.config
-    fit = sc.with_p_alive(inp.fit_input, inp.bgnbd)
+    fit = sc.with_p_alive(fit_input(inp.rfm, "actual_purchases_holdout"), inp.bgnbd)
     return sc.with_clv(fit, inp.bgnbd, inp.gamma_gamma, cfg.clv_weeks)
 
 
@@ -327,9 +328,8 @@ def winback_list(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT
 def customer_scorecard(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Everything known about each customer in one table, written and read back."""
     inp = Inputs(spark, data_dir, config)
-    seg = _segmented(inp)
     w = config.clv_weeks
-    card = seg.join(inp.rfm.select("customer_id", "actual_purchases_holdout"), "customer_id").select(
+    card = _segmented(inp).select(
         "customer_id", "x", "t", "T", "m", "p_alive",
         F.col(f"expected_purchases_{w}").alias("expected_purchases_52"),
         "expected_spend", "clv", "segment", "high_value", "actual_purchases_holdout",
@@ -393,9 +393,7 @@ def _auc(scored: DataFrame, approach: str) -> DataFrame:
 
 def compare_approaches(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     inp = Inputs(spark, data_dir, config)
-    rows = sc.with_p_alive(inp.fit_input, inp.bgnbd).join(
-        inp.rfm.select("customer_id", "last_purchase", "actual_purchases_holdout"), "customer_id"
-    )
+    rows = sc.with_p_alive(fit_input(inp.rfm, "last_purchase", "actual_purchases_holdout"), inp.bgnbd)
     days = elapsed_days(F.col("last_purchase"), ts(inp.periods.calibration_end))
     base = stored(rows.select(
         (F.col("actual_purchases_holdout") == 0).cast("int").alias("truth"),

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from clvspark.plans import models, rfm_jobs
+from clvspark.plans import churn, models, rfm_jobs
 from clvspark.sources.params import read_bgnbd_params, read_gamma_gamma_params
 from tests.test_models import expected_direct
 
@@ -105,3 +105,17 @@ def test_demand_forecast(spark, report_dir, base):
     for key, (n, total) in want.items():
         assert got[key]["customers"] == n
         assert got[key]["expected_total"] == pytest.approx(total, rel=1e-8)
+
+
+def test_risk_deciles(spark, report_dir, base):
+    fit, _, _, _, actual = base
+    parts = defaultdict(list)
+    for r in churn.risk_deciles(spark, report_dir).collect():
+        parts[r["approach"]].append(r)
+    p_alive = {r["customer_id"]: r["p_alive"] for r in models.p_alive(spark, report_dir).collect()}
+    by_risk = sorted(fit, key=lambda c: (-(1 - p_alive[c]), c))
+    silent = Counter(i * 10 // len(fit) + 1 for i, c in enumerate(by_risk) if actual[c] == 0)
+    assert {r["decile"]: r["silent"] for r in parts["p_alive"] if r["silent"]} == silent
+    for own in parts.values():
+        assert sum(r["customers"] for r in own) == len(fit) and max(r["customers"] for r in own) - min(r["customers"] for r in own) <= 1
+        assert sum(r["silent"] for r in own) == sum(silent.values())
