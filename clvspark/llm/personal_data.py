@@ -113,7 +113,8 @@ def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
         return met.withColumn("disclosure", F.lit(1.0)).drop("together")
     terms = write_table(met.select("term").distinct(), "terms")
     all_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    with_term = docs.select(F.explode(all_words).alias("term")).join(small_side(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    # counted before the join, which then meets a word once and not in every document
+    with_term = docs.select(F.explode(all_words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents")).join(small_side(terms), "term")
     with_entity = near.groupBy("value").agg(F.count_distinct("digest").alias("around"))
     total = docs.count()
     p, given = F.col("around") / total, F.least(F.lit(1.0), F.col("together") / F.col("documents"))
