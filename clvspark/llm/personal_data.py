@@ -3,15 +3,15 @@ r"""Personal data: finding it, and sanitising what gives it away.
 E-mail addresses, IP addresses, card numbers (13 to 19 digits that pass the
 Luhn check) and international phone numbers are protected entities.  Words that
 stand near an entity can reveal it as well.  How strongly is estimated from the
-whole corpus: with P(e) the share of documents around an entity e, and P(e|t)
-that among the documents with the term t, the term discloses
+whole corpus: with P(e) the share of different texts that hold an entity e, and
+P(e|t) that among the texts with the term t, the term discloses
 
     log(P(e|t) / P(e)) / -log(P(e))
 
 of the entity's information: 0 if they are independent, 1 if the term occurs
 with that entity only.  Terms above a threshold are marked beside the entity,
-provided it was met in several different surroundings, so that copies of one
-passage prove nothing.
+provided that several of the texts with both have little else in common, so that
+altered copies of one text prove nothing while a repeated signature does.
 
 ``sanitise`` replaces entities by their kind and removes disclosing terms.
 Positions are code points; null texts are empty.  All of it is column
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clvspark.llm.fingerprints import fingerprint, resemblance
 from clvspark.llm.tables import small_side, text_or_empty, write_table
 
 # A match can only begin where its run of characters does or where the last
@@ -37,8 +38,10 @@ KINDS = {
 TERM = "term"
 #: Characters on either side of an entity in which terms are looked for.
 NEAR = 60
-#: Different surroundings in which an entity and a term must meet.
+#: Texts unlike each other in which an entity and a term must meet.
 SUPPORT = 5
+#: Resemblance from which two texts count as copies of each other there.
+ALIKE = 0.5
 #: Share of an entity's information from which a term counts as disclosing.
 DISCLOSURE = 0.8
 
@@ -94,33 +97,56 @@ def entities(text: str) -> Column:
 def _surroundings(docs: DataFrame) -> DataFrame:
     """(digest, value, near, near_at) for every entity in different texts:
     the text around it with the entity blanked out, and where that begins."""
-    rows = docs.filter(F.size("entities") > 0).select("digest", "text", F.explode("entities").alias("e"))
+    rows = docs.filter(F.size("entities") > 0).select("digest", "text", fingerprint(F.col("text")).alias("print"), F.explode("entities").alias("e"))
     begin = F.greatest(F.col("e.start") - NEAR, F.lit(0))
     before = F.substring(F.col("text"), begin + 1, F.col("e.start") - begin)
     after = F.substring(F.col("text"), F.col("e.end") + 1, F.lit(NEAR))
     blank = F.repeat(F.lit(" "), F.col("e.end") - F.col("e.start"))
-    return rows.select("digest", F.col("e.value").alias("value"), F.concat(before, blank, after).alias("near"), begin.alias("near_at")).distinct()
+    return rows.select("digest", F.col("e.value").alias("value"), F.concat(before, blank, after).alias("near"), begin.alias("near_at"), "print").distinct()
+
+
+def _text_counts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """(term, documents), the number of different texts with each word, and the
+    number of different texts.  Each of n equal texts counts as 1 / n."""
+    copies = write_table(docs.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"), "copies")
+    total = docs.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
+    rows = docs.join(small_side(copies), "digest", "left").select(F.explode(words).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    return rows.groupBy("term").agg(F.round(F.sum("part")).alias("documents")), total
+
+
+def _unlike(prints: Column) -> Column:
+    """Up to SUPPORT of the fingerprints, no two of which are alike."""
+    kind = "array<array<bigint>>"
+    new = lambda kept, p: (F.size(kept) < SUPPORT) & ~F.exists(kept, lambda k: resemblance(k, p) >= ALIKE)
+    return F.aggregate(F.sort_array(prints), F.array().cast(kind), lambda kept, p: F.when(new(kept, p), F.concat(kept, F.array(p))).otherwise(kept).cast(kind))
+
+
+def _in_unlike_texts(met: DataFrame) -> DataFrame:
+    """The (value, term) of ``met`` (value, term, digest, print) that SUPPORT
+    texts unlike each other hold; first sought in parts of the texts."""
+    parts = met.groupBy("value", "term", F.pmod(F.xxhash64("digest"), F.lit(256)).alias("part")).agg(_unlike(F.collect_set("print")).alias("prints"))
+    return parts.groupBy("value", "term").agg(_unlike(F.flatten(F.collect_list("prints"))).alias("prints")).filter(F.size("prints") >= SUPPORT).select("value", "term")
 
 
 def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(value, term, disclosure) of the terms that reveal an entity; ``docs``
-    has text and near is what _surroundings gives."""
+    """(value, term) of the terms that reveal an entity; ``docs`` has digest
+    and text, and near is what _surroundings gives."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    met = near.select("value", "near").distinct().select("value", F.explode(words).alias("term")) \
-        .groupBy("value", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= SUPPORT)
+    beside = near.select("value", "digest", "print", F.explode(words).alias("term"))
+    met = beside.groupBy("value", "term").agg(F.count_distinct("digest").alias("together")).filter(F.col("together") >= SUPPORT)
     met = write_table(met, "terms-near-entities")
     if met.isEmpty():
-        return met.withColumn("disclosure", F.lit(1.0)).drop("together")
+        return met.drop("together")
     terms = write_table(met.select("term").distinct(), "terms")
-    all_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     # counted before the join, which then meets a word once and not in every document
-    with_term = docs.select(F.explode(all_words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents")).join(small_side(terms), "term")
+    documents, total = _text_counts(docs)
+    with_term = documents.join(small_side(terms), "term")
     with_entity = near.groupBy("value").agg(F.count_distinct("digest").alias("around"))
-    total = docs.count()
-    p, given = F.col("around") / total, F.least(F.lit(1.0), F.col("together") / F.col("documents"))
-    disclosure = F.log(given / p) / -F.log(p)
-    return met.join(with_term, "term").join(with_entity, "value").filter(p < 1).select(
-        "value", "term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= DISCLOSURE)
+    p, given = F.col("around") / total, F.col("together") / F.col("documents")
+    telling = met.join(with_term, "term").join(with_entity, "value").filter(p < 1).filter(F.log(given / p) / -F.log(p) >= DISCLOSURE)
+    telling = write_table(telling.select("value", "term"), "telling-terms")
+    return _in_unlike_texts(beside.join(small_side(telling), ["value", "term"]))
 
 
 def _marked(docs: DataFrame, text_column: str) -> DataFrame:
@@ -130,7 +156,7 @@ def _marked(docs: DataFrame, text_column: str) -> DataFrame:
     docs = docs.withColumn("_digest", F.sha2("_text", 256))
     found_ = docs.select(F.col("_digest").alias("digest"), F.col("_text").alias("text")).withColumn("entities", entities("text"))
     near = write_table(_surroundings(found_), "surroundings")
-    terms = write_table(disclosing_terms(found_.select("text"), near), "disclosing-terms")
+    terms = write_table(disclosing_terms(found_.select("digest", "text"), near), "disclosing-terms")
     bare = F.transform(entities("_text"), lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))
     if terms.isEmpty():
         return docs.withColumn("_spans", bare)
