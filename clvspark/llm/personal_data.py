@@ -1,16 +1,16 @@
 r"""Personal data: finding it, and sanitising what gives it away.
 
 E-mail addresses, IP addresses, card numbers (13 to 19 digits that pass the
-Luhn check) and international phone numbers are protected entities.  Words that
-stand near an entity can reveal it as well.  How strongly is estimated from the
+Luhn check) and international phone numbers are protected entities.  Words of
+the texts that hold an entity can reveal it as well.  How strongly is estimated from the
 whole corpus: with P(e) the share of different texts that hold an entity e, and
 P(e|t) that among the texts with the term t, the term discloses
 
     log(P(e|t) / P(e)) / -log(P(e))
 
 of the entity's information: 0 if they are independent, 1 if the term occurs
-with that entity only.  Terms above a threshold are marked beside the entity,
-provided that several of the texts with both have little else in common, so that
+with that entity only.  Terms above a threshold are marked wherever they stand in
+the texts that hold the entity, provided that several of the texts with both have little else in common, so that
 altered copies of one text prove nothing while a repeated signature does.
 
 ``sanitise`` replaces entities by their kind and removes disclosing terms.
@@ -36,8 +36,8 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-#: Characters on either side of an entity in which terms are looked for.
-NEAR = 60
+#: Words that can be terms; those within e-mail addresses are none.
+WORD = r"\p{L}{3,}"
 #: Texts unlike each other in which an entity and a term must meet.
 SUPPORT = 5
 #: Resemblance from which two texts count as copies of each other there.
@@ -45,9 +45,9 @@ ALIKE = 0.5
 #: Share of an entity's information from which a term counts as disclosing.
 DISCLOSURE = 0.8
 
-_FOUND = """transform(array(regexp_extract_all({text}, r'{pattern}', 0)), m -> if(size(m) = 0,
+_FOUND = """transform(array(regexp_extract_all({text}, {pattern}, 0)), m -> if(size(m) = 0,
   cast(array() as array<struct<start:int,end:int,value:string>>),
-  transform(array(split({text}, r'{pattern}', -1)), g -> aggregate(sequence(0, size(m) - 1),
+  transform(array(split({text}, {pattern}, -1)), g -> aggregate(sequence(0, size(m) - 1),
     named_struct('at', 0, 'found', cast(array() as array<struct<start:int,end:int,value:string>>)),
     (a, i) -> named_struct('at', a.at + length(g[i]) + length(m[i]), 'found', concat(a.found, array(named_struct(
       'start', a.at + length(g[i]), 'end', a.at + length(g[i]) + length(m[i]), 'value', m[i])))),
@@ -55,8 +55,8 @@ _FOUND = """transform(array(regexp_extract_all({text}, r'{pattern}', 0)), m -> i
 
 
 def found(text: str, pattern: str) -> Column:
-    """All matches of ``pattern`` in the column named ``text``, with their
-    places: the lengths of what lies between the matches add up to them."""
+    """All matches of ``pattern``, a SQL expression, in the column named ``text``,
+    with their places: the lengths of what lies between the matches add up to them."""
     return F.expr(_FOUND.format(text=text, pattern=pattern))
 
 
@@ -85,7 +85,7 @@ def entities(text: str) -> Column:
     """Protected entities in the column named ``text`` by kind, then place:
     array<struct<kind, start, end, value>>."""
     def of(kind: str) -> Column:
-        places = found(text, KINDS[kind])
+        places = found(text, f"r'{KINDS[kind]}'")
         if kind == "email":  # most texts have no such sign and need no search
             places = F.when(F.contains(F.col(text), F.lit("@")), places).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
         return F.transform(F.filter(places, lambda m: _VALID[kind](m["value"])), lambda m: F.struct(
@@ -94,15 +94,14 @@ def entities(text: str) -> Column:
     return F.concat(*map(of, KINDS))
 
 
-def _surroundings(docs: DataFrame) -> DataFrame:
-    """(digest, value, near, near_at) for every entity in different texts:
-    the text around it with the entity blanked out, and where that begins."""
-    rows = docs.filter(F.size("entities") > 0).select("digest", "text", fingerprint(F.col("text")).alias("print"), F.explode("entities").alias("e"))
-    begin = F.greatest(F.col("e.start") - NEAR, F.lit(0))
-    before = F.substring(F.col("text"), begin + 1, F.col("e.start") - begin)
-    after = F.substring(F.col("text"), F.col("e.end") + 1, F.lit(NEAR))
-    blank = F.repeat(F.lit(" "), F.col("e.end") - F.col("e.start"))
-    return rows.select("digest", F.col("e.value").alias("value"), F.concat(before, blank, after).alias("near"), begin.alias("near_at"), "print").distinct()
+def _words(text: str) -> Column:
+    """The different words of the column named ``text``, as they are written."""
+    rest = F.when(F.contains(F.col(text), F.lit("@")), F.regexp_replace(text, KINDS["email"], " ")).otherwise(F.col(text))
+    return F.array_distinct(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)))
+
+
+def _terms(text: str) -> Column:
+    return F.array_distinct(F.transform(_words(text), F.lower))
 
 
 def _text_counts(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -110,8 +109,7 @@ def _text_counts(docs: DataFrame) -> tuple[DataFrame, int]:
     number of different texts.  Each of n equal texts counts as 1 / n."""
     copies = write_table(docs.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"), "copies")
     total = docs.count() - (copies.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    rows = docs.join(small_side(copies), "digest", "left").select(F.explode(words).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+    rows = docs.join(small_side(copies), "digest", "left").select(F.explode(_terms("text")).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
     return rows.groupBy("term").agg(F.round(F.sum("part")).alias("documents")), total
 
 
@@ -129,24 +127,45 @@ def _in_unlike_texts(met: DataFrame) -> DataFrame:
     return parts.groupBy("value", "term").agg(_unlike(F.flatten(F.collect_list("prints"))).alias("prints")).filter(F.size("prints") >= SUPPORT).select("value", "term")
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
-    """(value, term) of the terms that reveal an entity; ``docs`` has digest
-    and text, and near is what _surroundings gives."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("near"), F.lit(r"\p{L}{3,}"), F.lit(0)))
-    beside = near.select("value", "digest", "print", F.explode(words).alias("term"))
-    met = beside.groupBy("value", "term").agg(F.count_distinct("digest").alias("together")).filter(F.col("together") >= SUPPORT)
-    met = write_table(met, "terms-near-entities")
-    if met.isEmpty():
-        return met.drop("together")
+def disclosing_terms(docs: DataFrame, texts: DataFrame, around: DataFrame) -> DataFrame:
+    """(value, term) of the terms that reveal an entity.  ``docs`` has digest and
+    text; ``texts`` has digest, text and values, the entities in it that are in
+    ``around`` (value, around: the number of different texts with it)."""
+    pairs = texts.select("values", F.explode(_terms("text")).alias("term")).select(F.explode("values").alias("value"), "term")
+    met = write_table(pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= SUPPORT), "terms-with-entities")
     terms = write_table(met.select("term").distinct(), "terms")
     # counted before the join, which then meets a word once and not in every document
     documents, total = _text_counts(docs)
-    with_term = documents.join(small_side(terms), "term")
-    with_entity = near.groupBy("value").agg(F.count_distinct("digest").alias("around"))
     p, given = F.col("around") / total, F.col("together") / F.col("documents")
-    telling = met.join(with_term, "term").join(with_entity, "value").filter(p < 1).filter(F.log(given / p) / -F.log(p) >= DISCLOSURE)
-    telling = write_table(telling.select("value", "term"), "telling-terms")
-    return _in_unlike_texts(beside.join(small_side(telling), ["value", "term"]))
+    telling = met.join(documents.join(small_side(terms), "term"), "term").join(small_side(around), "value").filter(p < 1).filter(
+        F.log(given / p) / -F.log(p) >= DISCLOSURE)
+    telling = write_table(telling.groupBy("value").agg(F.collect_list("term").alias("terms")), "telling-terms")
+    both = texts.select("digest", "text", F.explode("values").alias("value")).join(small_side(telling, 100_000), "value").select(
+        "value", "digest", fingerprint(F.col("text")).alias("print"), F.array_intersect(_terms("text"), F.col("terms")).alias("terms"))
+    return _in_unlike_texts(both.select("value", "digest", "print", F.explode("terms").alias("term")))
+
+
+def _term_spans(docs: DataFrame) -> DataFrame | None:
+    """(digest, spans) of the disclosing terms in the texts that have any, by
+    place; ``docs`` has digest, text and entities."""
+    held = write_table(docs.filter(F.size("entities") > 0).select("digest", F.explode("entities.value").alias("value")).distinct(), "entities")
+    around = write_table(held.groupBy("value").agg(F.count(F.lit(1)).alias("around")).filter(F.col("around") >= SUPPORT), "repeated-entities")
+    if around.isEmpty():
+        return None
+    by_text = write_table(held.join(small_side(around), "value").groupBy("digest").agg(F.collect_list("value").alias("values")), "entities-by-text")
+    docs = docs.select("digest", "text")
+    texts = write_table(docs.join(small_side(by_text, 100_000), "digest").dropDuplicates(["digest"]), "texts-with-entities")
+    terms = write_table(disclosing_terms(docs, texts, around).groupBy("value").agg(F.collect_list("term").alias("terms")), "disclosing-terms")
+    if terms.isEmpty():
+        return None
+    of_text = held.join(small_side(terms, 100_000), "value").groupBy("digest").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    written = F.filter(_words("text"), lambda w: F.array_contains(F.col("terms"), F.lower(w)))
+    chosen = texts.join(of_text, "digest").select("digest", "text", written.alias("written")).filter(F.size("written") > 0)
+    # addresses are matched too, so that no word inside one is taken
+    pattern = F.concat(F.lit(f"(?:{KINDS['email']})|(?<!\\p{{L}})(?:"), F.array_join("written", "|"), F.lit(r")(?!\p{L})"))
+    places = F.filter(found("text", "pattern"), lambda m: ~F.contains(m["value"], F.lit("@")))
+    return write_table(chosen.withColumn("pattern", pattern).select("digest", F.transform(places, lambda m: F.struct(
+        F.lit(TERM).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))).alias("spans")), "term-spans")
 
 
 def _marked(docs: DataFrame, text_column: str) -> DataFrame:
@@ -154,18 +173,13 @@ def _marked(docs: DataFrame, text_column: str) -> DataFrame:
     place, then disclosing terms by place."""
     docs = docs.withColumn("_text", text_or_empty(text_column))
     docs = docs.withColumn("_digest", F.sha2("_text", 256))
-    found_ = docs.select(F.col("_digest").alias("digest"), F.col("_text").alias("text")).withColumn("entities", entities("text"))
-    near = write_table(_surroundings(found_), "surroundings")
-    terms = write_table(disclosing_terms(found_.select("digest", "text"), near), "disclosing-terms")
+    terms = _term_spans(docs.select(F.col("_digest").alias("digest"), F.col("_text").alias("text")).withColumn("entities", entities("text")))
     bare = F.transform(entities("_text"), lambda e: F.struct(e["kind"].alias("kind"), e["start"].alias("start"), e["end"].alias("end")))
-    if terms.isEmpty():
+    if terms is None:
         return docs.withColumn("_spans", bare)
-    words = near.withColumn("w", F.explode(found("near", r"\p{L}{3,}"))).withColumn("term", F.lower("w.value")).join(small_side(terms), ["value", "term"])
-    spans = words.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct(
-        F.lit(TERM).alias("kind"), (F.col("near_at") + F.col("w.start")).alias("start"), (F.col("near_at") + F.col("w.end")).alias("end")))).alias("_terms"))
-    spans = write_table(spans.withColumnRenamed("digest", "_digest"), "term-spans")
+    terms = terms.withColumnsRenamed({"digest": "_digest", "spans": "_terms"})
     none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")
-    return docs.join(small_side(spans, 100_000), "_digest", "left").withColumn("_spans", F.concat(bare, F.coalesce("_terms", none))).drop("_terms")
+    return docs.join(small_side(terms, 100_000), "_digest", "left").withColumn("_spans", F.concat(bare, F.coalesce("_terms", none))).drop("_terms")
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
