@@ -24,11 +24,13 @@ NOTICES = {
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation; either version 2 of the License.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Licensed under the GNU GPL v3.",
     ],
     "LGPL": [
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
         "Public License as published by the Free Software Foundation.",
         "Licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the GNU LGPL v3.",
     ],
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "

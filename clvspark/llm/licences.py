@@ -30,25 +30,32 @@ from clvspark.llm.tables import text_or_empty
 
 #: Documents whose lines stand for all other text, and lines taken of them.
 SAMPLE, SAMPLE_LINES = 2_000, 4_000
-BUCKETS = 1 << 18
+BITS = 18
+BUCKETS = 1 << BITS
 #: Share of held-out other lines that may pass as a licence.
 FALSE_SHARE = 0.001
 #: Share of a notice's word pairs that confirms a family.
 CONFIRMING = 0.6
 UNKNOWN = "unknown"
 LICENCES = "doc_id long, licences array<struct<family:string,probability:double,confirmed:boolean,start:int,end:int>>"
+FIELDS = ("family", "probability", "confirmed", "start", "end")
+#: Characters that are classified at once.
+BLOCK = 1 << 20
 _WORD = re.compile(r"[^\W_]+")
 
 
-def _grams(hashes: np.ndarray) -> np.ndarray:
-    return np.unique(np.concatenate([ngrams(hashes, n) for n in (1, 2, 3)]) % np.uint64(BUCKETS)).astype(np.int64)
-
-
-def paragraph_features(lines: list[str]) -> list[np.ndarray]:
+def paragraph_features(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(line, n-gram) of the different n-grams of each line, in order."""
     data, offsets = column_bytes(pa.array([" ".join(_WORD.findall(x)) for x in lines], pa.string()))
     hashes, row, _, _ = words(data, offsets)
-    bounds = np.searchsorted(row, np.arange(len(lines) + 1))
-    return [_grams(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    keys = []
+    for n in (1, 2, 3):
+        grams = (ngrams(hashes, n) & np.uint64(BUCKETS - 1)).astype(np.int64)
+        first, last = row[: len(grams)], row[n - 1 :]
+        keys.append(((first << BITS) + grams)[first == last[: len(grams)]])
+    keys = np.sort(np.concatenate(keys))
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    return keys >> BITS, keys & (BUCKETS - 1)
 
 
 def _pairs(text: str) -> set[tuple[str, str]]:
@@ -62,12 +69,17 @@ class LicenceModel:
         self.weights, self.threshold = weights, threshold  # last column: all else
         self.notices = {f: [_pairs(t) for t in texts] for f, texts in NOTICES.items()}
         used = Counter(w.lower() for texts in NOTICES.values() for t in texts for w in set(_WORD.findall(t)))
-        #: A line without any of these words can't be a notice.
+        #: A line that is like no family is only an unknown licence if it has one of these words.
         self.telling = re.compile(r"licen[sc]|permi|redistribut|copyright|public domain|warrant|spdx|free software|creative commons", re.I)
         self.vocabulary = set(used)
 
     def probabilities(self, lines: list[str]) -> np.ndarray:
-        scores = np.array([self.weights[f].sum(axis=0) / np.sqrt(max(1, len(f))) for f in paragraph_features(lines)])
+        owner, index = paragraph_features(lines)
+        counts = np.bincount(owner, minlength=len(lines))
+        scores = np.zeros((len(lines), self.weights.shape[1]))
+        if len(owner):  # lines without n-grams have no range to sum
+            scores[counts > 0] = np.add.reduceat(self.weights[index], (np.cumsum(counts) - counts)[counts > 0], axis=0)
+        scores /= np.sqrt(np.maximum(1, counts))[:, None]
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
@@ -83,6 +95,8 @@ class LicenceModel:
             if p[best] >= self.threshold:
                 family = self.families[best]
                 result.append((family, float(p[best]), self.confirms(family, line)))
+            elif not self.telling.search(line):
+                result.append(None)
             else:
                 # not like any family, though more of its words come from notices than not
                 own = [w.lower() in self.vocabulary for w in _WORD.findall(line)]
@@ -111,16 +125,15 @@ def fit(other_lines: list[str], steps: int = 80, rate: float = 0.3, penalty: flo
         classes.append(len(NOTICES))
     lines += other
     classes = np.array(classes + [len(NOTICES)] * len(other))
-    grams = paragraph_features(lines)
-    index, owner = np.concatenate(grams), np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    owner, index = paragraph_features(lines)
     used, index = np.unique(index, return_inverse=True)
-    scale = 1 / np.sqrt(np.maximum(1, np.bincount(owner, minlength=len(grams))))
+    scale = 1 / np.sqrt(np.maximum(1, np.bincount(owner, minlength=len(lines))))
     k = len(NOTICES) + 1
     w, squares = np.zeros((len(used), k)), np.full((len(used), k), 1e-6)
     target = np.eye(k)[classes]
     share = 1 / np.bincount(classes, minlength=k)[classes]  # every class counts the same
     for _ in range(steps):
-        scores = np.stack([np.bincount(owner, w[index, c], len(grams)) for c in range(k)], 1) * scale[:, None]
+        scores = np.stack([np.bincount(owner, w[index, c], len(lines)) for c in range(k)], 1) * scale[:, None]
         p = np.exp(scores - scores.max(axis=1, keepdims=True))
         p /= p.sum(axis=1, keepdims=True)
         gap = (target - p) * (share * scale)[:, None]
@@ -143,25 +156,43 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     return fit([r.line for r in lines.limit(SAMPLE_LINES).collect()])
 
 
+def _lines(text: str) -> Iterator[tuple[int, int]]:
+    """Places of the lines that have words."""
+    start = 0
+    for line in text.split("\n"):
+        if _WORD.search(line):
+            yield start, start + len(line)
+        start += len(line) + 1
+
+
+def _found(model: LicenceModel, texts: list[str]) -> Iterator[list[dict]]:
+    places = [list(_lines(t)) for t in texts]
+    hits = iter(model.classify([t[a:b] for t, own in zip(texts, places) for a, b in own]))
+    for own in places:
+        yield [dict(zip(FIELDS, (*hit, a, b))) for (a, b), hit in zip(own, hits) if hit]
+
+
+def _blocks(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in turn, in lists of about BLOCK characters."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def _scan(model: LicenceModel) -> Callable:
+    kind = pa.list_(pa.struct(list(zip(FIELDS, (pa.string(), pa.float64(), pa.bool_(), pa.int32(), pa.int32())))))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 rows = batch.slice(i, 1000)
-                found, lines, places = [[] for _ in range(len(rows))], [], []
-                for row, text in enumerate(rows.column(1).to_pylist()):
-                    last = -1
-                    for m in model.telling.finditer(text):
-                        if m.start() >= last:  # the line around it, once
-                            start = text.rfind("\n", 0, m.start()) + 1
-                            last = end if (end := text.find("\n", m.start())) >= 0 else len(text)
-                            lines.append(text[start:last])
-                            places.append((row, start, last))
-                for (row, start, end), hit in zip(places, model.classify(lines)):
-                    if hit:
-                        found[row].append(dict(zip(("family", "probability", "confirmed", "start", "end"), (*hit, start, end))))
-                kind = pa.list_(pa.struct([("family", pa.string()), ("probability", pa.float64()), ("confirmed", pa.bool_()),
-                                           ("start", pa.int32()), ("end", pa.int32())]))
+                found = [x for block in _blocks(rows.column(1).to_pylist()) for x in _found(model, block)]
                 yield pa.record_batch([rows.column(0), pa.array(found, kind)], ["doc_id", "licences"])
 
     return run
