@@ -1,6 +1,8 @@
 """Licence notices in texts: a trained paragraph classifier.
 
-Each line is a paragraph.  Its hashed word n-grams (one to three words) enter a
+Paragraphs are runs of lines with words, and each single line as well, so that
+wrapped notices are read whole and short ones between other lines are found;
+comment marks are no words.  A paragraph's hashed word n-grams (one to three words) enter a
 sparse multinomial logistic regression over licence families and a class for
 all else.  The model is trained on the notices of each family, whole and with
 words left out, replaced or cut, against lines from a bounded sample of the
@@ -87,6 +89,11 @@ class LicenceModel:
         pairs = _pairs(line)
         return any(len(n & pairs) >= CONFIRMING * len(n) for n in self.notices[family])
 
+    def within(self, family: str, line: str) -> bool:
+        """Whether most of the line's word pairs stand in one notice of the family."""
+        pairs = _pairs(line)
+        return any(len(n & pairs) >= CONFIRMING * len(pairs) for n in self.notices[family])
+
     def classify(self, lines: list[str]) -> list[tuple[str, float, bool] | None]:
         """(family, probability, confirmed) of each line, None for no licence."""
         result = []
@@ -156,20 +163,45 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     return fit([r.line for r in lines.limit(SAMPLE_LINES).collect()])
 
 
-def _lines(text: str) -> Iterator[tuple[int, int]]:
-    """Places of the lines that have words."""
-    start = 0
+def _paragraphs(text: str) -> list[list[tuple[int, int]]]:
+    """Places of the lines of every run of lines that have words."""
+    runs, start, open_ = [], 0, False
     for line in text.split("\n"):
         if _WORD.search(line):
-            yield start, start + len(line)
+            if not open_:
+                runs.append([])
+            runs[-1].append((start, start + len(line)))
+            open_ = True
+        else:
+            open_ = False
         start += len(line) + 1
+    return runs
+
+
+def _settled(model: LicenceModel, text: str, lines: list[dict], whole: dict | None) -> list[dict]:
+    """What is reported of a paragraph: what its lines show, unless only the
+    whole shows a family; then lines that are fragments of its notice go."""
+    if whole is None or whole["family"] == UNKNOWN or any(x["confirmed"] and x["family"] == whole["family"] for x in lines):
+        return lines
+    if not whole["confirmed"]:
+        return lines if any(x["family"] != UNKNOWN for x in lines) else [whole]
+    own = [x for x in lines if x["confirmed"] or x["family"] not in (whole["family"], UNKNOWN)
+           and not model.within(whole["family"], text[x["start"] : x["end"]])]
+    return sorted([whole, *own], key=lambda x: x["start"])
 
 
 def _found(model: LicenceModel, texts: list[str]) -> Iterator[list[dict]]:
-    places = [list(_lines(t)) for t in texts]
-    hits = iter(model.classify([t[a:b] for t, own in zip(texts, places) for a, b in own]))
-    for own in places:
-        yield [dict(zip(FIELDS, (*hit, a, b))) for (a, b), hit in zip(own, hits) if hit]
+    runs = [_paragraphs(t) for t in texts]
+    # the lines of a paragraph, then the whole if it has several
+    places = [[[*run, (run[0][0], run[-1][1])] if len(run) > 1 else run for run in own] for own in runs]
+    hits = iter(model.classify([t[a:b] for t, own in zip(texts, places) for run in own for a, b in run]))
+    for text, own in zip(texts, places):
+        found = []
+        for run in own:
+            shown = [dict(zip(FIELDS, (*hit, a, b))) if (hit := next(hits)) else None for a, b in run]
+            whole = shown.pop() if len(run) > 1 else None
+            found += _settled(model, text, [x for x in shown if x], whole)
+        yield found
 
 
 def _blocks(texts: list[str]) -> Iterator[list[str]]:
