@@ -6,7 +6,8 @@ judged by two character Markov models, one of random strings and one of
 ordinary identifiers: a token is reported when the logarithm of its likelihood
 ratio passes a margin.  The models are trained on labelled samples; by default
 these are the secrets that the patterns find in a bounded sample of documents,
-and the other long tokens there.
+and the other long tokens there.  Random strings over the alphabets in which keys
+are written join them, as the patterns find few kinds of key.
 
 Null and empty texts have no secrets.  Positions are code points.
 """
@@ -37,6 +38,11 @@ SAMPLE = 20_000
 #: Least logarithm of the likelihood ratio, in nats.
 MARGIN = 14.0
 PRIOR = 20.0
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Alphabets in which keys are written: hexadecimal, base32, base62 and base64.
+ALPHABETS = ["0123456789abcdef", _LETTERS + "234567", _LETTERS + _LETTERS.lower() + "0123456789", _LETTERS + _LETTERS.lower() + "0123456789+/"]
+#: Random strings over each alphabet that join the training sample.
+STRINGS = 5_000
 SPANS = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
 
 
@@ -89,10 +95,17 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(tokens, pa.string()), pa.array(random, pa.bool_())], ["token", "random"])
 
 
+def random_strings(seed: int = 11, count: int = STRINGS, length: int = 32) -> list[str]:
+    """``count`` strings over each of the alphabets."""
+    random = np.random.default_rng(seed)
+    return ["".join(x) for a in ALPHABETS for x in np.array(list(a))[random.integers(len(a), size=(count, length))]]
+
+
 def train(samples: DataFrame, most: int = 100_000) -> MarkovRatio:
-    """Fit the models to rows (token, random), of which ``most`` are used."""
+    """Fit the models to rows (token, random), of which ``most`` are used, and
+    to random strings."""
     rows = samples.limit(most).collect()
-    return MarkovRatio([t for t, r in rows if r], [t for t, r in rows if not r])
+    return MarkovRatio([t for t, r in rows if r] + random_strings(), [t for t, r in rows if not r])
 
 
 def labelled_tokens(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
