@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clvspark.llm import (exact_dedup, fingerprints, licences, near_dedup, packing, personal_data, piece_tokens, quality,
-                          secrets, sharding)
+from clvspark.llm import (exact_dedup, fingerprints, licences, mixing, near_dedup, packing, personal_data, piece_tokens,
+                          quality, secrets, sharding, token_alignment)
+from clvspark.operators.ranking import ordered_index
 
 #: Least probability of the best grade with which a document is selected.
 SELECTED = 0.7
@@ -87,6 +88,22 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    aligned = token_alignment.align_tokens(_documents(spark, data_dir), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix half as long again as all documents, from sources that weigh 3, 1,
+    2, 3, 1, ... in the order of their names, none used more than twice."""
+    docs = _documents(spark, data_dir)
+    names = docs.select("source").distinct().withColumn("unnamed", F.col("source").isNull())
+    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), ((F.col("place") - 1) % 3 + 1).cast("int"))
+    weights = ordered_index(names, ["unnamed", "source"], "place").select("source", weight.alias("weight"))
+    return mixing.mix(docs, weights).drop("source")
+
+
 def graded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels as grades: 0 junk, 1 sound but toxic, 2 sound and clean."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
