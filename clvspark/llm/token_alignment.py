@@ -7,8 +7,8 @@ tokens of A against three of B; the last tokens of a group are linked.
 
 Both vocabularies mark tokens that begin with a space.  A place where both have
 such a token is a shared end, and parts the text into windows of a word or
-so.  What a window's ids align to depends on nothing else, so each pair of id
-tuples is worked out once by a worker and remembered.
+so.  What a window's ids align to depends on nothing else, so each tuple of
+ids is worked out once by a worker and remembered.
 
 A text whose tokens don't spell it exactly, in either vocabulary, can't be
 aligned and has no tokens here, like null and empty texts.  Strings of special
@@ -20,8 +20,8 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,16 @@ def byte_vocabulary(byte_file: str) -> list[bytes]:
     return [bytes(letters[c] for c in name) for name in names]
 
 
+class _Remembered(dict):
+    """A dictionary that has what it lacks worked out."""
+
+    def __init__(self, work_out: Callable):
+        self.work_out = work_out
+
+    def __missing__(self, key: bytes) -> int:
+        return self.work_out(key)
+
+
 class Aligner:
     def __init__(self, byte_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -77,9 +87,12 @@ class Aligner:
         self.lengths = [[len(t) for t in side] for side in (self.a_bytes, self.b_bytes)]
         self.sizes = [np.array(side) for side in self.lengths]
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in (self.a_bytes, self.b_bytes)]
-        self.known: dict[tuple, int] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = _Remembered(self._learn)  # number of a window by the tuple of its ids, packed
         self.groups: list[str] = []
-        self.links: list[list[int]] = []
+        self.links: list[bytes] = []
 
     def tokenise(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of A and B for every text.  A cut text's parts begin with a space, as a whole one does."""
@@ -105,9 +118,11 @@ class Aligner:
                 begin, size = i + 1, 0
         return a, b
 
-    def _learn(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
+    def _learn(self, window: bytes) -> int:
         """Groups and links of a window, worked out from the sizes of its tokens."""
-        (a, b), groups, links = window, [], []
+        ids = np.frombuffer(window, np.int32).tolist()
+        b = [~i for i in ids if i < 0]
+        a, groups, links = ids[: len(ids) - len(b)], [], []
         sizes_a, sizes_b = self.lengths
         i = j = k = m = ahead = 0  # a group takes a[i:k] and b[j:m]; A is so many bytes ahead of B
         while k < len(a) or m < len(b):
@@ -123,34 +138,34 @@ class Aligner:
                 i, j = k, m
         self.known[window] = number = len(self.groups)
         self.groups.append(";".join(groups))
-        self.links.append(links)
+        self.links.append(array("q", links).tobytes())
         return number
 
-    def align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
+    def align(self, a: list[int], b: list[int]) -> tuple[str, np.ndarray]:
         """The groups ("a1,a2|b1;a3|b2,b3") and links (a << 32 | b) of one text."""
-        marks = []
-        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
-            ids = np.array(ids)
+        sides, marks = (np.array(a, np.int32), np.array(b, np.int32)), []
+        for ids, sizes, spaced in zip(sides, self.sizes, self.spaced):
             places = np.flatnonzero(spaced[ids])
             marks.append((places, (np.cumsum(sizes[ids]) - sizes[ids])[places]))
         (places_a, starts_a), (places_b, starts_b) = marks
         of_b = np.full(max(starts_a[-1], starts_b[-1]) + 1, -1)
         of_b[starts_b] = places_b
         shared = of_b[starts_a] >= 0
-        cuts_a, cuts_b = places_a[shared].tolist() + [len(a)], of_b[starts_a[shared]].tolist() + [len(b)]
-        known, found = self.known, []
-        i = j = 0  # both read a space first
-        for k, m in zip(cuts_a[1:], cuts_b[1:]):
-            window = (tuple(a[i:k]), tuple(b[j:m]))
-            number = known.get(window)
-            found.append(self._learn(window) if number is None else number)
-            i, j = k, m
-        return ";".join(map(self.groups.__getitem__, found)), list(chain.from_iterable(map(self.links.__getitem__, found)))
+        # both read a space first, so the first window begins with the text
+        cuts_a, cuts_b = np.append(places_a[shared], len(a)), np.append(of_b[starts_a[shared]], len(b))
+        # windows one after another, ids of A and then those of B, which are told apart by their sign
+        windows = np.empty(len(a) + len(b), np.int32)
+        windows[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = sides[0]
+        windows[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = ~sides[1]
+        keys, edges = windows.tobytes(), ((cuts_a + cuts_b) * 4).tolist()
+        found = [self.known[keys[i:j]] for i, j in zip(edges, edges[1:])]
+        links = b"".join(map(self.links.__getitem__, found))
+        return ";".join(map(self.groups.__getitem__, found)), np.frombuffer(links, np.int64)
 
     def rows(self, texts: list[str]) -> list[tuple]:
         """(n_a, n_b, n_groups, groups, pairs, times) of every text."""
         if len(self.known) > REMEMBERED:
-            self.known, self.groups, self.links = {}, [], []
+            self.forget()
         found = []
         for text, a, b in zip(texts, *self.tokenise(texts)):
             spelt = (" " + text).encode()
@@ -158,7 +173,7 @@ class Aligner:
                 found.append((0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32)))
                 continue
             groups, links = self.align(a, b)
-            pairs, times = np.unique(np.array(links, np.int64), return_counts=True)
+            pairs, times = np.unique(links, return_counts=True)
             found.append((len(a), len(b), len(links), groups, pairs, times.astype(np.int32)))
         return found
 
