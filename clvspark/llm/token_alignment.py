@@ -64,13 +64,14 @@ def byte_vocabulary(byte_file: str) -> list[bytes]:
 
 
 class _Remembered(dict):
-    """A dictionary that has what it lacks worked out."""
+    """Alignments of windows by the tuple of their ids, packed; those it lacks are worked out."""
 
     def __init__(self, work_out: Callable):
         self.work_out = work_out
 
-    def __missing__(self, key: bytes) -> int:
-        return self.work_out(key)
+    def __missing__(self, window: bytes) -> tuple[str, bytes] | None:
+        self[window] = found = self.work_out(window)
+        return found
 
 
 class Aligner:
@@ -87,14 +88,9 @@ class Aligner:
         self.lengths = [[len(t) for t in side] for side in (self.a_bytes, self.b_bytes)]
         self.sizes = [np.array(side) for side in self.lengths]
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in (self.a_bytes, self.b_bytes)]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = _Remembered(self._learn)  # number of a window by the tuple of its ids, packed
-        self.groups: list[str] = []
-        self.links: list[bytes] = []
+        self.known = _Remembered(self._learn)
 
-    def tokenise(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+    def tokenise(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of A and B for every text.  A cut text's parts begin with a space, as a whole one does."""
         parts, owners = [], []
         for owner, text in enumerate(texts):
@@ -105,46 +101,47 @@ class Aligner:
                 at = cut.end()
             parts.append(text[at:])
             owners.append(owner)
-        a: list[list[int]] = [[] for _ in texts]
-        b: list[list[int]] = [[] for _ in texts]
+        a: list[list[np.ndarray]] = [[] for _ in texts]
+        b: list[list[np.ndarray]] = [[] for _ in texts]
         begin, size = 0, 0
         for i, part in enumerate(parts):
             size += len(part)
             if size > TOGETHER or i == len(parts) - 1:
                 now = parts[begin : i + 1]
                 for owner, p, y in zip(owners[begin:], now, self.b.encode(now, num_threads=1)):
-                    a[owner] += self.a.encode_ordinary(" " + p)
-                    b[owner] += y
+                    a[owner].append(np.array(self.a.encode_ordinary(" " + p), np.int32))
+                    b[owner].append(np.array(y, np.int32))
                 begin, size = i + 1, 0
-        return a, b
+        return [np.concatenate(x) for x in a], [np.concatenate(x) for x in b]
 
-    def _learn(self, window: bytes) -> int:
-        """Groups and links of a window, worked out from the sizes of its tokens."""
-        ids = np.frombuffer(window, np.int32).tolist()
+    def _learn(self, window: bytes) -> tuple[str, bytes] | None:
+        """Groups and packed links of a window, worked out from the sizes of its
+        tokens, or None if its two sides spell different texts."""
+        ids = memoryview(window).cast("i").tolist()
         b = [~i for i in ids if i < 0]
-        a, groups, links = ids[: len(ids) - len(b)], [], []
+        a = ids[: len(ids) - len(b)]
+        spelt_a, spelt_b = map(self.a_bytes.__getitem__, a), map(self.b_bytes.__getitem__, b)
+        if b"".join(spelt_a) != b"".join(spelt_b):
+            return None
         sizes_a, sizes_b = self.lengths
-        i = j = k = m = ahead = 0  # a group takes a[i:k] and b[j:m]; A is so many bytes ahead of B
-        while k < len(a) or m < len(b):
-            if ahead <= 0:
+        groups, links = [], []
+        i = j = k = ahead = 0  # a group takes a[i:k] and b[j:m]; A is so many bytes ahead of B
+        for m, token in enumerate(b, 1):
+            ahead -= sizes_b[token]
+            while ahead < 0:
                 ahead += sizes_a[a[k]]
                 k += 1
-            else:
-                ahead -= sizes_b[b[m]]
-                m += 1
             if not ahead:
                 groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-                links.append(a[k - 1] << 32 | b[m - 1])
+                links.append(a[k - 1] << 32 | token)
                 i, j = k, m
-        self.known[window] = number = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.links.append(array("q", links).tobytes())
-        return number
-
-    def align(self, a: list[int], b: list[int]) -> tuple[str, np.ndarray]:
-        """The groups ("a1,a2|b1;a3|b2,b3") and links (a << 32 | b) of one text."""
-        sides, marks = (np.array(a, np.int32), np.array(b, np.int32)), []
-        for ids, sizes, spaced in zip(sides, self.sizes, self.spaced):
+        return ";".join(groups), array("q", links).tobytes()
+
+    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray] | None:
+        """The groups ("a1,a2|b1;a3|b2,b3") and links (a << 32 | b) of one text,
+        or None if A and B spell different texts."""
+        marks = []
+        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
             places = np.flatnonzero(spaced[ids])
             marks.append((places, (np.cumsum(sizes[ids]) - sizes[ids])[places]))
         (places_a, starts_a), (places_b, starts_b) = marks
@@ -155,24 +152,25 @@ class Aligner:
         cuts_a, cuts_b = np.append(places_a[shared], len(a)), np.append(of_b[starts_a[shared]], len(b))
         # windows one after another, ids of A and then those of B, which are told apart by their sign
         windows = np.empty(len(a) + len(b), np.int32)
-        windows[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = sides[0]
-        windows[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = ~sides[1]
+        windows[np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a))] = a
+        windows[np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b))] = ~b
         keys, edges = windows.tobytes(), ((cuts_a + cuts_b) * 4).tolist()
         found = [self.known[keys[i:j]] for i, j in zip(edges, edges[1:])]
-        links = b"".join(map(self.links.__getitem__, found))
-        return ";".join(map(self.groups.__getitem__, found)), np.frombuffer(links, np.int64)
+        if None in found:
+            return None
+        return ";".join([groups for groups, _ in found]), np.frombuffer(b"".join([links for _, links in found]), np.int64)
 
     def rows(self, texts: list[str]) -> list[tuple]:
         """(n_a, n_b, n_groups, groups, pairs, times) of every text."""
         if len(self.known) > REMEMBERED:
-            self.forget()
+            self.known.clear()
         found = []
         for text, a, b in zip(texts, *self.tokenise(texts)):
-            spelt = (" " + text).encode()
-            if not text or b"".join(map(self.a_bytes.__getitem__, a)) != spelt or b"".join(map(self.b_bytes.__getitem__, b)) != spelt:
+            aligned = self.align(a, b) if text else None
+            if aligned is None:
                 found.append((0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32)))
                 continue
-            groups, links = self.align(a, b)
+            groups, links = aligned
             pairs, times = np.unique(links, return_counts=True)
             found.append((len(a), len(b), len(links), groups, pairs, times.astype(np.int32)))
         return found

@@ -108,7 +108,7 @@ def test_long_texts_are_cut_between_words(monkeypatch):
     texts = ["it is  said, that the quoria don't " * 30, "short", "x" * 300 + " y z"]
     whole = aligner.tokenise(texts)
     monkeypatch.setattr(token_alignment, "TOGETHER", 40)
-    assert aligner.tokenise(texts) == whole
+    assert all((x == y).all() for now, then in zip(aligner.tokenise(texts), whole) for x, y in zip(now, then, strict=True))
 
 
 def test_mix_meets_its_targets(spark, tmp_path):
