@@ -43,6 +43,8 @@ class JobConfig:
     home_country: str = "United Kingdom"
     horizons_weeks: tuple[int, ...] = (4, 13, 26, 52)
     clv_weeks: int = 52
+    # The day after the last sale, for scores of the current customer base.
+    as_of: dt.datetime = dt.datetime(2011, 12, 10)
 
 
 DEFAULT = JobConfig()

@@ -25,10 +25,12 @@ def log_likelihood(x: Column, m: Column, g: GammaGammaParams) -> Column:
 
 
 def expected_spend(x: Column, m: Column, g: GammaGammaParams) -> Column:
-    """E[mean spend | x, m]; the population mean p*v/(q-1) when x = 0."""
+    """E[mean spend | x, m]; the population mean p*v/(q-1) when x = 0.  NULL
+    where the divisor isn't positive: there the mean is infinite."""
     p, q, v = g.p, g.q, g.v
     population = F.lit(p * v / (q - 1.0)) if q > 1.0 else F.lit(None).cast("double")
-    conditional = F.lit(p) * (F.lit(v) + x * m) / (F.lit(p) * x + F.lit(q - 1.0))
+    divisor = F.lit(p) * x + F.lit(q - 1.0)
+    conditional = F.when(divisor > 0, F.lit(p) * (F.lit(v) + x * m) / divisor)
     return F.when(x >= 1, conditional).otherwise(population)
 
 

@@ -21,13 +21,14 @@ from clvspark.operators.features import FEATURE_COLUMNS
 
 MISSING = -1.0e6
 #: Columns beside the features that scoring passes on.
-KEPT = ("label", "p_alive")
+KEPT = ("label", "p_alive", "first_purchase", "last_purchase")
 
 
 @dataclass
 class TrainedModel:
     model: PipelineModel
     features: list[str]
+    path: str | None = None  # where it was loaded from
 
 
 def _prepared(features: DataFrame) -> DataFrame:
@@ -47,9 +48,16 @@ def train(labelled: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int
     return TrainedModel(model, list(FEATURE_COLUMNS))
 
 
-def score(trained: TrainedModel, features: DataFrame) -> DataFrame:
+def with_scores(trained: TrainedModel, features: DataFrame) -> DataFrame:
+    """The features as the trees see them, with the raw score (weighted sum of
+    the trees) and the risk, 1 / (1 + exp(-2 * score))."""
     out = trained.model.transform(_prepared(features))
-    return out.select("customer_id", vector_to_array("probability")[1].alias("risk"), *[c for c in KEPT if c in out.columns])
+    return out.withColumns({"score": vector_to_array("rawPrediction")[1], "risk": vector_to_array("probability")[1]})
+
+
+def score(trained: TrainedModel, features: DataFrame) -> DataFrame:
+    out = with_scores(trained, features)
+    return out.select("customer_id", "risk", *[c for c in KEPT if c in out.columns])
 
 
 def save(trained: TrainedModel, path: str) -> str:
@@ -60,7 +68,7 @@ def save(trained: TrainedModel, path: str) -> str:
 def load(path: str) -> TrainedModel:
     """A classifier that ``save`` wrote."""
     model = PipelineModel.load(path)
-    return TrainedModel(model, model.stages[0].getInputCols())
+    return TrainedModel(model, model.stages[0].getInputCols(), path)
 
 
 def importances(trained: TrainedModel, spark) -> DataFrame:

@@ -95,6 +95,26 @@ def clean(raw: DataFrame) -> DataFrame:
     )
 
 
+def merge_overlapping(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Every different line of two overlapping sheets with the ``copies`` to
+    keep: as many as the sheet with more of them has.
+
+    A line that both sheets exported is one line, and one that stands twice in a
+    sheet is two.  Lines are the same if all columns are equal, NULL to NULL.
+    ``lines_in`` and ``left_out`` count what came and what was taken for double."""
+    labelled = first.select(*LINE_COLUMNS, F.lit(0).alias("_sheet")).unionByName(second.select(*LINE_COLUMNS, F.lit(1).alias("_sheet")))
+    m, n = F.count_if(F.col("_sheet") == 0), F.count_if(F.col("_sheet") == 1)
+    return labelled.groupBy(*LINE_COLUMNS).agg(F.greatest(m, n).alias("copies"), F.least(m, n).alias("left_out"), (m + n).alias("lines_in"))
+
+
+def repeated(counted: DataFrame, copies: str, at_once: int = 10_000) -> DataFrame:
+    """Every row as often as its column ``copies`` says.  Rows unfold in two
+    steps, so that no list of a common row's copies is longer than ``at_once``."""
+    blocks = counted.withColumn("_done", F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(at_once).cast("long"))))
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col(copies) - F.col("_done"), F.lit(at_once))))) \
+        .select(*counted.columns)
+
+
 def rejected(raw: DataFrame) -> DataFrame:
     """Every line cleaning removes, with the first rule it fails."""
     return (

@@ -1,10 +1,10 @@
-"""Behavioural features per calibration customer for churn classification.
+"""Behavioural features per customer for churn classification, as of any date.
 
 Every feature is a per-customer aggregate; the pieces are keyed by
 customer_id and joined, so Spark can keep one hash partitioning on
 customer_id across the joins.  The lines are read once: they are first
 reduced to one row per (customer, invoice, timestamp, stock code), written,
-and every line-level feature and the invoice roll-up come from that frame.
+and the RFM columns and all features come from that table.
 Gaps use one row per distinct invoice timestamp, never one per line.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clvspark.functions.numeric import MICROS_PER_DAY, elapsed_days, elapsed_micros, safe_div, ts
+from clvspark.operators.rfm import fit_input, rfm_from_rollup
 from clvspark.sources.tables import stored
 
 FEATURE_COLUMNS = [
@@ -26,11 +27,11 @@ FEATURE_COLUMNS = [
 TREND_ORIGIN = dt.datetime(2010, 1, 1)
 
 
-def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> DataFrame:
-    """``fit``: rfm_fit_input rows; ``rfm``: calibration RFM; ``cal_lines``:
-    calibration lines."""
+def customer_features(lines: DataFrame, end: dt.datetime) -> DataFrame:
+    """Features of every customer with T > 0 from its clean ``lines``, which all
+    come before ``end`` or on its day, with its first and last purchase."""
     keyed = stored(
-        cal_lines.filter(F.col("customer_id").isNotNull())
+        lines.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "invoice", "invoice_date", "stock_code")
         .agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_v"), F.count(F.lit(1)).alias("_n")),
         "customer_products",
@@ -51,7 +52,7 @@ def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> D
         .groupBy("customer_id", "invoice", "invoice_date")
         .agg(F.sum("_v").cast("decimal(28,2)").alias("invoice_value"))
     )
-    first = rfm.select("customer_id", "first_purchase", "total_invoices")
+    fit = fit_input(rfm_from_rollup(rollup, end), "first_purchase", "last_purchase", "total_invoices")
     # A slope doesn't depend on where time begins: any fixed date will do.
     trend = (
         rollup.withColumn("_weeks", elapsed_micros(ts(TREND_ORIGIN), F.col("invoice_date")) / F.lit(7.0 * MICROS_PER_DAY))
@@ -72,8 +73,7 @@ def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> D
     )
     enough = (F.col("_n_gaps") >= 2) & (F.col("_gm") != 0)
     out = (
-        fit.join(first, "customer_id", "left")
-        .join(basket, "customer_id", "left")
+        fit.join(basket, "customer_id", "left")
         .join(per_invoice, "customer_id", "left")
         .join(trend, "customer_id", "left")
         .join(gaps, "customer_id", "left")
@@ -88,4 +88,5 @@ def customer_features(fit: DataFrame, rfm: DataFrame, cal_lines: DataFrame) -> D
         F.when(enough, F.col("_gs") / F.col("_gm")).alias("gap_cv"),
         F.col("T").alias("tenure_weeks"),
         (F.col("T") - F.col("t")).alias("weeks_silent"),
+        "first_purchase", "last_purchase",
     )

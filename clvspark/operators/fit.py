@@ -22,7 +22,7 @@ Only parameter vectors and summed log-likelihoods cross the driver boundary.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,43 +50,67 @@ def maximize(
     loglik: Callable[[pd.DataFrame, tuple[float, ...]], np.ndarray],
     start: Sequence[float],
     bounds: tuple[float, float],
-    h: float = 1e-3,
-    tol: float = 1e-7,
 ) -> FitResult:
     """Maximise sum(weight * loglik(rows, theta)) over theta in [lo, hi]^k.
 
     ``loglik`` maps a pandas batch of ``data`` and a parameter tuple to the
-    per-row log-likelihoods; it runs on the executors.
+    per-row log-likelihoods; it runs on the executors."""
+    return maximize_each(data, None, weight, loglik, [start], bounds)[0]
+
+
+def maximize_each(
+    data: DataFrame,
+    fit: str | None,
+    weight: str,
+    loglik: Callable[[pd.DataFrame, tuple[float, ...]], np.ndarray],
+    starts: Sequence[Sequence[float]],
+    bounds: tuple[float, float],
+) -> list[FitResult]:
+    """Several fits of one model at once: column ``fit`` (0, 1, ...) tells to
+    which fit a row belongs.  Each job takes every unfinished fit a step on, so
+    all of them need as many jobs as the slowest one."""
+    def evaluate(points: dict[int, list[np.ndarray]]) -> dict[int, list[float]]:
+        thetas = {i: [tuple(np.exp(p).tolist()) for p in asked] for i, asked in points.items()}
+
+        def partial_sums(batches):
+            sums = {i: np.zeros(len(asked)) for i, asked in thetas.items()}
+            for pdf in batches:
+                for i, part in [(0, pdf)] if fit is None else pdf.groupby(fit):
+                    w = part[weight].to_numpy(dtype=float)
+                    for k, theta in enumerate(thetas.get(i, ())):
+                        with np.errstate(all="ignore"):
+                            sums[i][k] += float(np.sum(w * loglik(part, theta)))
+            yield pd.DataFrame([(i, k, v) for i, own in sums.items() for k, v in enumerate(own)], columns=["fit", "point", "value"])
+
+        totals = {i: np.zeros(len(asked)) for i, asked in points.items()}
+        for i, k, value in data.mapInPandas(partial_sums, "fit int, point int, value double").collect():
+            totals[i][k] += value
+        return {i: np.where(np.isfinite(own), own, -np.inf).tolist() for i, own in totals.items()}
+
+    climbs = [_climb(start, bounds) for start in starts]
+    asked, results = {i: next(climb) for i, climb in enumerate(climbs)}, {}
+    while asked:
+        for i, values in evaluate(asked).items():
+            try:
+                asked[i] = climbs[i].send(values)
+            except StopIteration as done:
+                del asked[i]
+                results[i] = done.value
+    return [results[i] for i in range(len(starts))]
+
+
+def _climb(start: Sequence[float], bounds: tuple[float, float], h: float = 1e-3,
+           tol: float = 1e-7) -> Generator[list[np.ndarray], list[float], FitResult]:
+    """The steps of one fit: yields points (logarithms of parameters) and is
+    sent the objective at each.
 
     Steps go on until the gradient vanishes or no step gains ``tol``; as each
     one gains more and the box bounds the sum, they end.  ``converged`` tells
-    whether the gradient had vanished relative to the sum.
-    """
+    whether the gradient had vanished relative to the sum."""
     lo, hi = math.log(bounds[0]), math.log(bounds[1])
     k = len(start)
     u = np.clip(np.log(np.asarray(start, dtype=float)), lo, hi)
 
-    def evaluate(points: list[np.ndarray]) -> list[float]:
-        thetas = [tuple(float(v) for v in np.exp(p)) for p in points]
-        names = [f"c{i}" for i in range(len(thetas))]
-        schema = ", ".join(f"{n} double" for n in names)
-
-        def partial_sums(batches):
-            acc = np.zeros(len(thetas))
-            for pdf in batches:
-                w = pdf[weight].to_numpy(dtype=float)
-                for i, theta in enumerate(thetas):
-                    with np.errstate(all="ignore"):
-                        acc[i] += float(np.sum(w * loglik(pdf, theta)))
-            yield pd.DataFrame([acc], columns=names)
-
-        parts = data.mapInPandas(partial_sums, schema).collect()
-        out = []
-        for i in range(len(thetas)):
-            v = sum(float(r[i]) for r in parts)
-            out.append(v if math.isfinite(v) else -math.inf)
-        return out
-
     eye = np.eye(k)
     pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
 
@@ -95,7 +119,7 @@ def maximize(
         return [u, *(np.clip(u + s, lo, hi) for s in steps)]
 
     pts = stencil(u)
-    fs = evaluate(pts)
+    fs = yield pts
     it, gnorm = 0, math.inf
     while True:
         it += 1
@@ -138,7 +162,7 @@ def maximize(
             d *= 3.0 / norm
         after = stencil(np.clip(u + d, lo, hi))
         promised = float(g @ (after[0] - u))
-        fs = evaluate(after)
+        fs = yield after
         if fs[0] - fc > max(tol, 0.1 * promised):
             u, pts = after[0], after
             continue
@@ -148,7 +172,7 @@ def maximize(
             gdir = gdir / gn
         cands = [np.clip(u + s * d, lo, hi) for s in (1.0, 0.5, 0.25, 0.1, 0.02)]
         cands += [np.clip(u + s * gdir, lo, hi) for s in (0.3, 0.03, 0.003)]
-        fc_list = evaluate(cands)
+        fc_list = yield cands
         best = int(np.argmax(fc_list))
         if fc_list[best] <= fc:
             break
@@ -156,7 +180,7 @@ def maximize(
         if f0 - fc < tol:
             break
         pts = stencil(u)
-        fs = evaluate(pts)
+        fs = yield pts
     theta = tuple(float(v) for v in np.exp(u))
     converged = gnorm < 1e-6 * max(1.0, abs(f0))
     return FitResult(theta, f0, it, gnorm, bool(converged), _near_bound(theta, bounds[0], bounds[1]))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clvspark.config import DEFAULT, JobConfig
+from clvspark.functions.numeric import elapsed_days, ts
 from clvspark.operators import classify as clf
+from clvspark.operators import explain
 from clvspark.operators import features as ft
 from clvspark.operators import scoring as sc
 from clvspark.operators.ranking import ordered_index
@@ -17,17 +20,19 @@ from clvspark.plans import models
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
 from clvspark.sources.params import BgNbdParams, GammaGammaParams, save_params
+from clvspark.sources.registry import ModelRegistry, data_version
+from clvspark.sources.sheets import table_path
 from clvspark.sources.tables import stored, write_table
 
 log = logging.getLogger(__name__)
 
 
 def _features(inp: Inputs) -> DataFrame:
-    return ft.customer_features(inp.fit_input, inp.rfm, inp.calibration_lines)
+    return ft.customer_features(inp.calibration_lines, inp.periods.calibration_end)
 
 
 def customer_features(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    return _features(Inputs(spark, data_dir, config))
+    return _features(Inputs(spark, data_dir, config)).select("customer_id", *ft.FEATURE_COLUMNS)
 
 
 def held_out(customer_id) -> F.Column:
@@ -35,22 +40,35 @@ def held_out(customer_id) -> F.Column:
     return F.pmod(customer_id, F.lit(5)) == 0
 
 
-def _train_and_score(inp: Inputs, params: BgNbdParams | None = None):
-    """The classifier, saved and loaded again, and (customer_id, risk, label,
-    p_alive, in_training) of every customer."""
-    feats = sc.with_p_alive(_features(inp).withColumn("T", F.col("tenure_weeks")), params or inp.bgnbd)
-    label = (F.col("p_alive") < F.lit(inp.config.pseudo_label_threshold)).cast("int")
-    feats = stored(feats.withColumn("label", label), "features")
-    path = clf.save(clf.train(feats.filter(~held_out(F.col("customer_id")))), output_path(inp.spark, "churn_model"))
+def _labelled(inp: Inputs, features: DataFrame, params: BgNbdParams | None = None) -> DataFrame:
+    """The features with p_alive and the label that follows from it, written as a table."""
+    feats = sc.with_p_alive(features.withColumn("T", F.col("tenure_weeks")), params or inp.bgnbd).drop("T")
+    return stored(feats.withColumn("label", (F.col("p_alive") < F.lit(inp.config.pseudo_label_threshold)).cast("int")), "features")
+
+
+def classifiers(inp: Inputs, kind: str = "churn") -> ModelRegistry:
+    """The classifiers saved for these tables."""
+    return ModelRegistry(inp.spark, kind, data_version(inp.spark, [*inp.sheet_paths, table_path(inp.data_dir, "bgnbd_params")], inp.config))
+
+
+def _trained(registry: ModelRegistry, labelled: DataFrame) -> clf.TrainedModel:
+    """A new classifier, saved and loaded again."""
+    training = labelled.filter(~held_out(F.col("customer_id")))
+    path = registry.publish(lambda path: clf.save(clf.train(training), path))
     log.info("churn classifier saved to %s", path)
-    trained = clf.load(path)
-    return trained, clf.score(trained, feats).withColumn("in_training", ~held_out(F.col("customer_id")))
+    return clf.load(path)
+
+
+def saved_classifier(inp: Inputs, labelled: DataFrame | None = None) -> clf.TrainedModel:
+    """The newest classifier saved for these tables; one is trained only if there is none."""
+    registry = classifiers(inp)
+    path = registry.newest()
+    return clf.load(path) if path else _trained(registry, _labelled(inp, _features(inp)) if labelled is None else labelled)
 
 
 def _held_out_auc(scored: DataFrame) -> float | None:
     test = scored.filter(~F.col("in_training")).select(F.col("label").alias("truth"), F.col("risk").alias("score"))
-    row = models._auc(test, "classifier").collect()[0]
-    return row["auc"]
+    return models.auc(test)
 
 
 def churn_risk(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -58,7 +76,9 @@ def churn_risk(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT)
 
     Saves the model and a one-row metrics table with the held-out AUC."""
     inp = Inputs(spark, data_dir, config)
-    scored = stored(_train_and_score(inp)[1], "churn_risk")
+    labelled = _labelled(inp, _features(inp))
+    scored = clf.score(_trained(classifiers(inp), labelled), labelled)
+    scored = stored(scored.withColumn("in_training", ~held_out(F.col("customer_id"))), "churn_risk")
     auc = _held_out_auc(scored)
     log.info("churn classifier held-out AUC: %s", auc)
     metrics = spark.createDataFrame([(auc,)], "held_out_auc double")
@@ -66,29 +86,75 @@ def churn_risk(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT)
     return scored.select("customer_id", "risk", "in_training")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+def score_current_base(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Every customer as of the end of the data, holdout included: p_alive, the
+    saved classifier's risk, and whether the customer is new since calibration."""
+    inp = Inputs(spark, data_dir, config)
+    lines = inp.window.filter(F.col("invoice_date") < ts(config.as_of))
+    feats = ft.customer_features(lines, config.as_of).withColumn("T", F.col("tenure_weeks"))
+    scored = clf.score(saved_classifier(inp), sc.with_p_alive(feats, inp.bgnbd))
+    since = elapsed_days(F.col("first_purchase"), ts(inp.periods.calibration_end))
+    return scored.select("customer_id", "p_alive", "risk", (since <= 0).alias("new_customer"))
+
+
+def churn_reasons(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """How much each feature raises or lowers each customer's score by the saved classifier."""
     inp = Inputs(spark, data_dir, config)
-    trained, _ = _train_and_score(inp)
-    imp = clf.importances(trained, spark)
+    return explain.reasons(saved_classifier(inp), _features(inp))
+
+
+def feature_importance(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    imp = clf.importances(saved_classifier(Inputs(spark, data_dir, config)), spark)
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     # Eleven rows: a single-partition window is the natural tool here.
     return imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def _rated(inp: Inputs) -> DataFrame:
+    """Each customer's rating by every approach (higher is riskier), and whether
+    it bought nothing in the holdout."""
+    labelled = _labelled(inp, _features(inp))
+    scored = clf.score(saved_classifier(inp, labelled), labelled)
+    silent_days = elapsed_days(F.col("last_purchase"), ts(inp.periods.calibration_end))
+    rated = with_holdout(scored, holdout_actuals(inp.holdout_lines))
+    return stored(rated.select(
+        "customer_id", (F.col("actual_purchases_holdout") == 0).cast("bigint").alias("lapsed"),
+        (silent_days > inp.config.inactivity_days).cast("double").alias("inactivity"), (-F.col("p_alive")).alias("p_alive"),
+        F.col("risk").alias("classifier")), "ratings")
+
+
+def _ranked(rated: DataFrame, approach: str) -> DataFrame:
+    """Customers with ``rank`` 1, 2, ... by falling rating, then by id."""
+    return ordered_index(rated.select("customer_id", "lapsed", (-F.col(approach)).alias("falling")), ["falling", "customer_id"], "rank")
+
+
+def approach_deciles(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Ten groups of customers by falling risk, for the inactivity rule, p_alive
+    and the classifier: those of each who bought nothing in the holdout, and how
+    well each approach ranks all customers.  Groups differ by one customer at most."""
+    rated = _rated(Inputs(spark, data_dir, config))
+    approaches = ("inactivity", "p_alive", "classifier")
+    size, more = divmod(rated.count(), 10)  # the first `more` groups have one more
+    place = F.col("rank") - 1
+    in_small = F.floor((place - more * (size + 1)) / max(size, 1)) + more
+    decile = F.when(place < more * (size + 1), F.floor(place / (size + 1))).otherwise(in_small).cast("int") + 1
+    groups = [_ranked(rated, a).groupBy(decile.alias("decile")).agg(F.count(F.lit(1)).alias("customers"), F.sum("lapsed").alias(f"lapsed_{a}"))
+              for a in approaches]
+    areas = [F.lit(models.auc(rated.select(F.col("lapsed").alias("truth"), F.col(a).alias("score")))).cast("double").alias(f"auc_{a}") for a in approaches]
+    joined = reduce(lambda x, y: x.join(y.drop("customers"), "decile"), groups)
+    return joined.select("decile", "customers", *(f"lapsed_{a}" for a in approaches), *areas)
+
+
 def risk_deciles(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Customers by falling risk in ten equal parts, once by 1 - p_alive and
     once by the classifier, with those of each part who bought nothing in the
     holdout.  ``lift`` is their share against that of all customers."""
-    inp = Inputs(spark, data_dir, config)
-    scored = with_holdout(_train_and_score(inp)[1], holdout_actuals(inp.holdout_lines))
-    base = stored(scored.select("customer_id", (F.col("actual_purchases_holdout") == 0).cast("bigint").alias("silent"),
-                                (1 - F.col("p_alive")).alias("p_alive"), F.col("risk").alias("classifier")), "risk_and_silence")
-    n, silent = base.agg(F.count(F.lit(1)), F.sum("silent")).first()
+    rated = _rated(Inputs(spark, data_dir, config))
+    n, silent = rated.agg(F.count(F.lit(1)), F.sum("lapsed")).first()
 
     def deciles(approach: str) -> DataFrame:
-        ranked = ordered_index(base.select("customer_id", "silent", (-F.col(approach)).alias("falling")), ["falling", "customer_id"], "rank")
         decile = F.floor((F.col("rank") - 1) * 10 / F.lit(n)).cast("int") + 1
-        per = ranked.groupBy(decile.alias("decile")).agg(F.count(F.lit(1)).alias("customers"), F.sum("silent").alias("silent"))
+        per = _ranked(rated, approach).groupBy(decile.alias("decile")).agg(F.count(F.lit(1)).alias("customers"), F.sum("lapsed").alias("silent"))
         share = F.col("silent") / F.col("customers")
         return per.select(F.lit(approach).alias("approach"), "decile", "customers", "silent", share.alias("silent_share"),
                           F.when(F.lit(silent) > 0, share * n / F.lit(silent)).alias("lift"))
@@ -102,11 +168,13 @@ def churn_scoring_job(spark: SparkSession, data_dir: str, config: JobConfig = DE
     Uses the parameters fitted on this data (not saved ones), saves them,
     and returns one row per customer with p_alive, label and risk."""
     inp = Inputs(spark, data_dir, config)
-    fit = models.fit_bgnbd(inp.fit_input)
+    features = stored(_features(inp), "customer_features")
+    fit = models.fit_bgnbd(features.withColumn("T", F.col("tenure_weeks")))
     p = BgNbdParams(*fit.params)
     save_params(spark, p, output_path(spark, "churn_job_bgnbd_params"))
-    _, scored = _train_and_score(inp, p)
-    return scored.select("customer_id", "p_alive", "label", "risk", "in_training")
+    labelled = _labelled(inp, features, p)
+    scored = clf.score(_trained(classifiers(inp, "churn_by_fitted_parameters"), labelled), labelled)
+    return scored.withColumn("in_training", ~held_out(F.col("customer_id"))).select("customer_id", "p_alive", "label", "risk", "in_training")
 
 
 def clv_job(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:

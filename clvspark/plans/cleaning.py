@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,11 @@ from clvspark.operators.profile import sizes_by
 from clvspark.operators.rfm import in_window
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
-from clvspark.sources.sheets import LINE_COLUMNS, load_union as _load_union
-from clvspark.sources.tables import read_back, write_table
+from clvspark.sources.exports import read_export
+from clvspark.sources.sheets import LINE_COLUMNS, SHEET_TABLES, load_union as _load_union, read_sheet, table_path
+from clvspark.sources.tables import read_back, stored, write_table
+
+log = logging.getLogger(__name__)
 
 
 def load_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +26,25 @@ def load_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_union(spark, data_dir, with_sheet=True)
 
 
+def import_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """Text exports with original headers as one table: ``exports`` maps a
+    sheet's label to its file or folder.  All values are checked as the table is
+    written; the first that doesn't fit its type stops the job."""
+    sheets = [read_export(spark, path).withColumn("sheet", F.lit(label)) for label, path in exports.items()]
+    return stored(reduce(DataFrame.unionByName, sheets), "imported")
+
+
+def merge_overlapping_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sheets appended, with the lines that stand in both counted once.
+    How many were left out is written beside them as ``merge_report``."""
+    sheets = [read_sheet(spark, table_path(data_dir, table)) for table in SHEET_TABLES.values()]
+    merged = stored(cl.merge_overlapping(*sheets), "merged_lines")
+    report = merged.agg(F.sum("lines_in").alias("lines_in"), F.sum("copies").alias("lines_out"), F.sum("left_out").alias("left_out"))
+    path = write_table(report.fillna(0), output_path(spark, "merge_report"))
+    log.info("merged sheets: %s; report in %s", read_back(spark, path).first(), path)
+    return cl.repeated(merged, "copies").select(*LINE_COLUMNS)
+
+
 def cancellation_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with ``is_cancellation`` (upper-case 'C' prefix)."""
     return cl.with_cancellation_flag(Inputs(spark, data_dir).raw)

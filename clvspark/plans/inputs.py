@@ -12,7 +12,7 @@ from clvspark.operators import clean as cl
 from clvspark.operators import rfm as rf
 from clvspark.session import ensure_checkpoint_dir
 from clvspark.sources.params import read_bgnbd_params, read_gamma_gamma_params
-from clvspark.sources.sheets import read_lines
+from clvspark.sources.sheets import SHEET_TABLES, read_lines, table_path
 
 
 class Inputs:
@@ -28,6 +28,10 @@ class Inputs:
         spark.conf.set("spark.sql.caseSensitive", "true")
         ensure_checkpoint_dir(spark)
 
+    @property
+    def sheet_paths(self) -> list[str]:
+        return [table_path(self.data_dir, table) for table in SHEET_TABLES.values()]
+
     @cached_property
     def raw(self) -> DataFrame:
         return read_lines(self.spark, self.data_dir)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from clvspark.functions import gamma_gamma as gg
 from clvspark.functions.kernels import bgnbd_loglik_np, gamma_gamma_loglik_np
 from clvspark.functions.numeric import elapsed_days, elapsed_micros, ratio_half_even, ts
 from clvspark.operators import scoring as sc
-from clvspark.operators.fit import maximize
+from clvspark.operators.fit import FitResult, maximize, maximize_each
 from clvspark.operators.ranking import exact_quantiles, ordered_index
 from clvspark.operators.rfm import fit_input
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
-from clvspark.sources.params import BgNbdParams, GammaGammaParams, save_params
+from clvspark.sources.params import BgNbdParams, GammaGammaParams, load_bgnbd_params, load_gamma_gamma_params, save_params
+from clvspark.sources.registry import ModelRegistry, data_version
 from clvspark.sources.tables import stored, write_table
 
 log = logging.getLogger(__name__)
@@ -42,24 +44,33 @@ def gamma_gamma_log_likelihood(spark: SparkSession, data_dir: str, config: JobCo
     return sc.gamma_gamma_total_loglik(inp.fit_input, inp.gamma_gamma)
 
 
-def fit_bgnbd(fit: DataFrame):
+def fit_bgnbd(fit: DataFrame) -> FitResult:
     """Maximum-likelihood BG/NBD parameters from (x, t, T) rows."""
-    data = fit.groupBy("x", "t", "T").agg(F.count(F.lit(1)).alias("w")).persist()
-    summary = data.agg(
-        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mx"),
-        (F.sum(F.col("w") * F.col("T")) / F.sum("w")).alias("mT"),
-    ).collect()[0]
-    mx, m_t = float(summary["mx"] or 0.0), float(summary["mT"] or 1.0)
-    alpha0 = min(max(m_t / max(mx, 0.1), 0.01), 500.0)
+    return fit_bgnbd_each(fit.groupBy(F.lit(0).alias("fit"), "x", "t", "T").agg(F.count(F.lit(1)).alias("w")), 1)[0]
+
+
+def fit_bgnbd_each(fits: DataFrame, n: int) -> list[FitResult]:
+    """BG/NBD parameters of ``n`` sets of customers, told apart by ``fit`` (0, 1,
+    ...), from rows of x, t and T that stand for ``w`` customers each."""
+    data = stored(fits.select("fit", "x", "t", "T", "w"), "distinct_rfm")
+    means = {i: (x, big_t) for i, x, big_t in data.groupBy("fit").agg(
+        F.sum(F.col("w") * F.col("x")) / F.sum("w"), F.sum(F.col("w") * F.col("T")) / F.sum("w")).collect()}  # one row per fit
+
+    def start(i: int) -> tuple[float, ...]:
+        mx, m_t = means.get(i, (0.0, 1.0))
+        # Start from a low dropout prior (a < b), where repeat-buying customer
+        # bases sit; the fit then takes about five Newton steps.
+        return 0.5, min(max(m_t / max(mx, 0.1), 0.01), 500.0) / 2, 0.5, 5.0
 
     def ll(pdf, theta):
         return bgnbd_loglik_np(pdf["x"].to_numpy(), pdf["t"].to_numpy(), pdf["T"].to_numpy(), *theta)
 
-    # Start from a low dropout prior (a < b), where repeat-buying customer
-    # bases sit; the fit then takes about five Newton steps.
-    result = maximize(data, "w", ll, (0.5, alpha0 / 2, 0.5, 5.0), BGNBD_BOUNDS)
-    data.unpersist()
-    return result
+    return maximize_each(data, "fit", "w", ll, [start(i) for i in range(n)], BGNBD_BOUNDS)
+
+
+def fitted_parameters(inp: Inputs, kind: str) -> ModelRegistry:
+    """Where the parameters fitted to these tables are kept."""
+    return ModelRegistry(inp.spark, kind, data_version(inp.spark, inp.sheet_paths, inp.config))
 
 
 def bgnbd_fit(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -73,12 +84,13 @@ def bgnbd_fit(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -
         [(r, alpha, a, b, res.log_likelihood, a / (a + b), res.at_bound)],
         "r double, alpha double, a double, b double, log_likelihood double, mean_dropout double, at_bound boolean",
     )
-    log.info("saved to %s", save_params(spark, BgNbdParams(*res.params), output_path(spark, "bgnbd_params")))
+    log.info("saved to %s", fitted_parameters(inp, "bgnbd").publish(lambda path: save_params(spark, BgNbdParams(*res.params), path)))
     return row
 
 
 def fit_gamma_gamma(fit: DataFrame):
-    data = sc.gamma_gamma_rows(fit).groupBy("x", "m").agg(F.count(F.lit(1)).alias("w")).persist()
+    data = sc.gamma_gamma_rows(fit).groupBy("x", "m").agg(F.count(F.lit(1)).alias("w"))
+    data = stored(data, "distinct_spend")
     mean_m = data.agg((F.sum(F.col("w") * F.col("m")) / F.sum("w")).alias("mm")).collect()[0]["mm"]
     # Start where the model's mean spend p*v/(q-1) equals the observed mean:
     # the optimiser then needs a handful of steps instead of dozens.
@@ -87,9 +99,7 @@ def fit_gamma_gamma(fit: DataFrame):
     def ll(pdf, theta):
         return gamma_gamma_loglik_np(pdf["x"].to_numpy(), pdf["m"].to_numpy(), *theta)
 
-    result = maximize(data, "w", ll, (1.0, 3.0, v0), GAMMA_GAMMA_BOUNDS)
-    data.unpersist()
-    return result
+    return maximize(data, "w", ll, (1.0, 3.0, v0), GAMMA_GAMMA_BOUNDS)
 
 
 def gamma_gamma_fit(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -100,10 +110,26 @@ def gamma_gamma_fit(spark: SparkSession, data_dir: str, config: JobConfig = DEFA
         [(p, q, v, res.log_likelihood, gg.mean_spend(GammaGammaParams(p, q, v)), res.at_bound)],
         "p double, q double, v double, log_likelihood double, mean_spend double, at_bound boolean",
     )
-    log.info("saved to %s", save_params(spark, GammaGammaParams(*res.params), output_path(spark, "gamma_gamma_params")))
+    log.info("saved to %s", fitted_parameters(inp, "gamma_gamma").publish(lambda path: save_params(spark, GammaGammaParams(*res.params), path)))
     return row
 
 
+def saved_model_scores(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Customers scored with the parameters that earlier fits saved for these
+    tables; only parameters that no fit has saved yet are fitted now."""
+    inp = Inputs(spark, data_dir, config)
+    purchases, spend = fitted_parameters(inp, "bgnbd"), fitted_parameters(inp, "gamma_gamma")
+    if not purchases.newest():
+        bgnbd_fit(spark, data_dir, config)
+    if not spend.newest():
+        gamma_gamma_fit(spark, data_dir, config)
+    p, g = load_bgnbd_params(spark, purchases.newest()), load_gamma_gamma_params(spark, spend.newest())
+    w = config.clv_weeks
+    scored = sc.with_clv(sc.with_p_alive(inp.fit_input, p), p, g, w)
+    parameters = [F.lit(value).alias(name) for name, value in (asdict(p) | asdict(g)).items()]
+    return scored.select("customer_id", *parameters, "p_alive", F.col(f"expected_purchases_{w}").alias("expected_purchases_52"), "expected_spend", "clv")
+
+
 # --- scores ---------------------------------------------------------------
 
 def p_alive(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -391,6 +417,11 @@ def _auc(scored: DataFrame, approach: str) -> DataFrame:
     )
 
 
+def auc(scored: DataFrame) -> float | None:
+    """Area under the ROC curve of ``score`` against ``truth``, ties counted half."""
+    return _auc(scored, "").first()["auc"]
+
+
 def compare_approaches(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     inp = Inputs(spark, data_dir, config)
     rows = sc.with_p_alive(fit_input(inp.rfm, "last_purchase", "actual_purchases_holdout"), inp.bgnbd)

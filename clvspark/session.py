@@ -61,13 +61,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def output_base(spark: SparkSession) -> str:
+    """Folder below which all runs keep their tables."""
+    base = spark.conf.get(OUTPUT_CONF, None)
+    return base.rstrip("/") if base else ensure_checkpoint_dir(spark).rstrip("/") + "/clvspark-output"
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for the tables this run writes: one fresh sub-folder per process,
     so overwriting never touches another run's output."""
-    base = spark.conf.get(OUTPUT_CONF, None)
-    if not base:
-        base = ensure_checkpoint_dir(spark).rstrip("/") + "/clvspark-output"
-    return f"{base.rstrip('/')}/run-{_RUN_ID}"
+    return f"{output_base(spark)}/run-{_RUN_ID}"
 
 
 def output_path(spark: SparkSession, name: str) -> str:

@@ -1,5 +1,6 @@
 """Readers and writers for the sales sheets, parameter tables and outputs."""
 
+from clvspark.sources.exports import read_export
 from clvspark.sources.sheets import (
     EXPORT_HEADERS,
     LINE_SCHEMA,
@@ -7,7 +8,6 @@ from clvspark.sources.sheets import (
     load_union,
     read_lines,
     read_sheet,
-    standardize,
     table_path,
 )
 from clvspark.sources.params import read_bgnbd_params, read_gamma_gamma_params
@@ -20,10 +20,10 @@ __all__ = [
     "load_union",
     "read_back",
     "read_bgnbd_params",
+    "read_export",
     "read_gamma_gamma_params",
     "read_lines",
     "read_sheet",
-    "standardize",
     "table_path",
     "write_table",
 ]

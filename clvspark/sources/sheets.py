@@ -1,8 +1,7 @@
 """The two yearly sales sheets, read under one declared schema.
 
 The schema is declared, never inferred: a file whose column types differ
-from it is rejected before any row is read, and a CSV export is parsed in
-FAILFAST mode so that a malformed value raises instead of becoming NULL.
+from it is rejected before any row is read.
 """
 
 from __future__ import annotations
@@ -65,60 +64,19 @@ def check_schema(found: T.StructType, declared: T.StructType = LINE_SCHEMA) -> N
         raise SchemaMismatch("; ".join(problems))
 
 
-def standardize(df: DataFrame) -> DataFrame:
-    """Rename export headers to the standard names and cast to the declared
-    types.  Casts run under ANSI mode, so a malformed value raises."""
-    renames = {k: v for k, v in EXPORT_HEADERS.items() if k in df.columns}
-    if renames:
-        df = df.withColumnsRenamed(renames)
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LINE_SCHEMA.fields]
-    )
-
-
-def read_sheet(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """One sheet with the declared schema.
-
-    Parquet: the file's own types are checked against the declaration (footer
-    only), then the data is read with the declared schema.  CSV: a header row
-    with either standard or export names, parsed with FAILFAST.
-    """
-    if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema)
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    if fmt == "csv":
-        raw = (
-            spark.read.option("header", True)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-            .schema(_csv_schema(spark, path))
-            .csv(path)
-        )
-        return standardize(raw)
-    raise ValueError(f"unsupported sheet format: {fmt}")
-
-
-def _csv_schema(spark: SparkSession, path: str) -> T.StructType:
-    header = spark.read.option("header", True).csv(path).columns
-    by_std = {f.name: f.dataType for f in LINE_SCHEMA.fields}
-    fields = []
-    for name in header:
-        std = EXPORT_HEADERS.get(name, name)
-        if std not in by_std:
-            raise SchemaMismatch(f"unexpected column {name!r}")
-        fields.append(T.StructField(name, by_std[std]))
-    return T.StructType(fields)
-
-
-def load_union(
-    spark: SparkSession, data_dir: str, with_sheet: bool = True, fmt: str = "parquet"
-) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """One sheet with the declared schema: the file's own types are checked
+    against the declaration (footer only) before any row is read."""
+    check_schema(spark.read.parquet(path).schema)
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
+
+
+def load_union(spark: SparkSession, data_dir: str, with_sheet: bool = True) -> DataFrame:
     """Both sheets appended (UNION ALL): nothing removed, repeats and the
     lines present in both sheets kept.  ``sheet`` names the source sheet."""
     parts = []
     for label, table in SHEET_TABLES.items():
-        path = table_path(data_dir, table) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{table}.csv"
-        part = read_sheet(spark, path, fmt)
+        part = read_sheet(spark, table_path(data_dir, table))
         if with_sheet:
             part = part.withColumn("sheet", F.lit(label))
         parts.append(part)
