@@ -105,6 +105,31 @@ def monthly_series(clean: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month (their cohort), how many
+    bought in each month from then on, and for how much.
+
+    The lines are reduced to one row per customer and month, which carries the
+    cohort by a window over a customer's months.  What is left is one row per
+    cohort and month; each cohort's months, few as they are, are folded into a map
+    from which the whole calendar unfolds, months without purchases included."""
+    zero = F.lit(0).cast("decimal(28,2)")
+    active = clean.filter(F.col("invoice_date").isNotNull()).groupBy("customer_id", month_end(F.col("invoice_date")).alias("month")) \
+        .agg(F.sum("total_price").alias("spent"))
+    active = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("spent").cast("decimal(28,2)").alias("revenue"))
+    cohorts = cells.groupBy("cohort").agg(
+        F.max(F.when(F.col("month") == F.col("cohort"), F.col("active"))).alias("customers"), F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("active", "revenue")))).alias("by_month"))
+    # one row per cohort, so this window holds as many rows as there are months
+    last = F.max("last").over(Window.partitionBy(F.lit(0)))
+    months = F.transform(F.sequence(F.trunc("cohort", "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")), F.last_day)
+    cell = F.try_element_at("by_month", F.col("month"))
+    return cohorts.withColumn("months", months).select("cohort", F.explode("months").alias("month"), "customers", "by_month").select(
+        "cohort", "month", "customers", F.coalesce(cell["active"], F.lit(0)).cast("bigint").alias("active"),
+        (F.coalesce(cell["active"], F.lit(0)) / F.col("customers")).alias("retention"), F.coalesce(cell["revenue"], zero).alias("revenue"))
+
+
 def top_countries(clean: DataFrame, k: int = 10) -> DataFrame:
     """k countries with most distinct customers; ties by country (binary)."""
     per = clean.groupBy("country").agg(F.count_distinct("customer_id").alias("unique_customers"))

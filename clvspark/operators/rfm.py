@@ -118,6 +118,23 @@ def rfm_from_rollup(rollup: DataFrame, end: dt.datetime, unit_days: int = 7) ->
     return out.filter(F.col("T") > 0).select(*RFM_COLUMNS)
 
 
+def repeat_spend(rollup: DataFrame, end: dt.datetime) -> DataFrame:
+    """frequency and mean value of repeat purchases per customer with T > 0: the
+    first invoice is left out with all its timestamps.  Of several invoices at the
+    first purchase, the one with the smallest number is the first.
+
+    A customer is reduced to invoices and then to sums, from which the first
+    invoice is taken off; no list of a customer's invoices is built."""
+    invoices = rollup.groupBy("customer_id", "invoice").agg(
+        F.min("invoice_date").alias("day"), F.sum("invoice_value").alias("value"), F.count(F.lit(1)).alias("rows"))
+    per = invoices.groupBy("customer_id").agg(
+        F.min("day").alias("first_purchase"), F.count(F.lit(1)).alias("invoices"), F.sum("value").alias("value"), F.sum("rows").alias("rows"),
+        F.min_by(F.struct("value", "rows"), F.struct("day", "invoice")).alias("first"))
+    mean = ratio_half_even(F.col("value") - F.col("first.value"), F.col("rows") - F.col("first.rows"), 2, num_scale=2)
+    return per.filter(elapsed_days(F.col("first_purchase"), ts(end)) > 0).select(
+        "customer_id", (F.col("invoices") - 1).alias("frequency"), mean.alias("repeat_monetary_value"))
+
+
 def customer_period_stats(window_lines: DataFrame, periods: Periods) -> DataFrame:
     """Per customer, calibration RFM ingredients and holdout invoice count
     from one scan of the window lines.

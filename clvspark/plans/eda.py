@@ -31,6 +31,11 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.monthly_series(Inputs(spark, data_dir).clean).select("month", "revenue")
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and revenue of each month's new customers in every month since."""
+    return pf.cohort_retention(Inputs(spark, data_dir).clean)
+
+
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.top_countries(Inputs(spark, data_dir).clean, 10)
 

@@ -15,11 +15,11 @@ from clvspark.config import DEFAULT, JobConfig
 from clvspark.functions import bgnbd
 from clvspark.functions import gamma_gamma as gg
 from clvspark.functions.kernels import bgnbd_loglik_np, gamma_gamma_loglik_np
-from clvspark.functions.numeric import elapsed_days, elapsed_micros, ratio_half_even, ts
+from clvspark.functions.numeric import elapsed_days, elapsed_micros, ratio_half_even, safe_div, ts
 from clvspark.operators import scoring as sc
 from clvspark.operators.fit import FitResult, maximize, maximize_each
 from clvspark.operators.ranking import exact_quantiles, ordered_index
-from clvspark.operators.rfm import fit_input
+from clvspark.operators.rfm import fit_input, invoice_rollup, repeat_spend
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
 from clvspark.sources.params import BgNbdParams, GammaGammaParams, load_bgnbd_params, load_gamma_gamma_params, save_params
@@ -147,6 +147,15 @@ def expected_spend(spark: SparkSession, data_dir: str, config: JobConfig = DEFAU
     return sc.with_expected_spend(inp.fit_input, inp.gamma_gamma).select("customer_id", "expected_spend")
 
 
+def repeat_purchase_spend(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Mean value of repeat purchases, without each customer's first, and the
+    spend that the saved model expects from it."""
+    inp = Inputs(spark, data_dir, config)
+    spend = repeat_spend(invoice_rollup(inp.calibration_lines), inp.periods.calibration_end)
+    expected = gg.expected_spend(F.col("frequency").cast("double"), F.col("repeat_monetary_value"), inp.gamma_gamma)
+    return spend.withColumn("expected_spend", expected)
+
+
 def clv(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     inp = Inputs(spark, data_dir, config)
     w = config.clv_weeks
@@ -281,6 +290,23 @@ def validation_by_frequency(spark: SparkSession, data_dir: str, config: JobConfi
     ).orderBy("bucket")
 
 
+def churn_label_errors(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Customers whom the inactivity rule and the p_alive label call churned
+    though they bought in the holdout, and the other way round, by frequency."""
+    inp = Inputs(spark, data_dir, config)
+    rows = sc.with_p_alive(fit_input(inp.rfm, "last_purchase", "actual_purchases_holdout"), inp.bgnbd)
+    silent = elapsed_days(F.col("last_purchase"), ts(inp.periods.calibration_end)) > config.inactivity_days
+    calls = F.array(F.struct(F.lit("inactivity").alias("approach"), silent.alias("churned")),
+                    F.struct(F.lit("p_alive").alias("approach"), (F.col("p_alive") < config.pseudo_label_threshold).alias("churned")))
+    bucket = F.when(F.col("x") >= 7, "7+").otherwise(F.col("x").cast("string"))
+    called = rows.select(bucket.alias("bucket"), (F.col("actual_purchases_holdout") > 0).alias("bought"), F.explode(calls).alias("call"))
+    counts = called.groupBy("call.approach", "bucket").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("call.churned") & F.col("bought")).alias("false_alarms"),
+        F.count_if(~F.col("call.churned") & ~F.col("bought")).alias("missed"), F.count_if("bought").alias("buyers"))
+    return counts.select("approach", "bucket", "customers", "false_alarms", "missed", safe_div(F.col("false_alarms"), F.col("buyers")).alias("false_alarm_rate"),
+                         safe_div(F.col("missed"), F.col("customers") - F.col("buyers")).alias("miss_rate"))
+
+
 def validation_trimmed(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     inp = Inputs(spark, data_dir, config)
     pv = stored(_predicted_vs_actual(inp), "predicted_and_actual")

@@ -428,3 +428,68 @@ sums AS (
 )""") + """SELECT approach, CAST(n AS BIGINT) AS customers, n1 / n AS base_rate,
   CASE WHEN n1 = 0 OR n1 = n THEN NULL ELSE (r1 - n1 * (n1 + 1) / 2.0) / (n1 * (n - n1)) END AS auc
 FROM sums"""
+
+_SAME_LINE = f"row_number() OVER (PARTITION BY {_LINE_COLS}) AS copy"
+MERGE_OVERLAPPING_SHEETS_SQL = f"""SELECT {_LINE_COLS} FROM (
+  SELECT {_LINE_COLS}, {_SAME_LINE} FROM lines_2009_2010
+  UNION
+  SELECT {_LINE_COLS}, {_SAME_LINE} FROM lines_2010_2011
+)"""
+
+COHORT_RETENTION_SQL = _with(RAW, CLEAN, MONTHLY, """active AS (
+  SELECT customer_id, last_day(invoice_date) AS month, sum(total_price) AS spent FROM dated GROUP BY ALL
+),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM firsts GROUP BY cohort),
+cells AS (
+  SELECT cohort, month, count(*) AS active, sum(spent) AS revenue FROM active JOIN firsts USING (customer_id) GROUP BY ALL
+)""") + """SELECT s.cohort, cal.month, CAST(s.customers AS BIGINT) AS customers, CAST(coalesce(c.active, 0) AS BIGINT) AS active,
+  coalesce(c.active, 0) / s.customers AS retention, CAST(coalesce(c.revenue, 0) AS DECIMAL(28,2)) AS revenue
+FROM sizes s JOIN cal ON cal.month >= s.cohort LEFT JOIN cells c ON c.cohort = s.cohort AND c.month = cal.month"""
+
+REPEAT_PURCHASE_SPEND_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), f"""first_invoices AS (
+  SELECT roll.customer_id, min(invoice COLLATE "binary") AS invoice
+  FROM roll JOIN rfm ON roll.customer_id = rfm.customer_id AND roll.invoice_date = rfm.first_purchase GROUP BY roll.customer_id
+),
+others AS (
+  SELECT roll.customer_id, {_rhe("CAST(sum(v) * 100 AS HUGEINT)", "count(*) * 100", 2)} AS m
+  FROM roll JOIN first_invoices f ON roll.customer_id = f.customer_id AND roll.invoice <> f.invoice GROUP BY roll.customer_id
+)""") + """SELECT rfm.customer_id, frequency, m AS repeat_monetary_value,
+  CASE WHEN frequency >= 1 THEN {p} * ({v} + frequency * m) / ({p} * frequency + {q} - 1) ELSE {p} * {v} / ({q} - 1) END AS expected_spend
+FROM rfm LEFT JOIN others ON rfm.customer_id = others.customer_id""".format(**_GG)
+
+CHURN_LABEL_ERRORS_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), FIT_MODEL.replace(
+    "monetary_value AS m FROM rfm", "actual_purchases_holdout > 0 AS bought, last_purchase FROM rfm"
+), f"""calls AS (
+  SELECT 'inactivity' AS approach, x, bought, {_days('last_purchase', "TIMESTAMP '2011-10-31 00:00:00'")} > 90 AS churned FROM fit
+  UNION ALL
+  SELECT 'p_alive', x, bought, {P_ALIVE_EXPR} < 0.5 FROM fit
+)""") + """SELECT approach, CASE WHEN x >= 7 THEN '7+' ELSE CAST(x AS VARCHAR) END AS bucket, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE churned AND bought) AS BIGINT) AS false_alarms, CAST(count(*) FILTER (WHERE NOT churned AND NOT bought) AS BIGINT) AS missed,
+  count(*) FILTER (WHERE churned AND bought) / nullif(count(*) FILTER (WHERE bought), 0) AS false_alarm_rate,
+  count(*) FILTER (WHERE NOT churned AND NOT bought) / nullif(count(*) FILTER (WHERE NOT bought), 0) AS miss_rate
+FROM calls GROUP BY 1, 2"""
+
+CUSTOMER_FEATURES_SQL = _with(RAW, CLEAN, WINDOW, _rfm_ctes(), "cal AS (SELECT * FROM win WHERE invoice_date < TIMESTAMP '2011-11-01 00:00:00')", f"""baskets AS (
+  SELECT customer_id, count(DISTINCT stock_code) AS n_products, sum(quantity) AS units FROM cal GROUP BY customer_id
+),
+widths AS (
+  SELECT customer_id, avg(k) AS products_per_invoice
+  FROM (SELECT customer_id, invoice, count(DISTINCT stock_code) AS k FROM cal WHERE invoice IS NOT NULL GROUP BY ALL) GROUP BY customer_id
+),
+trends AS (
+  SELECT roll.customer_id, regr_slope(CAST(v AS DOUBLE), (epoch_us(invoice_date) - epoch_us(first_purchase)) / 604800000000.0) AS spend_trend
+  FROM roll JOIN rfm ON roll.customer_id = rfm.customer_id GROUP BY roll.customer_id HAVING count(DISTINCT invoice_date) > 1
+),
+times AS (SELECT DISTINCT customer_id, invoice_date FROM roll),
+steps AS (
+  SELECT customer_id, {_days("lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)", "invoice_date")} AS gap FROM times
+),
+gap_stats AS (
+  SELECT customer_id, avg(gap) AS gap_mean, stddev_samp(gap) AS gap_std FROM steps WHERE gap IS NOT NULL
+  GROUP BY customer_id HAVING count(*) > 1 AND avg(gap) > 0
+)""") + """SELECT rfm.customer_id, frequency AS x, least(recency, T) AS recency_weeks, monetary_value AS m, CAST(n_products AS BIGINT) AS n_products,
+  units / total_invoices AS units_per_invoice, products_per_invoice, spend_trend, gap_mean AS gap_mean_days, gap_std / gap_mean AS gap_cv,
+  T AS tenure_weeks, T - least(recency, T) AS weeks_silent
+FROM rfm LEFT JOIN baskets USING (customer_id) LEFT JOIN widths USING (customer_id) LEFT JOIN trends USING (customer_id)
+LEFT JOIN gap_stats USING (customer_id)"""

@@ -63,6 +63,10 @@ CASES = {
     "inactivity_label": (models.inactivity_label, ref.INACTIVITY_LABEL_SQL),
     "at_risk_top_decile": (models.at_risk_top_decile, ref.AT_RISK_TOP_DECILE_SQL),
     "compare_approaches": (models.compare_approaches, ref.COMPARE_APPROACHES_SQL),
+    "merge_overlapping_sheets": (cleaning.merge_overlapping_sheets, ref.MERGE_OVERLAPPING_SHEETS_SQL),
+    "cohort_retention": (eda.cohort_retention, ref.COHORT_RETENTION_SQL),
+    "repeat_purchase_spend": (models.repeat_purchase_spend, ref.REPEAT_PURCHASE_SPEND_SQL),
+    "churn_label_errors": (models.churn_label_errors, ref.CHURN_LABEL_ERRORS_SQL),
     "health_snapshots": (models.health_snapshots, ref.HEALTH_SNAPSHOTS_SQL),
     "rfm_streaming": (streaming_jobs.rfm_streaming, ref.RFM_STATE_SQL),
     "monthly_revenue_streaming": (streaming_jobs.monthly_revenue_streaming, ref.MONTHLY_REVENUE_STREAMING_SQL),
@@ -84,8 +88,8 @@ def test_odd_tables(spark, odd_dir, name):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_churn_features_cover_every_customer(spark, small_dir):
-    feats = churn.customer_features(spark, small_dir)
-    rfm = rfm_jobs.calibration_rfm(spark, small_dir)
-    assert feats.count() == rfm.count()
-    assert feats.select("customer_id").distinct().count() == feats.count()
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_customer_features(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    # slopes over two purchases a minute apart run into millions a week
+    assert_same(churn.customer_features(spark, data), data, ref.CUSTOMER_FEATURES_SQL, digits=3)
