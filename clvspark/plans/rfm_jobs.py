@@ -125,9 +125,9 @@ def rfm_fit_input(spark: SparkSession, data_dir: str, config: JobConfig = DEFAUL
 
 def rfm_incremental_upsert(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT,
                            work_dir: str | None = None) -> DataFrame:
-    """Weekly calibration RFM from a per-customer state upserted one day at a
-    time; rerunning with the same ``work_dir`` resumes after the last
-    committed day."""
+    """Weekly calibration RFM from a stored per-customer state into which the
+    lines are merged day by day; rerunning with the same ``work_dir`` resumes
+    after the last committed day."""
     from clvspark.streaming.upsert import CustomerStateStore, feed_by_day
 
     inp = Inputs(spark, data_dir, config)

@@ -72,6 +72,48 @@ def test_upsert_replay_and_resume(spark, lines, tmp_path):
     assert _rfm_rows(got) == _rfm_rows(want)
 
 
+def test_late_lines_add_to_their_day(spark, lines, tmp_path):
+    store = CustomerStateStore(spark, str(tmp_path / "state"))
+    # made-up late lines: more of a known invoice, a new invoice, and a known line once more
+    late = spark.createDataFrame([_line("500001", 0, 10, 1, qty=7), _line("500009", 0, 12, 5)], SCHEMA)
+    assert [store.merge(x) for x in (lines, late, late, lines)] == [7, 1, 0, 0]
+    again = spark.createDataFrame([_line("500001", 0, 10, 1), _line("500001", 0, 10, 1)], SCHEMA)
+    assert [store.merge(again, name="second delivery") for _ in range(2)] == [1, 0]
+    got = rfm_jobs.rfm_from_state(store.customers(), DEFAULT.periods)
+    want = rf.calibration_rfm(lines.union(late).union(again), DEFAULT.periods).select(*rf.RFM_COLUMNS)
+    assert _rfm_rows(got) == _rfm_rows(want)
+
+
+def test_a_merge_touches_only_its_buckets(spark, lines, tmp_path):
+    store = CustomerStateStore(spark, str(tmp_path / "state"), buckets=64)
+    store.merge(lines)
+    before = dict(store.manifest["folders"])
+    store.merge(spark.createDataFrame([_line("500010", 5, 10, 3)], SCHEMA))
+    changed = [b for b, folder in store.manifest["folders"].items() if before.get(b) != folder]
+    assert len(before) == 4 and len(changed) == 1
+    assert CustomerStateStore(spark, store.root, buckets=3).manifest == store.manifest
+
+
+def test_an_uncommitted_merge_does_not_count(spark, lines, tmp_path, monkeypatch):
+    root = str(tmp_path / "state")
+    store = CustomerStateStore(spark, root)
+    store.merge(lines, stop_after=2)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(CustomerStateStore, "_commit", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        store.merge(lines)
+    monkeypatch.undo()
+    resumed = CustomerStateStore(spark, root)
+    assert resumed.merge(lines) == 5
+    with pytest.raises(OSError, match="another run"):  # a writer that hasn't seen that merge
+        store.merge(lines)
+    want = rf.calibration_rfm(lines, DEFAULT.periods).select(*rf.RFM_COLUMNS)
+    assert _rfm_rows(rfm_jobs.rfm_from_state(resumed.customers(), DEFAULT.periods)) == _rfm_rows(want)
+
+
 def test_streaming_restart_does_not_double_count(spark, small_dir, tmp_path):
     work = str(tmp_path / "stream")
     once = _rfm_rows(streaming_jobs.rfm_streaming(spark, small_dir, work_dir=work))
