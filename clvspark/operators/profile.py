@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clvspark.functions.numeric import elapsed_days, ratio_half_even, round_half_even
+from clvspark.operators.clean import repeated
 from clvspark.operators.ranking import ordered_index
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -142,30 +143,27 @@ def top_countries(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _expand_gaps(per_ts: DataFrame, count_col: str) -> DataFrame:
-    """From (customer_id, invoice_date, count) rows to the multiset of gaps:
-    per timestamp, the gap from the previous timestamp (if any) plus
-    count - 1 zero gaps."""
-    w = Window.partitionBy("customer_id").orderBy("invoice_date")
-    prev = F.lag("invoice_date").over(w)
-    with_prev = per_ts.withColumn("_prev", prev)
-    gaps = F.concat(
-        F.when(F.col("_prev").isNotNull(), F.array(elapsed_days(F.col("_prev"), F.col("invoice_date"))))
-        .otherwise(F.array().cast("array<bigint>")),
-        F.array_repeat(F.lit(0).cast("bigint"), (F.col(count_col) - 1).cast("int")),
-    )
-    return with_prev.select("customer_id", F.explode(gaps).alias("gap_days"))
+def _gap_counts(per_ts: DataFrame) -> DataFrame:
+    """From (customer_id, invoice_date, n) rows to the gaps between the n things
+    at each timestamp: one from the previous timestamp, if any, and n - 1 of zero
+    days, each with how often it occurs (``n``)."""
+    previous = F.lag("invoice_date").over(Window.partitionBy("customer_id").orderBy("invoice_date"))
+    per_ts = per_ts.withColumn("gap", elapsed_days(previous, F.col("invoice_date")))
+    both = F.array(F.struct(F.col("gap").alias("gap_days"), F.lit(1).cast("bigint").alias("n")),
+                   F.struct(F.lit(0).cast("bigint").alias("gap_days"), (F.col("n") - 1).alias("n")))
+    return per_ts.select("customer_id", F.explode(both).alias("g")).select("customer_id", "g.*").filter("gap_days IS NOT NULL AND n > 0")
+
+
+def line_gap_counts(clean: DataFrame, repeat_ids: DataFrame) -> DataFrame:
+    """Whole days between consecutive lines (by date) of repeat customers, as
+    (customer_id, gap_days, n).  Most gaps are zero, so lines are never unfolded."""
+    per_ts = clean.filter(F.col("invoice_date").isNotNull()).groupBy("customer_id", "invoice_date").agg(F.count(F.lit(1)).alias("n"))
+    return _gap_counts(per_ts.join(repeat_ids, "customer_id", "left_semi"))
 
 
 def gaps_line_level(clean: DataFrame, repeat_ids: DataFrame) -> DataFrame:
-    """Whole days between consecutive lines (by date) of repeat customers."""
-    per_ts = (
-        clean.filter(F.col("invoice_date").isNotNull())
-        .groupBy("customer_id", "invoice_date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(repeat_ids, "customer_id", "left_semi")
-    )
-    return _expand_gaps(per_ts, "n")
+    """``line_gap_counts`` with one row per gap."""
+    return repeated(line_gap_counts(clean, repeat_ids), "n").drop("n")
 
 
 def gaps_invoice_level(clean: DataFrame, repeat_ids: DataFrame) -> DataFrame:
@@ -176,26 +174,27 @@ def gaps_invoice_level(clean: DataFrame, repeat_ids: DataFrame) -> DataFrame:
         .agg(F.count_distinct("invoice").alias("n"))
         .join(repeat_ids, "customer_id", "left_semi")
     )
-    return _expand_gaps(per_ts, "n")
+    return repeated(_gap_counts(per_ts), "n").drop("n")
 
 
 def describe_columns(df: DataFrame, columns: list[str], digits: int, value_scale: int = 2,
-                     zero_share: bool = False) -> DataFrame:
+                     zero_share: bool = False, times: str | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation between
     order statistics) and max of each column, rounded half-to-even.
 
     One pass for all columns: the table is unpivoted to (column_name, v),
     reduced to (column_name, v, count) and aggregated per column.  Values
     carry at most ``value_scale`` decimals, so sums are exact DECIMALs and the
-    mean is rounded exactly.
+    mean is rounded exactly.  A row counts as often as its column ``times``
+    says, if one is named.
     """
     dec = f"decimal(38,{value_scale})"
     long = df.select(
-        F.explode(
+        (F.col(times) if times else F.lit(1)).alias("_times"), F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(dec).alias("v")) for c in columns])
         ).alias("e")
-    ).select("e.*")
-    vc = long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
+    ).select("_times", "e.*")
+    vc = long.filter(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.sum("_times").alias("c"))
     # Everything below reads (value, count) rows in order, with running counts.
     ranked = ordered_index(vc, ["column_name", "v"], "_i", prefix_cols=("c",))
     vd, c = F.col("v").cast("double"), F.col("c")
@@ -234,27 +233,25 @@ def describe_columns(df: DataFrame, columns: list[str], digits: int, value_scale
     )
 
 
-def describe(df: DataFrame, column: str, digits: int, value_scale: int = 0, zero_share: bool = False) -> DataFrame:
+def describe(df: DataFrame, column: str, digits: int, value_scale: int = 0, zero_share: bool = False, times: str | None = None) -> DataFrame:
     """``describe_columns`` for one column, without the column_name."""
-    return describe_columns(df, [column], digits, value_scale, zero_share).drop("column_name")
+    return describe_columns(df, [column], digits, value_scale, zero_share, times).drop("column_name")
 
 
-def approx_quantiles(df: DataFrame, column: str, rel_error: float = 0.001) -> DataFrame:
-    """Exact count, mean, min, max; quartiles within ``rel_error * n`` ranks
-    (Greenwald-Khanna sketches merged across partitions)."""
+def approx_quantiles(df: DataFrame, columns: list[str], rel_error: float = 0.001) -> DataFrame:
+    """Per column the exact count, mean, min and max, and quartiles within
+    ``rel_error * n`` ranks (Greenwald-Khanna sketches merged across partitions),
+    all in one aggregation."""
     accuracy = max(1, int(round(1.0 / rel_error)))
-    g = df.agg(
-        F.count(F.col(column)).cast("bigint").alias("count"),
-        F.avg(F.col(column).cast("double")).alias("mean"),
-        F.min(F.col(column)).cast("double").alias("min"),
-        F.percentile_approx(F.col(column).cast("double"), list(QUARTILES), accuracy).alias("_q"),
-        F.max(F.col(column)).cast("double").alias("max"),
-    )
-    return g.select(
-        "count", "mean", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-        "max",
-    )
+
+    def summary(name: str) -> Column:
+        v = F.col(name).cast("double")
+        quartiles = F.percentile_approx(v, list(QUARTILES), accuracy)
+        return F.struct(
+            F.lit(name).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"), F.min(v).alias("min"),
+            *(quartiles[i].alias(f"p{25 * (i + 1)}") for i in range(3)), F.max(v).alias("max"))
+
+    return df.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
 
 
 def histogram_bounds(values: DataFrame, column: str, cap: float | None) -> tuple[float, float] | None:
@@ -272,9 +269,11 @@ def histogram_bounds(values: DataFrame, column: str, cap: float | None) -> tuple
     return lo, hi
 
 
-def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int, cap: float | None = None) -> DataFrame:
+def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int, cap: float | None = None,
+              times: str | None = None) -> DataFrame:
     """Equal-width histogram of ``column`` clipped at ``cap``: bins 0..bins-1,
-    the maximum in the last bin, empty bins kept."""
+    the maximum in the last bin, empty bins kept.  A row counts as often as its
+    column ``times`` says, if one is named."""
     bounds = histogram_bounds(values, column, cap)
     edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     if bounds is None:
@@ -285,7 +284,7 @@ def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int, ca
     if cap is not None:
         v = F.least(v, F.lit(float(cap)))
     b = F.least(F.floor((v - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)), F.lit(bins - 1)).cast("int")
-    counts = values.filter(F.col(column).isNotNull()).groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = values.filter(F.col(column).isNotNull()).groupBy(b.alias("bin")).agg(F.sum(times or F.lit(1)).alias("count"))
     span = F.lit(hi - lo)
     return edges.join(F.broadcast(counts), "bin", "left").select(
         "bin",

@@ -187,13 +187,6 @@ def calibration_rfm(window_lines: DataFrame, periods: Periods, unit_days: int =
     return out.select(*cols)
 
 
-def dropped_for_tenure(window_lines: DataFrame, periods: Periods) -> DataFrame:
-    """One row: calibration customers left out because T <= 0."""
-    return calibration_rfm_all(window_lines, periods).agg(
-        F.count_if(F.col("T") <= 0).cast("bigint").alias("dropped_T")
-    )
-
-
 def holdout_actuals(holdout_lines: DataFrame) -> DataFrame:
     return (
         holdout_lines.filter(F.col("invoice").isNotNull() & F.col("customer_id").isNotNull())
@@ -229,7 +222,6 @@ __all__ = [
     "calibration_rfm",
     "calibration_rfm_all",
     "customer_period_stats",
-    "dropped_for_tenure",
     "fit_input",
     "holdout",
     "holdout_actuals",

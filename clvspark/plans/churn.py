@@ -59,11 +59,12 @@ def _trained(registry: ModelRegistry, labelled: DataFrame) -> clf.TrainedModel:
     return clf.load(path)
 
 
-def saved_classifier(inp: Inputs, labelled: DataFrame | None = None) -> clf.TrainedModel:
-    """The newest classifier saved for these tables; one is trained only if there is none."""
+def saved_classifier(inp: Inputs, features: DataFrame | None = None) -> clf.TrainedModel:
+    """The newest classifier saved for these tables.  One is trained only if there
+    is none, from the calibration customers' ``features`` if they are at hand."""
     registry = classifiers(inp)
     path = registry.newest()
-    return clf.load(path) if path else _trained(registry, _labelled(inp, _features(inp)) if labelled is None else labelled)
+    return clf.load(path) if path else _trained(registry, _labelled(inp, _features(inp) if features is None else features))
 
 
 def _held_out_auc(scored: DataFrame) -> float | None:
@@ -100,7 +101,8 @@ def score_current_base(spark: SparkSession, data_dir: str, config: JobConfig = D
 def churn_reasons(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """How much each feature raises or lowers each customer's score by the saved classifier."""
     inp = Inputs(spark, data_dir, config)
-    return explain.reasons(saved_classifier(inp), _features(inp))
+    features = stored(_features(inp), "customer_features")
+    return explain.reasons(saved_classifier(inp, features), features)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -113,8 +115,8 @@ def feature_importance(spark: SparkSession, data_dir: str, config: JobConfig = D
 def _rated(inp: Inputs) -> DataFrame:
     """Each customer's rating by every approach (higher is riskier), and whether
     it bought nothing in the holdout."""
-    labelled = _labelled(inp, _features(inp))
-    scored = clf.score(saved_classifier(inp, labelled), labelled)
+    features = stored(_features(inp), "customer_features")
+    scored = clf.score(saved_classifier(inp, features), sc.with_p_alive(features.withColumn("T", F.col("tenure_weeks")), inp.bgnbd))
     silent_days = elapsed_days(F.col("last_purchase"), ts(inp.periods.calibration_end))
     rated = with_holdout(scored, holdout_actuals(inp.holdout_lines))
     return stored(rated.select(

@@ -48,6 +48,10 @@ def _repeat_ids(inp: Inputs) -> DataFrame:
     return pf.repeat_customer_ids(inp.customer_frequency)
 
 
+def _gap_counts(inp: Inputs) -> DataFrame:
+    return pf.line_gap_counts(inp.clean, _repeat_ids(inp))
+
+
 def gaps_line_level(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return pf.gaps_line_level(inp.clean, _repeat_ids(inp))
@@ -59,7 +63,7 @@ def gaps_invoice_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.describe(gaps_line_level(spark, data_dir), "gap_days", 2)
+    return pf.describe(_gap_counts(Inputs(spark, data_dir)), "gap_days", 2, times="n")
 
 
 def describe_rfm(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -73,12 +77,7 @@ def describe_holdout(spark: SparkSession, data_dir: str, config: JobConfig = DEF
 
 
 def describe_rfm_approx(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    rfm = Inputs(spark, data_dir, config).rfm
-    parts = [
-        pf.approx_quantiles(rfm, c, 0.001).select(F.lit(c).alias("column_name"), "*")
-        for c in ("frequency", "recency", "T", "monetary_value")
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return pf.approx_quantiles(Inputs(spark, data_dir, config).rfm, ["frequency", "recency", "T", "monetary_value"])
 
 
 def repeat_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,8 @@ def hist_invoices_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _histogram(gaps_line_level(spark, data_dir), "gap_days", 60, cap=180)
+    gaps = stored(_gap_counts(Inputs(spark, data_dir)).groupBy("gap_days").agg(F.sum("n").alias("n")), "gap_days")
+    return pf.histogram(spark, gaps, "gap_days", 60, cap=180, times="n")
 
 
 def hist_rfm_frequency(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
@@ -136,17 +136,16 @@ def _hist_long(hist: DataFrame, section: str) -> DataFrame:
 
 
 def eda_report(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    """The whole exploratory run from one load of the sheets, as one long
-    table (section, item, value): quality counts, monthly series, customer
+    """The whole exploratory run as one long table (section, item, value): quality counts, monthly series, customer
     frequency, country ranking, purchase gaps, RFM distributions and
     histograms.  The needed columns of the clean lines are written once, and
-    every section is a small aggregate over them."""
+    every section but the counts of raw lines is a small aggregate over them."""
     from clvspark.operators import clean as cl
 
     inp = Inputs(spark, data_dir, config)
     clean = stored(inp.clean.select("customer_id", "invoice", "invoice_date", "country", "total_price"), "clean")
     freq = stored(pf.customer_frequency(clean), "invoices_per_customer")
-    gaps = stored(pf.gaps_line_level(clean, pf.repeat_customer_ids(freq)).select("gap_days"), "gaps")
+    gaps = stored(pf.line_gap_counts(clean, pf.repeat_customer_ids(freq)).groupBy("gap_days").agg(F.sum("n").alias("n")), "gaps")
     rfm = stored(rf_rfm(inp, clean), "rfm")
     monthly = pf.monthly_series(clean).select(F.date_format("month", "yyyy-MM-dd").alias("month"),
                                              "num_invoices", "revenue")
@@ -156,10 +155,10 @@ def eda_report(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT)
         _melt(pf.buyer_shares(freq, "num_invoices", 1, 1), "buyers", "buyer_type"),
         _melt(pf.describe(freq, "num_invoices", 2), "invoices_per_customer"),
         _melt(pf.top_countries(clean, 10).drop("rank"), "top_countries", "country"),
-        _melt(pf.describe(gaps, "gap_days", 2), "gap_days"),
+        _melt(pf.describe(gaps, "gap_days", 2, times="n"), "gap_days"),
         _melt(pf.describe_columns(rfm, list(RFM_DESCRIBED), 3, value_scale=2), "rfm", "column_name"),
         _hist_long(pf.histogram(spark, freq, "num_invoices", 40, cap=50), "hist_invoices"),
-        _hist_long(pf.histogram(spark, gaps, "gap_days", 60, cap=180), "hist_gaps"),
+        _hist_long(pf.histogram(spark, gaps, "gap_days", 60, cap=180, times="n"), "hist_gaps"),
         _hist_long(pf.histogram(spark, rfm, "frequency", 30, cap=30), "hist_rfm_frequency"),
         _hist_long(pf.histogram(spark, rfm, "recency", 40), "hist_recency"),
         _hist_long(pf.histogram(spark, rfm, "monetary_value", 40, cap=2000), "hist_monetary"),

@@ -12,7 +12,7 @@ from clvspark.operators import rfm as rf
 from clvspark.operators.profile import buyer_shares, sizes_by
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
-from clvspark.sources.tables import read_back, write_table
+from clvspark.sources.tables import read_back, stored, write_table
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def calibration_rfm(spark: SparkSession, data_dir: str, config: JobConfig = DEFA
     tables.  The RFM-with-holdout table and a one-row report of the customers
     dropped for T <= 0 are then built from that written table, so the raw
     sheets are read and cleaned once and a lost executor recomputes from the
-    table, not from the sheets.  Returns the RFM table as read back.
+    table, not from the sheets.  Both come from one aggregation.  Returns the RFM table as read back.
     """
     inp = Inputs(spark, data_dir, config)
     labelled = inp.window.withColumns({
@@ -63,9 +63,9 @@ def calibration_rfm(spark: SparkSession, data_dir: str, config: JobConfig = DEFA
     })
     window_path = write_table(labelled, output_path(spark, "window_lines"), partition_by=["period", "year_month"])
     window = read_back(spark, window_path, schema=labelled.schema).drop("period", "year_month")
-    rfm_path = write_table(rf.calibration_rfm(window, inp.periods), output_path(spark, "rfm_with_holdout"))
-    report = rf.dropped_for_tenure(window, inp.periods)
-    report_path = write_table(report, output_path(spark, "rfm_report"))
+    every = stored(rf.calibration_rfm_all(window, inp.periods), "rfm_all")
+    rfm_path = write_table(every.filter(F.col("T") > 0), output_path(spark, "rfm_with_holdout"))
+    report_path = write_table(every.agg(F.count_if(F.col("T") <= 0).alias("dropped_T")), output_path(spark, "rfm_report"))
     dropped = read_back(spark, report_path).collect()[0]["dropped_T"]
     log.info("calibration RFM: %s customers dropped for T <= 0", dropped)
     return read_back(spark, rfm_path)

@@ -23,6 +23,9 @@ from clvspark.operators import rfm as rf
 from clvspark.sources.sheets import LINE_SCHEMA, SHEET_TABLES
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def read_sheets_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Both sheets as a file stream, one file per micro-batch, rows in file order."""
     sheets = [
@@ -44,7 +47,9 @@ def _epoch_sink(path: str):
 
 
 def run_keyed_aggregate(updates: DataFrame, table_path: str, checkpoint: str, name: str) -> None:
-    """Run a streaming aggregation to completion (available-now trigger)."""
+    """Run a streaming aggregation to completion (available-now trigger).  Its
+    state grows with the invoices, so it is kept on disk, not in the heap."""
+    updates.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(_epoch_sink(table_path))

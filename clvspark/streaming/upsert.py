@@ -11,7 +11,8 @@ small manifest that names the folder of every bucket and the batches merged so f
     <root>/manifests/000012.json
 
 * A batch is the lines of one calendar day.  Merging it again changes nothing.
-* Lines of a day that arrive later are a batch of their own and add to that day.
+* Lines of a day that arrive later can be merged as a batch of their own, which
+  adds to that day, or come with all earlier lines of the day, which they replace.
 * A run that stopped resumes: what no manifest names doesn't count, and the days
   that were committed are passed over.
 
@@ -78,12 +79,14 @@ class CustomerStateStore:
             raise OSError(f"{target} exists: another run merged into this store")
         self.manifest = new
 
-    def _upsert(self, rows: DataFrame, batches: list[str]) -> None:
+    def _upsert(self, rows: DataFrame, batches: list[str], whole_days: bool) -> None:
         """Merge invoice rows into the buckets of their customers."""
         touched = [b for b, in rows.select(self._bucket()).distinct().collect()]
         folder = f"{self.manifest['version'] + 1:06d}-{uuid.uuid4().hex[:8]}"
         columns = ["customer_id", "invoice", "invoice_date"]
-        merged = self._read("invoices", INVOICES, touched).unionByName(rows).groupBy(*columns).agg(F.sum("value").cast("decimal(28,2)").alias("value"))
+        both = self._read("invoices", INVOICES, touched).withColumn("new", F.lit(0)).unionByName(rows.withColumn("new", F.lit(1)))
+        value = F.max_by("value", "new") if whole_days else F.sum("value").cast("decimal(28,2)")
+        merged = both.groupBy(*columns).agg(value.alias("value"))
         merged.withColumn("bucket", self._bucket()).write.partitionBy("bucket").parquet(f"{self.root}/invoices/{folder}")
 
         written = self.spark.read.schema(f"{INVOICES}, bucket int").parquet(f"{self.root}/invoices/{folder}")
@@ -95,10 +98,14 @@ class CustomerStateStore:
         customers.write.partitionBy("bucket").parquet(f"{self.root}/customers/{folder}")
         self._commit(folder, touched, batches)
 
-    def merge(self, lines: DataFrame, stop_after: int | None = None, days_at_once: int = 100, name: str | None = None) -> int:
+    def merge(self, lines: DataFrame, stop_after: int | None = None, days_at_once: int = 100, name: str | None = None,
+              whole_days: bool = False) -> int:
         """Merge ``lines``, one batch per calendar day, in date order.  Returns how
         many batches were new; ``stop_after`` ends the run after so many.
 
+        The lines add to what their days hold.  With ``whole_days`` they are all
+        lines of their days so far, and stand in for what was merged of them.
+
         A batch is known by its day and content, or by its day and ``name`` if one
         is given, as for late lines that may equal earlier ones.  A run that has
         many days to catch up with commits up to ``days_at_once`` of them together."""
@@ -114,7 +121,7 @@ class CustomerStateStore:
         new = [(day, batch) for day, content in days if (batch := f"{day}-{name or content}") not in known][:stop_after]
         for i in range(0, len(new), days_at_once):
             part = new[i : i + days_at_once]
-            self._upsert(rows.filter(F.col("day").isin([day for day, _ in part])).drop("day", "lines"), [batch for _, batch in part])
+            self._upsert(rows.filter(F.col("day").isin([day for day, _ in part])).drop("day", "lines"), [batch for _, batch in part], whole_days)
         self._fs.delete(self._path(incoming), True)
         return len(new)
 
@@ -125,6 +132,6 @@ class CustomerStateStore:
 
 
 def feed_by_day(store: CustomerStateStore, lines: DataFrame, stop_after: int | None = None) -> int:
-    """Merge ``lines`` one calendar day at a time, in date order.  Returns the
-    number of days merged now."""
-    return store.merge(lines, stop_after)
+    """Merge ``lines``, which hold all lines so far of the days they touch, one
+    calendar day at a time, in date order.  Returns the number of days merged now."""
+    return store.merge(lines, stop_after, whole_days=True)

@@ -86,8 +86,7 @@ def test_describe_one_and_no_values(spark):
 def test_features_of_purchases_minutes_apart(spark):
     # made-up customer: two purchases on one day, value rising by 1 in 12 hours
     lines = spark.createDataFrame([_line("1", 0, 0, 1, 1, "1.00"), _line("2", 0, 12, 1, 2, "1.00"), _line("3", 0, 12, 1, 2, "1.00")], SCHEMA)
-    rfm = rf.calibration_rfm(lines, DEFAULT.periods)
-    got = customer_features(rf.fit_input(rfm), rfm, lines).collect()
+    got = customer_features(lines, DEFAULT.periods.calibration_end).collect()
     assert got and got[0]["spend_trend"] == pytest.approx(14.0)
     assert got[0]["gap_mean_days"] is None
 
