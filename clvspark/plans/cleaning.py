@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clvspark.config import DEFAULT, JobConfig
 from clvspark.operators import clean as cl
+from clvspark.operators.netting import net_sales
 from clvspark.operators.profile import sizes_by
 from clvspark.operators.rfm import in_window
 from clvspark.plans.inputs import Inputs
@@ -45,6 +46,16 @@ def merge_overlapping_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.repeated(merged, "copies").select(*LINE_COLUMNS)
 
 
+def net_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase history without reversed sales, from the merged sheets.  The
+    cancellations that match no sale are written beside it as ``unmatched``."""
+    sheets = [read_sheet(spark, table_path(data_dir, table)) for table in SHEET_TABLES.values()]
+    sales, unmatched = net_sales(stored(cl.merge_overlapping(*sheets), "merged_lines").select(*LINE_COLUMNS, "copies"))
+    path = write_table(unmatched, output_path(spark, "unmatched_cancellations"))
+    log.info("cancelled units that match no sale: %s; lines in %s", read_back(spark, path).agg(F.sum("unmatched")).first()[0], path)
+    return sales
+
+
 def cancellation_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with ``is_cancellation`` (upper-case 'C' prefix)."""
     return cl.with_cancellation_flag(Inputs(spark, data_dir).raw)

@@ -11,7 +11,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clvspark.config import DEFAULT, JobConfig
+from clvspark.config import DEFAULT, JobConfig, Periods
 from clvspark.functions import bgnbd
 from clvspark.functions import gamma_gamma as gg
 from clvspark.functions.kernels import bgnbd_loglik_np, gamma_gamma_loglik_np
@@ -465,7 +465,14 @@ def compare_approaches(spark: SparkSession, data_dir: str, config: JobConfig = D
 # --- monthly snapshots ----------------------------------------------------
 
 def health_snapshots(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
-    """RFM and p_alive as of every month end, with the month-on-month change.
+    """RFM and p_alive as of every month end, with the month-on-month change."""
+    inp = Inputs(spark, data_dir, config)
+    return month_end_snapshots(inp.calibration_lines, inp.periods, inp.bgnbd)
+
+
+def month_end_snapshots(lines: DataFrame, periods: Periods, params: BgNbdParams) -> DataFrame:
+    """RFM and p_alive as of every month end from calibration lines, or from
+    their invoices.
 
     Lines are reduced to (customer, month) activity first: invoices counted
     in the month of their first line, the latest purchase per month.  Each
@@ -473,11 +480,9 @@ def health_snapshots(spark: SparkSession, data_dir: str, config: JobConfig = DEF
     running sums/maxima over at most one row per month give the as-of
     state, so no snapshot rescans the lines.
     """
-    inp = Inputs(spark, data_dir, config)
-    periods = inp.periods
     first_asof = dt.date(periods.window_start.year, periods.window_start.month, 1)
     last_asof = periods.calibration_end.date()
-    lines = inp.calibration_lines.filter(F.col("invoice").isNotNull())
+    lines = lines.filter(F.col("invoice").isNotNull())
     month = F.last_day(F.to_date(F.col("invoice_date")))
     inv = lines.groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("d"))
     new_inv = inv.groupBy("customer_id", F.last_day(F.to_date("d")).alias("as_of_d")).agg(F.count(F.lit(1)).alias("new_inv"))
@@ -507,7 +512,7 @@ def health_snapshots(spark: SparkSession, data_dir: str, config: JobConfig = DEF
     snap = snap.withColumn("T", ratio_half_even(F.col("t_days"), F.lit(7), 2)).withColumn(
         "t", F.least("recency", "T")
     )
-    snap = snap.withColumn("p_alive", bgnbd.p_alive(F.col("x").cast("double"), F.col("t"), F.col("T"), inp.bgnbd))
+    snap = snap.withColumn("p_alive", bgnbd.p_alive(F.col("x").cast("double"), F.col("t"), F.col("T"), params))
     wc = Window.partitionBy("customer_id").orderBy("as_of")
     prev_p = F.lag("p_alive").over(wc)
     prev_at = F.lag("as_of").over(wc)
@@ -517,3 +522,13 @@ def health_snapshots(spark: SparkSession, data_dir: str, config: JobConfig = DEF
         F.when(prev_at == expected_prev, F.col("p_alive") - prev_p).alias("p_alive_change"),
     )
 
+
+def segment_moves(snapshots: DataFrame, gone_below: float, at_risk_below: float) -> DataFrame:
+    """Per month end, how many customers moved from each segment to each; those
+    without a snapshot the month before come from 'new'."""
+    own = snapshots.select("customer_id", "as_of", "p_alive", sc.segment_of(F.col("p_alive"), gone_below, at_risk_below).alias("segment"))
+    before = F.lag(F.struct("as_of", "segment")).over(Window.partitionBy("customer_id").orderBy("as_of"))
+    last_month = F.last_day(F.add_months(F.to_date("as_of"), -1))
+    moves = own.withColumn("before", before).withColumn(
+        "previous", F.when(F.to_date("before.as_of") == last_month, F.col("before.segment")).otherwise("new"))
+    return moves.groupBy("as_of", "previous", "segment").agg(F.count(F.lit(1)).alias("customers"), F.sum("p_alive").alias("expected_active"))
