@@ -8,6 +8,7 @@ the same tie-aware rank statistic as the approach comparison.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -39,13 +40,13 @@ def _prepared(features: DataFrame) -> DataFrame:
     )
 
 
-def train(labelled: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int = 5) -> TrainedModel:
+def train(labelled: DataFrame, seed: int = 7, max_iter: int = 20, max_depth: int = 5, features: Sequence[str] = FEATURE_COLUMNS) -> TrainedModel:
     data = _prepared(labelled).withColumn("label", F.col("label").cast("double"))
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*features], outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                         seed=seed, stepSize=0.1, subsamplingRate=1.0)
     model = Pipeline(stages=[assembler, gbt]).fit(data)
-    return TrainedModel(model, list(FEATURE_COLUMNS))
+    return TrainedModel(model, [*features])
 
 
 def with_scores(trained: TrainedModel, features: DataFrame) -> DataFrame:

@@ -147,6 +147,34 @@ def approach_deciles(spark: SparkSession, data_dir: str, config: JobConfig = DEF
     return joined.select("decile", "customers", *(f"lapsed_{a}" for a in approaches), *areas)
 
 
+#: What the classifiers of ``feature_set_comparison`` may know.
+FEATURE_SETS = {
+    "rfm": ("x", "t", "m", "tenure_weeks", "weeks_silent"),
+    "behaviour": ("n_products", "units_per_invoice", "products_per_invoice", "spend_trend", "gap_mean_days", "gap_cv"),
+    "all": tuple(ft.FEATURE_COLUMNS),
+}
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
+    """Does behaviour tell more than RFM?  Per feature set, each customer's risk by
+    a classifier that wasn't trained on that customer, and how well these risks
+    rank the labels and the customers who bought nothing in the holdout."""
+    inp = Inputs(spark, data_dir, config)
+    labelled = _labelled(inp, _features(inp))
+    lapsed = with_holdout(labelled.select("customer_id"), holdout_actuals(inp.holdout_lines)).select(
+        "customer_id", (F.col("actual_purchases_holdout") == 0).cast("int").alias("lapsed"))
+    half = F.pmod(F.xxhash64("customer_id"), F.lit(2))
+
+    def compared(name: str) -> DataFrame:
+        parts = [clf.score(clf.train(labelled.filter(half != k), features=FEATURE_SETS[name]), labelled.filter(half == k)) for k in (0, 1)]
+        scored = stored(parts[0].unionByName(parts[1]).select("customer_id", "risk", "label").join(lapsed, "customer_id"), f"risks-by-{name}")
+        areas = [F.lit(models.auc(scored.select(F.col(truth).alias("truth"), F.col("risk").alias("score")))).cast("double").alias(f"auc_{column}")
+                 for truth, column in (("label", "label"), ("lapsed", "holdout"))]
+        return scored.select("customer_id", F.lit(name).alias("feature_set"), "risk", *areas)
+
+    return reduce(DataFrame.unionByName, map(compared, FEATURE_SETS))
+
+
 def risk_deciles(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """Customers by falling risk in ten equal parts, once by 1 - p_alive and
     once by the classifier, with those of each part who bought nothing in the

@@ -151,3 +151,15 @@ def test_deciles_of_three_approaches(spark, small_dir):
         assert [(r.decile, r.customers, r[f"lapsed_{approach}"]) for r in got] == [(i, len(g), sum(g)) for i, g in enumerate(groups, 1) if len(g)]
         want = auc([risk[c] for c in risk if lapsed[c]], [risk[c] for c in risk if not lapsed[c]])
         assert all(abs(r[f"auc_{approach}"] - want) < 1e-9 for r in got)
+
+
+def test_feature_sets_are_compared_on_unseen_customers(spark, small_dir):
+    rows = churn.feature_set_comparison(spark, small_dir).toPandas()
+    labels = {r.customer_id: r.label for r in models.pseudo_label(spark, small_dir).collect()}
+    lapsed = {r.customer_id: r.actual_purchases_holdout == 0 for r in Inputs(spark, small_dir).rfm.collect()}
+    assert set(rows.feature_set) == {*churn.FEATURE_SETS} and len(rows) == 3 * len(labels)
+    for name, own in rows.groupby("feature_set"):
+        risk = dict(zip(own.customer_id, own.risk))
+        for truth, column in ((labels, "auc_label"), (lapsed, "auc_holdout")):
+            want = auc([risk[c] for c in risk if truth[c]], [risk[c] for c in risk if not truth[c]])
+            assert own[column].nunique() == 1 and abs(own[column].iloc[0] - want) < 1e-9
