@@ -86,6 +86,7 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) or self.b.is_unknown(i)
                         else p.replace(SPACE, " ").encode() for p, i in pieces]
         self.lengths = [[len(t) for t in side] for side in (self.a_bytes, self.b_bytes)]
+        self.names = [*map(str, range(max(map(len, self.lengths))))]
         self.sizes = [np.array(side) for side in self.lengths]
         self.spaced = [np.array([t[:1] == b" " for t in side]) for side in (self.a_bytes, self.b_bytes)]
         self.known = _Remembered(self._learn)
@@ -109,10 +110,10 @@ class Aligner:
             if size > TOGETHER or i == len(parts) - 1:
                 now = parts[begin : i + 1]
                 for owner, p, y in zip(owners[begin:], now, self.b.encode(now, num_threads=1)):
-                    a[owner].append(np.array(self.a.encode_ordinary(" " + p), np.int32))
-                    b[owner].append(np.array(y, np.int32))
+                    a[owner].append(self.a.encode_to_numpy(" " + p, disallowed_special=()).astype(np.int32))
+                    b[owner].append(np.frombuffer(array("i", y), np.int32))
                 begin, size = i + 1, 0
-        return [np.concatenate(x) for x in a], [np.concatenate(x) for x in b]
+        return tuple([x[0] if len(x) == 1 else np.concatenate(x) for x in side] for side in (a, b))
 
     def _learn(self, window: bytes) -> tuple[str, bytes] | None:
         """Groups and packed links of a window, worked out from the sizes of its
@@ -120,10 +121,9 @@ class Aligner:
         ids = memoryview(window).cast("i").tolist()
         b = [~i for i in ids if i < 0]
         a = ids[: len(ids) - len(b)]
-        spelt_a, spelt_b = map(self.a_bytes.__getitem__, a), map(self.b_bytes.__getitem__, b)
-        if b"".join(spelt_a) != b"".join(spelt_b):
+        bytes_a, bytes_b, (sizes_a, sizes_b), name = self.a_bytes, self.b_bytes, self.lengths, self.names
+        if b"".join([bytes_a[t] for t in a]) != b"".join([bytes_b[t] for t in b]):
             return None
-        sizes_a, sizes_b = self.lengths
         groups, links = [], []
         i = j = k = ahead = 0  # a group takes a[i:k] and b[j:m]; A is so many bytes ahead of B
         for m, token in enumerate(b, 1):
@@ -132,7 +132,7 @@ class Aligner:
                 ahead += sizes_a[a[k]]
                 k += 1
             if not ahead:
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
+                groups.append(",".join([name[t] for t in a[i:k]]) + "|" + ",".join([name[t] for t in b[j:m]]))
                 links.append(a[k - 1] << 32 | token)
                 i, j = k, m
         return ";".join(groups), array("q", links).tobytes()
