@@ -7,7 +7,8 @@ ordinary identifiers: a token is reported when the logarithm of its likelihood
 ratio passes a margin.  The models are trained on labelled samples; by default
 these are the secrets that the patterns find in a bounded sample of documents,
 and the other long tokens there.  Random strings over the alphabets in which keys
-are written join them, as the patterns find few kinds of key.
+are written join them, as the patterns find few kinds of key, and so do paths,
+names and dates in their usual shapes, made of the words of the ordinary tokens.
 
 Null and empty texts have no secrets.  Positions are code points.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ SAMPLE = 20_000
 #: Least logarithm of the likelihood ratio, in nats.
 MARGIN = 14.0
 PRIOR = 20.0
+#: Share of characters taken to follow no rule, so that words of a language that
+#: the sample lacks don't look random.
+APART = 0.2
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabets in which keys are written: hexadecimal, base32, base62 and base64.
 ALPHABETS = ["0123456789abcdef", _LETTERS + "234567", _LETTERS + _LETTERS.lower() + "0123456789", _LETTERS + _LETTERS.lower() + "0123456789+/"]
@@ -70,13 +75,14 @@ class MarkovRatio:
     def _logs(samples: list[str]) -> np.ndarray:
         """Logarithms of transition probabilities, drawn towards how often the
         characters occur at all, as if that had been seen PRIOR times after
-        each.  Row 0 stands for the start."""
+        each, and mixed with it by APART.  Row 0 stands for the start."""
         counts = np.zeros((128, 128))
         for s in samples:
             codes = np.frombuffer(("\0" + s).encode(), np.uint8)
             np.add.at(counts, (codes[:-1], codes[1:]), 1)
         occur = counts.sum(axis=0) + 0.5
-        return np.log((counts + PRIOR * occur / occur.sum()) / (counts.sum(axis=1, keepdims=True) + PRIOR))
+        occur /= occur.sum()
+        return np.log((1 - APART) * (counts + PRIOR * occur) / (counts.sum(axis=1, keepdims=True) + PRIOR) + APART * occur)
 
     def score(self, token: str) -> float:
         codes = np.frombuffer(("\0" + token).encode(), np.uint8)
@@ -87,9 +93,8 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens, random = [], []
         for text in batch.column(0).to_pylist():
-            spans = pattern_spans(text)
-            own = [m for a, b, _ in spans for m in TOKEN.findall(text[a:b])]
-            others = [text[a:b] for a, b in other_tokens(text, spans)][:20]
+            own = [m[group] for _, pattern, group, least in PATTERNS for m in pattern.finditer(text) if len(m[group]) >= least]
+            others = [text[a:b] for a, b in other_tokens(text, pattern_spans(text))]
             tokens += own + others
             random += [True] * len(own) + [False] * len(others)
         yield pa.record_batch([pa.array(tokens, pa.string()), pa.array(random, pa.bool_())], ["token", "random"])
@@ -101,11 +106,29 @@ def random_strings(seed: int = 11, count: int = STRINGS, length: int = 32) -> li
     return ["".join(x) for a in ALPHABETS for x in np.array(list(a))[random.integers(len(a), size=(count, length))]]
 
 
+def usual_names(words: list[str], seed: int = 12, count: int = STRINGS) -> list[str]:
+    """``count`` names in each of the shapes in which paths, files, classes,
+    constants and dates are written, of up to ten letters of each word."""
+    random = np.random.default_rng(seed)
+    joined = [lambda w: "_".join(w), lambda w: "-".join(w), lambda w: "/" + "/".join(w), lambda w: "".join(x.capitalize() for x in w),
+              lambda w: w[0] + "".join(x.capitalize() for x in w[1:]), lambda w: "_".join(w).upper()]
+    names = []
+    for _ in range(count if words else 0):
+        own = [words[k][: random.integers(3, 11)].lower() for k in random.integers(len(words), size=random.integers(2, 6))]
+        names += [join(own) for join in joined]
+    for seconds in random.integers(2**31, size=count):
+        day = datetime.fromtimestamp(int(seconds), UTC)
+        names += [day.strftime(form) for form in ("%Y-%m-%d-%H-%M-%S", "%Y/%m/%d/%H/%M/%S", "%Y%m%d_%H%M%S")]
+    return names
+
+
 def train(samples: DataFrame, most: int = 100_000) -> MarkovRatio:
-    """Fit the models to rows (token, random), of which ``most`` are used, and
-    to random strings."""
-    rows = samples.limit(most).collect()
-    return MarkovRatio([t for t, r in rows if r] + random_strings(), [t for t, r in rows if not r])
+    """Fit the models to rows (token, random), of which the ``most`` with the
+    smallest hashes are used, to random strings and to names in usual shapes."""
+    rows = samples.orderBy(F.xxhash64("token"), "token").limit(most).collect()
+    ordinary = [t for t, r in rows if not r]
+    words = sorted({w for t in ordinary for w in re.findall("[A-Za-z]{3,}", t)})
+    return MarkovRatio([t for t, r in rows if r] + random_strings(), ordinary + usual_names(words))
 
 
 def labelled_tokens(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
