@@ -225,7 +225,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one text of each component, one with the smallest id
-    there; ids that are null come last.  Rows without words stay."""
+    there; ids that are null come last.  Rows without words stay.  Rows that
+    repeat both id and text are one document, whose rows stay or go together; drop
+    exact duplicates first to be left with one."""
     rows = write_table(_labelled(docs, id_column, text_column).filter("component IS NOT NULL"), "labelled")
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     first = rows.groupBy("component").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("rows")).filter("rows > 1")
