@@ -26,11 +26,13 @@ from clvspark.sources.sheets import LINE_SCHEMA, SHEET_TABLES
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_sheets_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Both sheets as a file stream, one file per micro-batch, rows in file order."""
+def read_sheets_stream(spark: SparkSession, data_dir: str, bytes_per_trigger: int = 2**30) -> DataFrame:
+    """Both sheets as a file stream, rows in file order.  A micro-batch takes files
+    by their size: every batch has a fixed cost, so a sheet of many small files
+    must not become as many batches."""
     sheets = [
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         # As a pattern the path may be a file as well as a folder of part files.
         .parquet(f"{data_dir}/{table}.parque[t]")
         for table in SHEET_TABLES.values()

@@ -11,6 +11,8 @@ import pytest
 from clvspark.config import DEFAULT
 from clvspark.operators import rfm as rf
 from clvspark.plans import rfm_jobs, streaming_jobs
+from clvspark.sources.sheets import SHEET_TABLES, read_sheet, table_path
+from clvspark.streaming import sheets_stream as ss
 from clvspark.streaming.upsert import CustomerStateStore, feed_by_day
 from tests.compare import rows
 
@@ -128,3 +130,26 @@ def test_monthly_streaming_restart(spark, small_dir, tmp_path):
     once = streaming_jobs.monthly_revenue_streaming(spark, small_dir, work_dir=work).orderBy("month").collect()
     again = streaming_jobs.monthly_revenue_streaming(spark, small_dir, work_dir=work).orderBy("month").collect()
     assert once == again
+
+
+def _in_files(spark, data, path, files):
+    for table in SHEET_TABLES.values():
+        read_sheet(spark, table_path(data, table)).repartition(files).write.parquet(table_path(str(path), table))
+    return str(path)
+
+
+def _batches(work):
+    return len([f for f in (work / "checkpoint/commits").iterdir() if f.name.isdigit()])
+
+
+def test_monthly_stream_takes_small_files_together(spark, small_dir, tmp_path):
+    want = sorted(streaming_jobs.monthly_revenue_streaming(spark, small_dir).collect())
+    folder, work = _in_files(spark, small_dir, tmp_path, 3), tmp_path / "together"
+    assert sorted(streaming_jobs.monthly_revenue_streaming(spark, folder, work_dir=str(work)).collect()) == want
+    assert _batches(work) == 1
+    # one file at a time, the batches add up to the same
+    work = tmp_path / "single"
+    updates = ss.month_updates(ss.read_sheets_stream(spark, folder, bytes_per_trigger=1))
+    ss.run_keyed_aggregate(updates, str(work / "state"), str(work / "checkpoint"), "single_files")
+    assert sorted(ss.monthly_from_state(spark, ss.latest_rows(spark, str(work / "state"), ["month", "invoice"])).collect()) == want
+    assert _batches(work) == 3
