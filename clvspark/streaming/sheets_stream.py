@@ -67,10 +67,8 @@ def latest_rows(spark: SparkSession, table_path: str, keys: list[str]) -> DataFr
     """Per key, the row written by the latest epoch."""
     df = spark.read.parquet(table_path)
     value_cols = [c for c in df.columns if c not in keys and c != "epoch"]
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), F.col("epoch")).alias("_v")
-    )
-    return latest.select(*keys, "_v.*")
+    # Column by column, as Spark can hash plain values but must sort for structs; a key has one row per epoch.
+    return df.groupBy(*keys).agg(*(F.max_by(c, "epoch").alias(c) for c in value_cols))
 
 
 def invoice_updates(stream: DataFrame, periods: Periods) -> DataFrame:

@@ -153,3 +153,9 @@ def test_monthly_stream_takes_small_files_together(spark, small_dir, tmp_path):
     ss.run_keyed_aggregate(updates, str(work / "state"), str(work / "checkpoint"), "single_files")
     assert sorted(ss.monthly_from_state(spark, ss.latest_rows(spark, str(work / "state"), ["month", "invoice"])).collect()) == want
     assert _batches(work) == 3
+
+
+def test_rfm_stream_takes_small_files_together(spark, small_dir, tmp_path):
+    got = _rfm_rows(streaming_jobs.rfm_streaming(spark, _in_files(spark, small_dir, tmp_path, 3), work_dir=str(tmp_path / "stream")))
+    assert got == _rfm_rows(rfm_jobs.calibration_rfm(spark, small_dir).select(*rf.RFM_COLUMNS))
+    assert _batches(tmp_path / "stream") == 1
