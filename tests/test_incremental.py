@@ -159,3 +159,11 @@ def test_rfm_stream_takes_small_files_together(spark, small_dir, tmp_path):
     got = _rfm_rows(streaming_jobs.rfm_streaming(spark, _in_files(spark, small_dir, tmp_path, 3), work_dir=str(tmp_path / "stream")))
     assert got == _rfm_rows(rfm_jobs.calibration_rfm(spark, small_dir).select(*rf.RFM_COLUMNS))
     assert _batches(tmp_path / "stream") == 1
+
+
+def test_segment_stream_takes_small_files_together(spark, small_dir, tmp_path):
+    spark.read.parquet(table_path(small_dir, "bgnbd_params")).write.parquet(table_path(str(tmp_path), "bgnbd_params"))
+    folder = _in_files(spark, small_dir, tmp_path, 3)
+    got, want = (streaming_jobs.segment_moves_streaming(spark, d, work_dir=str(tmp_path / w)) for d, w in ((folder, "many"), (small_dir, "one")))
+    assert {x[:4] for x in got.collect()} == {x[:4] for x in want.collect()}
+    assert _batches(tmp_path / "many") == 1
