@@ -50,7 +50,7 @@ def net_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase history without reversed sales, from the merged sheets.  The
     cancellations that match no sale are written beside it as ``unmatched``."""
     sheets = [read_sheet(spark, table_path(data_dir, table)) for table in SHEET_TABLES.values()]
-    sales, unmatched = net_sales(stored(cl.merge_overlapping(*sheets), "merged_lines").select(*LINE_COLUMNS, "copies"))
+    sales, unmatched = net_sales(cl.merge_overlapping(*sheets).select(*LINE_COLUMNS, "copies"))
     path = write_table(unmatched, output_path(spark, "unmatched_cancellations"))
     log.info("cancelled units that match no sale: %s; lines in %s", read_back(spark, path).agg(F.sum("unmatched")).first()[0], path)
     return sales

@@ -8,8 +8,10 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from clvspark.operators.clean import merge_overlapping
-from clvspark.operators.netting import net_sales
+from clvspark.operators.netting import net_sales, settle
 from clvspark.plans import cleaning, models, streaming_jobs
 from clvspark.sources.sheets import LINE_SCHEMA
 
@@ -56,6 +58,15 @@ def test_cancelled_units_come_off_the_latest_sales(spark):
     assert unmatched.groupBy().sum("unmatched").first()[0] == missing > 0
 
 
+def test_a_long_history_is_settled_without_looking_ahead_from_every_line(spark):
+    sales = [(str(i), "A", None, 2, FIRST + dt.timedelta(minutes=i), Decimal("1.00"), 1, "Here") for i in range(3000)]
+    cancelled = [(f"C{i}", "A", None, -3, FIRST + dt.timedelta(minutes=i), Decimal("1.00"), 1, "Here") for i in range(2000, 3000)]
+    settled = settle(spark.createDataFrame([*sales, *cancelled], LINE_SCHEMA).withColumn("copies", F.lit(1).cast("long")))
+    # a frame that ends with the partition is worked out anew for every row
+    assert "unboundedfollowing" not in settled._jdf.queryExecution().toString().lower()
+    assert settled.agg(F.sum("left"), F.sum("unmatched")).first()[:] == (3000, 0)
+
+
 def test_units_left_never_lack_more_than_was_cancelled(spark, odd_dir):
     merged = cleaning.merge_overlapping_sheets(spark, odd_dir)
     sold = cleaning.cl.clean(merged).groupBy().sum("quantity").first()[0]
