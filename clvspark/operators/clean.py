@@ -96,15 +96,25 @@ def clean(raw: DataFrame) -> DataFrame:
 
 
 def merge_overlapping(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Every different line of two overlapping sheets with the ``copies`` to
-    keep: as many as the sheet with more of them has.
+    """The lines of two overlapping sheets with the ``copies`` to keep: of every
+    different line, as many as the sheet with more of them has.
 
     A line that both sheets exported is one line, and one that stands twice in a
     sheet is two.  Lines are the same if all columns are equal, NULL to NULL.
-    ``lines_in`` and ``left_out`` count what came and what was taken for double."""
+    ``lines_in`` and ``left_out`` count what came and what was taken for double.
+
+    Equal lines have equal dates, so only lines of days that stand in both sheets are
+    compared; all others pass as they are, each a row of its own."""
     labelled = first.select(*LINE_COLUMNS, F.lit(0).alias("_sheet")).unionByName(second.select(*LINE_COLUMNS, F.lit(1).alias("_sheet")))
+    day = F.to_date("invoice_date")
+    days = labelled.groupBy(day.alias("_day")).agg(F.min("_sheet").alias("_first"), F.max("_sheet").alias("_last")).filter("_first < _last")
+    days, in_both = F.broadcast(days.select("_day")), day.eqNullSafe(F.col("_day"))
     m, n = F.count_if(F.col("_sheet") == 0), F.count_if(F.col("_sheet") == 1)
-    return labelled.groupBy(*LINE_COLUMNS).agg(F.greatest(m, n).alias("copies"), F.least(m, n).alias("left_out"), (m + n).alias("lines_in"))
+    compared = labelled.join(days, in_both, "left_semi").groupBy(*LINE_COLUMNS).agg(
+        F.greatest(m, n).alias("copies"), F.least(m, n).alias("left_out"), (m + n).alias("lines_in"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    others = labelled.join(days, in_both, "left_anti").select(*LINE_COLUMNS, one.alias("copies"), none.alias("left_out"), one.alias("lines_in"))
+    return others.unionByName(compared)
 
 
 def repeated(counted: DataFrame, copies: str, at_once: int = 10_000) -> DataFrame:

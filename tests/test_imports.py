@@ -89,3 +89,13 @@ def test_lines_in_both_sheets_count_once(spark):
     n = merged.agg(F.sum("lines_in"), F.sum("copies"), F.sum("left_out")).first()
     assert n[0] == sum(a.values()) + sum(b.values()) == n[1] + n[2]
     assert cl.merge_overlapping(first, first).agg(F.sum("copies")).first()[0] == sum(a.values())
+
+
+def test_only_days_in_both_sheets_are_compared(spark):
+    day = [None, *(dt.datetime(2010, 12, d, 9) for d in range(1, 5))]
+    line = lambda d: ("1", "A", None, 1, d, Decimal("1.00"), None, "Nowhere")
+    first = spark.createDataFrame([line(day[i]) for i in (0, 1, 1, 2, 2, 2)], LINE_SCHEMA)
+    second = spark.createDataFrame([line(day[i]) for i in (0, 0, 2, 2, 3, 3, 4)], LINE_SCHEMA)
+    merged = cl.merge_overlapping(first, second).collect()
+    found = Counter((day.index(r.invoice_date), r.copies, r.left_out, r.lines_in) for r in merged)
+    assert found == {(0, 2, 1, 3): 1, (2, 3, 2, 5): 1, (1, 1, 0, 1): 2, (3, 1, 0, 1): 2, (4, 1, 0, 1): 1}
