@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clvspark.session import output_path
 
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+#: Folders that a task writes to at once; for rows of any more, it falls back to sorting.
+OPEN_FILES = 60
+
 
 def write_table(
     df: DataFrame,
@@ -18,11 +22,19 @@ def write_table(
     max_records_per_file: int | None = None,
 ) -> str:
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return path
+    # A task keeps a file open per folder.  With one file at a time, Spark would first sort all of the task's rows.
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES_CONF)
+    conf.set(OPEN_FILES_CONF, OPEN_FILES)
+    try:
+        writer.partitionBy(*partition_by).parquet(path)
+    finally:
+        conf.set(OPEN_FILES_CONF, before)
     return path
 
 
