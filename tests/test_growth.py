@@ -38,7 +38,7 @@ def _sheets(spark, folder, rows):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [cleaning.export_clean_by_month])
+@pytest.mark.parametrize("job", [cleaning.export_clean_by_month, rfm_jobs.calibration_rfm])
 def test_partitioned_tables_are_written_without_a_sort(spark, small_dir, monkeypatch, job):
     before, partitioned, seen = spark.conf.get(OPEN_FILES_CONF), DataFrameWriter.partitionBy, []
 
