@@ -2,9 +2,10 @@
 
 Every feature is a per-customer aggregate; the pieces are keyed by
 customer_id and joined, so Spark can keep one hash partitioning on
-customer_id across the joins.  The lines are read once: they are first
-reduced to one row per (customer, invoice, timestamp, stock code), written,
-and the RFM columns and all features come from that table.
+customer_id across the joins.  The lines are reduced to one row per (customer,
+invoice, timestamp) before any shuffle and written; the RFM columns and most
+features come from that small table.  Only the counts of products need a row per
+line, and those rows carry no more than the three keys.
 Gaps use one row per distinct invoice timestamp, never one per line.
 """
 
@@ -30,27 +31,22 @@ TREND_ORIGIN = dt.datetime(2010, 1, 1)
 def customer_features(lines: DataFrame, end: dt.datetime) -> DataFrame:
     """Features of every customer with T > 0 from its clean ``lines``, which all
     come before ``end`` or on its day, with its first and last purchase."""
-    keyed = stored(
-        lines.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "invoice", "invoice_date", "stock_code")
-        .agg(F.sum("quantity").alias("_q"), F.sum("total_price").alias("_v"), F.count(F.lit(1)).alias("_n")),
-        "customer_products",
+    lines = lines.filter(F.col("customer_id").isNotNull())
+    invoices = stored(
+        lines.groupBy("customer_id", "invoice", "invoice_date")
+        .agg(F.sum("total_price").cast("decimal(28,2)").alias("invoice_value"), F.sum("quantity").alias("_units")),
+        "invoices",
     )
-    basket = keyed.groupBy("customer_id").agg(
-        F.count_distinct("stock_code").cast("bigint").alias("n_products"),
-        F.sum("_q").alias("_units"),
-    )
-    per_invoice = (
-        keyed.filter(F.col("invoice").isNotNull())
-        .groupBy("customer_id", "invoice")
-        .agg(F.count_distinct("stock_code").alias("_k"))
-        .groupBy("customer_id")
-        .agg(F.avg(F.col("_k").cast("double")).alias("products_per_invoice"))
-    )
-    rollup = (
-        keyed.filter(F.col("invoice").isNotNull())
-        .groupBy("customer_id", "invoice", "invoice_date")
-        .agg(F.sum("_v").cast("decimal(28,2)").alias("invoice_value"))
+    rollup = invoices.filter(F.col("invoice").isNotNull())
+    units = invoices.groupBy("customer_id").agg(F.sum("_units").alias("_units"))
+    # One shuffle, by customer and product, serves both counts: a product counts once
+    # for its customer, and once for each of the customer's invoices that have it.
+    products = (
+        lines.select("customer_id", "stock_code", "invoice").repartition("customer_id", "stock_code")
+        .groupBy("customer_id", "stock_code", "invoice").agg(F.lit(1).alias("_one"))
+        .groupBy("customer_id", "stock_code").agg(F.count("invoice").alias("_on"))
+        .filter(F.col("stock_code").isNotNull())
+        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_products"), F.sum("_on").alias("_on_invoices"))
     )
     fit = fit_input(rfm_from_rollup(rollup, end), "first_purchase", "last_purchase", "total_invoices")
     # A slope doesn't depend on where time begins: any fixed date will do.
@@ -73,8 +69,8 @@ def customer_features(lines: DataFrame, end: dt.datetime) -> DataFrame:
     )
     enough = (F.col("_n_gaps") >= 2) & (F.col("_gm") != 0)
     out = (
-        fit.join(basket, "customer_id", "left")
-        .join(per_invoice, "customer_id", "left")
+        fit.join(units, "customer_id", "left")
+        .join(products, "customer_id", "left")
         .join(trend, "customer_id", "left")
         .join(gaps, "customer_id", "left")
     )
@@ -82,7 +78,7 @@ def customer_features(lines: DataFrame, end: dt.datetime) -> DataFrame:
         "customer_id", "x", "t", "m",
         F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products"),
         safe_div(F.col("_units").cast("double"), F.col("total_invoices").cast("double")).alias("units_per_invoice"),
-        "products_per_invoice",
+        (F.coalesce("_on_invoices", F.lit(0)) / F.col("total_invoices")).alias("products_per_invoice"),
         "spend_trend",
         F.when(enough, F.col("_gm")).alias("gap_mean_days"),
         F.when(enough, F.col("_gs") / F.col("_gm")).alias("gap_cv"),

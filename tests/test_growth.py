@@ -38,6 +38,15 @@ def _sheets(spark, folder, rows):
     return str(folder)
 
 
+def test_features_write_a_row_per_invoice_not_per_product(spark, output):
+    rows = [*(_line("1", str(i)) for i in range(50)), *(_line("2", str(i), day=9) for i in range(40, 60)), _line(None, "only here"), _line("3", None, day=12)]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA).withColumn("total_price", F.col("price").cast("decimal(18,2)"))
+    got = customer_features(lines, DEFAULT.periods.calibration_end).first()
+    assert (got.n_products, got.products_per_invoice, got.units_per_invoice) == (61, pytest.approx(70 / 3), pytest.approx(72 / 3))
+    written = [spark.read.parquet(str(table)).count() for table in output.glob("run-*/*")]
+    assert written == [4]
+
+
 @pytest.mark.parametrize("job", [cleaning.export_clean_by_month, rfm_jobs.calibration_rfm])
 def test_partitioned_tables_are_written_without_a_sort(spark, small_dir, monkeypatch, job):
     before, partitioned, seen = spark.conf.get(OPEN_FILES_CONF), DataFrameWriter.partitionBy, []
