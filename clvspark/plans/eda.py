@@ -81,8 +81,13 @@ def describe_rfm_approx(spark: SparkSession, data_dir: str, config: JobConfig =
 
 
 def repeat_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines of customers with two or more purchases.
+
+    The customers are written first.  Few of them are then sent to all lines, which
+    stay where they are; with many, Spark can split the lines of a large account over
+    tasks, which it can't do if the other side of the join is still being counted."""
     inp = Inputs(spark, data_dir)
-    return inp.clean.join(_repeat_ids(inp), "customer_id", "left_semi").select(*inp.clean.columns)
+    return inp.clean.join(stored(_repeat_ids(inp), "repeat_customers"), "customer_id", "left_semi").select(*inp.clean.columns)
 
 
 def _histogram(df: DataFrame, column: str, bins: int, cap: float | None = None) -> DataFrame:

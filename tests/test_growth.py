@@ -59,3 +59,21 @@ def test_partitioned_tables_are_written_without_a_sort(spark, small_dir, monkeyp
     job(spark, small_dir)
     assert len(seen) == 1 and seen[0] >= 26  # the months of two sheets, and lines without a date
     assert spark.conf.get(OPEN_FILES_CONF) == before
+
+
+def test_lines_of_a_large_account_are_split_over_tasks(spark, tmp_path):
+    rows = [_line(str(i % 50), f"{i * 7919 % 100_003:06d}") for i in range(40_000)]
+    rows += [_line(f"{c}-{i}", "A", customer=c) for c in range(2, 400) for i in range(2)] + [_line("once", "A", customer=999)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    folder = _sheets(spark, tmp_path, rows)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = eda.repeat_customer_rows(spark, folder).withColumn("task", F.spark_partition_id())
+        got = got.collect()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+    assert len(got) == len(rows) - 1
+    assert len({r.task for r in got if r.customer_id == 1}) > 1
