@@ -41,8 +41,11 @@ def customer_features(lines: DataFrame, end: dt.datetime) -> DataFrame:
     units = invoices.groupBy("customer_id").agg(F.sum("_units").alias("_units"))
     # One shuffle, by customer and product, serves both counts: a product counts once
     # for its customer, and once for each of the customer's invoices that have it.
+    # Keys pack so well that partitions merged by their size would outgrow a task's
+    # memory, hence the fixed number.
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     products = (
-        lines.select("customer_id", "stock_code", "invoice").repartition("customer_id", "stock_code")
+        lines.select("customer_id", "stock_code", "invoice").repartition(parts, "customer_id", "stock_code")
         .groupBy("customer_id", "stock_code", "invoice").agg(F.lit(1).alias("_one"))
         .groupBy("customer_id", "stock_code").agg(F.count("invoice").alias("_on"))
         .filter(F.col("stock_code").isNotNull())

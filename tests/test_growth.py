@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clvspark.config import DEFAULT
 from clvspark.operators.features import customer_features
-from clvspark.plans import cleaning, eda, rfm_jobs
+from clvspark.plans import churn, cleaning, eda, rfm_jobs
 from clvspark.session import OUTPUT_CONF
 from clvspark.sources.sheets import LINE_SCHEMA
 from clvspark.sources.tables import OPEN_FILES_CONF
@@ -47,6 +48,17 @@ def test_features_write_a_row_per_invoice_not_per_product(spark, output):
     assert written == [4]
 
 
+@pytest.mark.parametrize("job", [
+    churn.score_current_base,
+])
+def test_churn_jobs_write_no_row_per_product(spark, small_dir, output, monkeypatch, job):
+    monkeypatch.setattr(churn.clf, "train", partial(churn.clf.train, max_iter=1))  # the tables are the same, and sooner there
+    sales = rfm_jobs.observation_window(spark, small_dir).select("customer_id", "invoice", "invoice_date").distinct().count()
+    job(spark, small_dir)
+    written = [spark.read.parquet(str(table)).count() for table in output.glob("run-*/*")]
+    assert written and max(written) <= sales
+
+
 @pytest.mark.parametrize("job", [cleaning.export_clean_by_month, rfm_jobs.calibration_rfm])
 def test_partitioned_tables_are_written_without_a_sort(spark, small_dir, monkeypatch, job):
     before, partitioned, seen = spark.conf.get(OPEN_FILES_CONF), DataFrameWriter.partitionBy, []
