@@ -54,6 +54,7 @@ def test_features_write_a_row_per_invoice_not_per_product(spark, output):
     churn.risk_deciles,
     churn.approach_deciles,
     churn.churn_scoring_job,
+    churn.feature_set_comparison,
 ])
 def test_churn_jobs_write_no_row_per_product(spark, small_dir, output, monkeypatch, job):
     monkeypatch.setattr(churn.clf, "train", partial(churn.clf.train, max_iter=1))  # the tables are the same, and sooner there
