@@ -56,6 +56,7 @@ def test_features_write_a_row_per_invoice_not_per_product(spark, output):
     churn.churn_scoring_job,
     churn.feature_set_comparison,
     churn.churn_risk,
+    churn.feature_importance,
 ])
 def test_churn_jobs_write_no_row_per_product(spark, small_dir, output, monkeypatch, job):
     monkeypatch.setattr(churn.clf, "train", partial(churn.clf.train, max_iter=1))  # the tables are the same, and sooner there
