@@ -34,14 +34,6 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return F.floor(elapsed_micros(start, end) / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
 
-def _floor_div_long(n: Column, d: Column) -> Column:
-    """Exact floor(n / d) for BIGINT n >= 0 and d > 0: a double estimate,
-    corrected by one unit either way."""
-    q0 = F.floor(n.cast("double") / d.cast("double")).cast("bigint")
-    q1 = F.when(q0 * d > n, q0 - 1).otherwise(q0)
-    return F.when((q1 + 1) * d <= n, q1 + 1).otherwise(q1)
-
-
 def ratio_half_even(num: Column, den: Column, digits: int, num_scale: int = 0) -> Column:
     """Exact num/den rounded half-to-even at ``digits`` decimals, as DOUBLE.
 
@@ -51,7 +43,7 @@ def ratio_half_even(num: Column, den: Column, digits: int, num_scale: int = 0) -
     n = (num * F.lit(10**num_scale)).cast("bigint") * F.lit(10**digits)
     d = den.cast("bigint") * F.lit(10**num_scale)
     d = F.when(d > 0, d)
-    q = _floor_div_long(n, d)
+    q = F.call_function("div", n, d)
     twice = (n - q * d) * 2
     up = (twice > d) | ((twice == d) & (F.pmod(q, F.lit(2)) == 1))
     rounded = q + F.when(up, 1).otherwise(0)

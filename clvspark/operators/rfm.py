@@ -73,6 +73,15 @@ def invoice_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def invoice_months(lines: DataFrame) -> DataFrame:
+    """First and last time (``lo``, ``hi``) per customer, invoice and month, named by its last day."""
+    return (
+        lines.filter(F.col("invoice").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "invoice", F.last_day(F.to_date("invoice_date")).alias("month"))
+        .agg(F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi"))
+    )
+
+
 def _rfm_columns(
     first: Column, last: Column, n_invoices: Column, value_sum: Column, n_rollup: Column,
     end: dt.datetime, unit_days: int,
@@ -225,6 +234,7 @@ __all__ = [
     "fit_input",
     "holdout",
     "holdout_actuals",
+    "invoice_months",
     "invoice_rollup",
     "observation_window",
     "period_label",

@@ -19,7 +19,7 @@ from clvspark.functions.numeric import elapsed_days, elapsed_micros, ratio_half_
 from clvspark.operators import scoring as sc
 from clvspark.operators.fit import FitResult, maximize, maximize_each
 from clvspark.operators.ranking import exact_quantiles, ordered_index
-from clvspark.operators.rfm import fit_input, invoice_rollup, repeat_spend
+from clvspark.operators.rfm import fit_input, invoice_months, invoice_rollup, repeat_spend
 from clvspark.plans.inputs import Inputs
 from clvspark.session import output_path
 from clvspark.sources.params import BgNbdParams, GammaGammaParams, load_bgnbd_params, load_gamma_gamma_params, save_params
@@ -467,48 +467,42 @@ def compare_approaches(spark: SparkSession, data_dir: str, config: JobConfig = D
 def health_snapshots(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """RFM and p_alive as of every month end, with the month-on-month change."""
     inp = Inputs(spark, data_dir, config)
-    return month_end_snapshots(inp.calibration_lines, inp.periods, inp.bgnbd)
+    return month_end_snapshots(invoice_months(inp.calibration_lines), inp.periods, inp.bgnbd)
 
 
-def month_end_snapshots(lines: DataFrame, periods: Periods, params: BgNbdParams) -> DataFrame:
-    """RFM and p_alive as of every month end from calibration lines, or from
-    their invoices.
+def month_end_snapshots(months: DataFrame, periods: Periods, params: BgNbdParams) -> DataFrame:
+    """RFM and p_alive as of every month end from the ``invoice_months`` of the
+    calibration lines.
 
-    Lines are reduced to (customer, month) activity first: invoices counted
-    in the month of their first line, the latest purchase per month.  Each
-    customer then gets one row per month end from its first month on, and
-    running sums/maxima over at most one row per month give the as-of
-    state, so no snapshot rescans the lines.
+    They are written once and reduced to one row per customer and month of
+    activity.  Running totals over the active months give a customer's state,
+    which holds until the month before the next active one: only then does every
+    month end get its row.
     """
-    first_asof = dt.date(periods.window_start.year, periods.window_start.month, 1)
     last_asof = periods.calibration_end.date()
-    lines = lines.filter(F.col("invoice").isNotNull())
-    month = F.last_day(F.to_date(F.col("invoice_date")))
-    inv = lines.groupBy("customer_id", "invoice").agg(F.min("invoice_date").alias("d"))
-    new_inv = inv.groupBy("customer_id", F.last_day(F.to_date("d")).alias("as_of_d")).agg(F.count(F.lit(1)).alias("new_inv"))
-    act = lines.groupBy("customer_id", month.alias("as_of_d")).agg(
-        F.min("invoice_date").alias("lo"), F.max("invoice_date").alias("hi")
+    months = stored(months.filter(F.col("month") <= F.last_day(F.lit(last_asof))), "invoice_months")
+    # An invoice counts in the month of its first line only.
+    begun = months.groupBy("customer_id", "invoice").agg(F.min("month").alias("month"), F.min("lo").alias("lo"))
+    activity = (
+        months.select("customer_id", "month", "lo", "hi", F.lit(0).alias("new"))
+        .unionByName(begun.select("customer_id", "month", "lo", F.col("lo").alias("hi"), F.lit(1).alias("new")))
+        .groupBy("customer_id", "month").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("new").alias("new"))
     )
-    activity = act.join(new_inv, ["customer_id", "as_of_d"], "full")
-    starts = activity.groupBy("customer_id").agg(F.min("as_of_d").alias("m0"), F.min("lo").alias("first"))
-    last_d = F.lit(last_asof)
-    months = starts.filter(F.col("m0") <= last_d).select(
-        "customer_id", "first",
-        F.explode(F.sequence(F.trunc("m0", "month"), F.trunc(last_d, "month"), F.expr("INTERVAL 1 MONTH"))).alias("m"),
-    ).select("customer_id", "first", F.last_day("m").alias("as_of_d")).filter(F.col("as_of_d") >= F.lit(first_asof))
-    grid = months.join(activity, ["customer_id", "as_of_d"], "left")
-    w = Window.partitionBy("customer_id").orderBy("as_of_d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    state = grid.select(
-        "customer_id", "first", "as_of_d",
-        F.sum(F.coalesce("new_inv", F.lit(0))).over(w).alias("n_inv"),
-        F.max("hi").over(w).alias("last"),
-    )
-    as_of = F.to_timestamp_ntz(F.col("as_of_d").cast("string"))
-    snap = state.filter(F.col("n_inv") > 0).select(
-        "customer_id", as_of.alias("as_of"), (F.col("n_inv") - 1).cast("bigint").alias("x"),
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = activity.select(
+        "customer_id", "month", F.min("lo").over(so_far).alias("first"), F.max("hi").over(so_far).alias("last"),
+        F.sum("new").over(so_far).alias("n_inv"), F.lead("month").over(by_month).alias("next"),
+    ).filter(F.last_day(F.to_date("first")) <= F.lit(last_asof))
+    until = F.coalesce(F.add_months(F.trunc("next", "month"), -1), F.trunc(F.lit(last_asof), "month"))
+    held = state.select(
+        "customer_id", "first", (F.col("n_inv") - 1).cast("bigint").alias("x"),
         ratio_half_even(elapsed_days(F.col("first"), F.col("last")), F.lit(7), 2).alias("recency"),
-        elapsed_days(F.col("first"), as_of).alias("t_days"),
-    ).filter(F.col("t_days") > 0)
+        F.explode(F.sequence(F.trunc("month", "month"), until, F.expr("INTERVAL 1 MONTH"))).alias("m"),
+    )
+    as_of = F.last_day("m").cast("timestamp_ntz")
+    snap = held.select("customer_id", as_of.alias("as_of"), "x", "recency", elapsed_days(F.col("first"), as_of).alias("t_days"))
+    snap = snap.filter(F.col("t_days") > 0)
     snap = snap.withColumn("T", ratio_half_even(F.col("t_days"), F.lit(7), 2)).withColumn(
         "t", F.least("recency", "T")
     )
@@ -516,7 +510,7 @@ def month_end_snapshots(lines: DataFrame, periods: Periods, params: BgNbdParams)
     wc = Window.partitionBy("customer_id").orderBy("as_of")
     prev_p = F.lag("p_alive").over(wc)
     prev_at = F.lag("as_of").over(wc)
-    expected_prev = F.to_timestamp_ntz(F.last_day(F.add_months(F.to_date("as_of"), -1)).cast("string"))
+    expected_prev = F.last_day(F.add_months(F.to_date("as_of"), -1)).cast("timestamp_ntz")
     return snap.select(
         "customer_id", "as_of", "x", "t", "T", "p_alive",
         F.when(prev_at == expected_prev, F.col("p_alive") - prev_p).alias("p_alive_change"),

@@ -11,21 +11,16 @@ from clvspark.session import output_path
 from clvspark.streaming import sheets_stream as ss
 
 
-def _streamed_invoices(inp: Inputs, work_dir: str | None, name: str) -> DataFrame:
-    """Calibration invoices (customer, invoice, timestamp) with their values,
-    kept by a stream that resumes from the checkpoint in ``work_dir``."""
-    base = work_dir or output_path(inp.spark, name)
-    updates = ss.invoice_updates(ss.read_sheets_stream(inp.spark, inp.data_dir), inp.periods)
-    ss.run_keyed_aggregate(updates, f"{base}/invoice_state", f"{base}/checkpoint", name)
-    return ss.latest_rows(inp.spark, f"{base}/invoice_state", ["customer_id", "invoice", "invoice_date"])
-
-
 def rfm_streaming(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT,
                   work_dir: str | None = None) -> DataFrame:
     """Weekly calibration RFM from the sheets read as a stream.  Rerunning with
     the same ``work_dir`` resumes from its checkpoint."""
     inp = Inputs(spark, data_dir, config)
-    return ss.rfm_from_invoice_state(_streamed_invoices(inp, work_dir, "rfm_streaming"), inp.periods)
+    base = work_dir or output_path(spark, "rfm_streaming")
+    updates = ss.invoice_updates(ss.read_sheets_stream(spark, data_dir), inp.periods)
+    ss.run_keyed_aggregate(updates, f"{base}/invoice_state", f"{base}/checkpoint", "rfm_streaming")
+    state = ss.latest_rows(spark, f"{base}/invoice_state", ["customer_id", "invoice", "invoice_date"])
+    return ss.rfm_from_invoice_state(state, inp.periods)
 
 
 def segment_moves_streaming(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT,
@@ -34,7 +29,11 @@ def segment_moves_streaming(spark: SparkSession, data_dir: str, config: JobConfi
     the sheets read as a stream.  An invoice keyed late corrects every month that
     it bears on, as months are worked out from the stream's current invoices."""
     inp = Inputs(spark, data_dir, config)
-    snapshots = month_end_snapshots(_streamed_invoices(inp, work_dir, "segment_moves_streaming"), inp.periods, inp.bgnbd)
+    base = work_dir or output_path(spark, "segment_moves_streaming")
+    updates = ss.activity_updates(ss.read_sheets_stream(spark, data_dir), inp.periods)
+    ss.run_keyed_aggregate(updates, f"{base}/activity_state", f"{base}/activity_checkpoint", "segment_moves_streaming")
+    state = ss.latest_rows(spark, f"{base}/activity_state", ["customer_id", "invoice", "month"])
+    snapshots = month_end_snapshots(state, inp.periods, inp.bgnbd)
     return segment_moves(snapshots, config.segmentation.gone_below, config.segmentation.at_risk_below)
 
 

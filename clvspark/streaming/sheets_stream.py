@@ -51,7 +51,10 @@ def _epoch_sink(path: str):
 def run_keyed_aggregate(updates: DataFrame, table_path: str, checkpoint: str, name: str) -> None:
     """Run a streaming aggregation to completion (available-now trigger).  Its
     state grows with the invoices, so it is kept on disk, not in the heap."""
-    updates.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    conf = updates.sparkSession.conf
+    conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Keeping count of the state's rows, which nobody reads here, takes a lookup per update.
+    conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(_epoch_sink(table_path))
@@ -81,6 +84,12 @@ def invoice_updates(stream: DataFrame, periods: Periods) -> DataFrame:
     )
 
 
+def activity_updates(stream: DataFrame, periods: Periods) -> DataFrame:
+    """Clean calibration lines -> running first and last time of every invoice in
+    every month.  No sums of money are kept."""
+    return rf.invoice_months(rf.calibration(rf.observation_window(cl.clean(stream), periods), periods))
+
+
 def month_updates(stream: DataFrame) -> DataFrame:
     """Clean dated lines -> running (month, invoice) revenue."""
     lines = cl.clean(stream).filter(F.col("invoice_date").isNotNull())

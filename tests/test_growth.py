@@ -11,9 +11,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clvspark.config import DEFAULT
+from clvspark.operators import rfm as rf
 from clvspark.operators.features import customer_features
-from clvspark.plans import churn, cleaning, eda, rfm_jobs
+from clvspark.plans import churn, cleaning, eda, models, rfm_jobs, streaming_jobs
 from clvspark.session import OUTPUT_CONF
+from clvspark.sources.params import BgNbdParams
 from clvspark.sources.sheets import LINE_SCHEMA
 from clvspark.sources.tables import OPEN_FILES_CONF
 
@@ -96,3 +98,18 @@ def test_lines_of_a_large_account_are_split_over_tasks(spark, tmp_path):
             spark.conf.unset(k)
     assert len(got) == len(rows) - 1
     assert len({r.task for r in got if r.customer_id == 1}) > 1
+
+
+@pytest.mark.parametrize("job", [models.health_snapshots, streaming_jobs.segment_moves_streaming])
+def test_month_ends_read_lines_and_stream_state_once(spark, small_dir, job):
+    # what is returned comes from the invoices' months alone, which were written in one pass
+    tables = {file.split("/")[-2].rsplit("-", 1)[0] for file in job(spark, small_dir).inputFiles()}
+    assert tables == {"invoice_months"}
+
+
+def test_month_ends_of_an_invoice_keyed_in_two_months(spark):
+    rows = [_line("1", "A"), _line("1", "B", day=70), _line("2", "A", day=70), _line("3", "A", day=150)]
+    months = rf.invoice_months(spark.createDataFrame(rows, LINE_SCHEMA))
+    got = models.month_end_snapshots(months, DEFAULT.periods, BgNbdParams(1.0, 10.0, 1.0, 3.0)).orderBy("as_of").collect()
+    assert [(r.as_of.month, r.x, r.t) for r in got] == [
+        (3, 0, 0.0), (4, 0, 0.0), (5, 1, 10.0), (6, 1, 10.0), (7, 2, 21.43), (8, 2, 21.43), (9, 2, 21.43), (10, 2, 21.43)]
