@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -165,8 +167,16 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, config: JobConfig
         "customer_id", (F.col("actual_purchases_holdout") == 0).cast("int").alias("lapsed"))
     half = F.pmod(F.xxhash64("customer_id"), F.lit(2))
 
+    def trained(name: str, k: int) -> clf.TrainedModel:
+        return clf.train(labelled.filter(half != k), features=FEATURE_SETS[name])
+
+    # A training is a long row of short jobs that leave most cores idle, so all six run side by side.
+    runs = [(name, k) for name in FEATURE_SETS for k in (0, 1)]
+    with ThreadPoolExecutor(len(runs)) as pool:
+        classifier = dict(zip(runs, pool.map(inheritable_thread_target(spark)(trained), *zip(*runs))))
+
     def compared(name: str) -> DataFrame:
-        parts = [clf.score(clf.train(labelled.filter(half != k), features=FEATURE_SETS[name]), labelled.filter(half == k)) for k in (0, 1)]
+        parts = [clf.score(classifier[name, k], labelled.filter(half == k)) for k in (0, 1)]
         scored = stored(parts[0].unionByName(parts[1]).select("customer_id", "risk", "label").join(lapsed, "customer_id"), f"risks-by-{name}")
         areas = [F.lit(models.auc(scored.select(F.col(truth).alias("truth"), F.col("risk").alias("score")))).cast("double").alias(f"auc_{column}")
                  for truth, column in (("label", "label"), ("lapsed", "holdout"))]

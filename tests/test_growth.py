@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from decimal import Decimal
 from functools import partial
 
@@ -113,3 +114,14 @@ def test_month_ends_of_an_invoice_keyed_in_two_months(spark):
     got = models.month_end_snapshots(months, DEFAULT.periods, BgNbdParams(1.0, 10.0, 1.0, 3.0)).orderBy("as_of").collect()
     assert [(r.as_of.month, r.x, r.t) for r in got] == [
         (3, 0, 0.0), (4, 0, 0.0), (5, 1, 10.0), (6, 1, 10.0), (7, 2, 21.43), (8, 2, 21.43), (9, 2, 21.43), (10, 2, 21.43)]
+
+
+def test_feature_sets_are_trained_side_by_side(spark, small_dir, monkeypatch):
+    together, train = threading.Barrier(6), churn.clf.train
+
+    def waiting(*args, **settings):
+        together.wait(timeout=100)  # raises an error unless all six trainings get here
+        return train(*args, max_iter=1, **settings)
+
+    monkeypatch.setattr(churn.clf, "train", waiting)
+    assert {r.feature_set for r in churn.feature_set_comparison(spark, small_dir).select("feature_set").distinct().collect()} == set(churn.FEATURE_SETS)
