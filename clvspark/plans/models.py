@@ -467,20 +467,20 @@ def compare_approaches(spark: SparkSession, data_dir: str, config: JobConfig = D
 def health_snapshots(spark: SparkSession, data_dir: str, config: JobConfig = DEFAULT) -> DataFrame:
     """RFM and p_alive as of every month end, with the month-on-month change."""
     inp = Inputs(spark, data_dir, config)
-    return month_end_snapshots(invoice_months(inp.calibration_lines), inp.periods, inp.bgnbd)
+    return month_end_snapshots(stored(invoice_months(inp.calibration_lines), "invoice_months"), inp.periods, inp.bgnbd)
 
 
 def month_end_snapshots(months: DataFrame, periods: Periods, params: BgNbdParams) -> DataFrame:
-    """RFM and p_alive as of every month end from the ``invoice_months`` of the
-    calibration lines.
+    """RFM and p_alive as of every month end from a table of the ``invoice_months``
+    of the calibration lines, or of parts of them: rows of the same key merge.
 
-    They are written once and reduced to one row per customer and month of
+    They are read twice and reduced to one row per customer and month of
     activity.  Running totals over the active months give a customer's state,
     which holds until the month before the next active one: only then does every
     month end get its row.
     """
     last_asof = periods.calibration_end.date()
-    months = stored(months.filter(F.col("month") <= F.last_day(F.lit(last_asof))), "invoice_months")
+    months = months.filter(F.col("month") <= F.last_day(F.lit(last_asof)))
     # An invoice counts in the month of its first line only.
     begun = months.groupBy("customer_id", "invoice").agg(F.min("month").alias("month"), F.min("lo").alias("lo"))
     activity = (

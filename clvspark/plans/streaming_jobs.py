@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clvspark.config import DEFAULT, JobConfig
+from clvspark.operators.rfm import invoice_months
 from clvspark.plans.inputs import Inputs
 from clvspark.plans.models import month_end_snapshots, segment_moves
 from clvspark.session import output_path
@@ -30,10 +31,10 @@ def segment_moves_streaming(spark: SparkSession, data_dir: str, config: JobConfi
     it bears on, as months are worked out from the stream's current invoices."""
     inp = Inputs(spark, data_dir, config)
     base = work_dir or output_path(spark, "segment_moves_streaming")
-    updates = ss.activity_updates(ss.read_sheets_stream(spark, data_dir), inp.periods)
-    ss.run_keyed_aggregate(updates, f"{base}/activity_state", f"{base}/activity_checkpoint", "segment_moves_streaming")
-    state = ss.latest_rows(spark, f"{base}/activity_state", ["customer_id", "invoice", "month"])
-    snapshots = month_end_snapshots(state, inp.periods, inp.bgnbd)
+    months = ss.run_mergeable_aggregate(
+        ss.activity_lines(ss.read_sheets_stream(spark, data_dir), inp.periods), invoice_months,
+        f"{base}/invoice_months", f"{base}/checkpoint", "segment_moves_streaming")
+    snapshots = month_end_snapshots(months, inp.periods, inp.bgnbd)
     return segment_moves(snapshots, config.segmentation.gone_below, config.segmentation.at_risk_below)
 
 

@@ -8,11 +8,16 @@ key.  Each micro-batch's updated keys go to an epoch-partitioned table;
 rewriting an epoch replaces it, so a restart that replays an epoch does not
 double count, and the checkpoint keeps the state and the source offsets.
 The final answer reads, for every key, the row of its latest epoch.
+
+First and last times need no running value: those of single batches merge by
+minimum and maximum, whenever they are read.  There the table of epochs is the
+state itself (``run_mergeable_aggregate``), and no key is looked up or kept twice.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +26,7 @@ from clvspark.config import Periods
 from clvspark.operators import clean as cl
 from clvspark.operators import rfm as rf
 from clvspark.sources.sheets import LINE_SCHEMA, SHEET_TABLES
+from clvspark.sources.tables import write_table
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,6 +72,26 @@ def run_keyed_aggregate(updates: DataFrame, table_path: str, checkpoint: str, na
     query.awaitTermination()
 
 
+def run_mergeable_aggregate(stream: DataFrame, aggregate: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str, name: str) -> DataFrame:
+    """Run ``stream`` to completion and return the ``aggregate`` rows of all its
+    micro-batches; a key has a row for every batch that it came in.
+
+    A batch has a folder of its own, named by its number.  The checkpoint says which
+    files a batch is made of, so one that is run again after a stop replaces its rows."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_table(aggregate(batch), f"{table_path}-{epoch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .queryName(name)
+        .start()
+    )
+    query.awaitTermination()
+    return stream.sparkSession.read.parquet(f"{table_path}-*")
+
+
 def latest_rows(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
     """Per key, the row written by the latest epoch."""
     df = spark.read.parquet(table_path)
@@ -84,10 +110,10 @@ def invoice_updates(stream: DataFrame, periods: Periods) -> DataFrame:
     )
 
 
-def activity_updates(stream: DataFrame, periods: Periods) -> DataFrame:
-    """Clean calibration lines -> running first and last time of every invoice in
-    every month.  No sums of money are kept."""
-    return rf.invoice_months(rf.calibration(rf.observation_window(cl.clean(stream), periods), periods))
+def activity_lines(stream: DataFrame, periods: Periods) -> DataFrame:
+    """Clean calibration lines -> who bought when, on which invoice.  The columns are
+    chosen here, as a micro-batch reads all that its stream has."""
+    return rf.calibration(rf.observation_window(cl.clean(stream), periods), periods).select("customer_id", "invoice", "invoice_date")
 
 
 def month_updates(stream: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clvspark.config import DEFAULT
 from clvspark.operators import rfm as rf
 from clvspark.plans import rfm_jobs, streaming_jobs
 from clvspark.sources.sheets import SHEET_TABLES, read_sheet, table_path
+from clvspark.sources.tables import write_table
 from clvspark.streaming import sheets_stream as ss
 from clvspark.streaming.upsert import CustomerStateStore, feed_by_day
 from tests.compare import rows
@@ -167,3 +169,31 @@ def test_segment_stream_takes_small_files_together(spark, small_dir, tmp_path):
     got, want = (streaming_jobs.segment_moves_streaming(spark, d, work_dir=str(tmp_path / w)) for d, w in ((folder, "many"), (small_dir, "one")))
     assert {x[:4] for x in got.collect()} == {x[:4] for x in want.collect()}
     assert _batches(tmp_path / "many") == 1
+
+
+def test_segment_stream_keeps_its_months_once(spark, small_dir, tmp_path):
+    streaming_jobs.segment_moves_streaming(spark, small_dir, work_dir=str(tmp_path))
+    assert {f.name for f in tmp_path.iterdir()} == {"invoice_months-0", "checkpoint"}
+    assert not list(tmp_path.rglob("state"))  # no second copy of every key
+
+
+def test_a_stopped_months_stream_neither_loses_nor_repeats_lines(spark, small_dir, tmp_path, monkeypatch):
+    folder = _in_files(spark, small_dir, tmp_path, 3)
+
+    def run(work):
+        lines = ss.activity_lines(ss.read_sheets_stream(spark, folder, bytes_per_trigger=1), DEFAULT.periods)
+        return ss.run_mergeable_aggregate(lines, lambda batch: batch, f"{tmp_path}/{work}/lines", f"{tmp_path}/{work}/checkpoint", work)
+
+    def stopped(batch, path):
+        write_table(batch, path)
+        if path.endswith("-1"):
+            raise ValueError("stopped before the batch was committed")
+
+    monkeypatch.setattr(ss, "write_table", stopped)
+    with pytest.raises(StreamingQueryException):
+        run("twice")
+    monkeypatch.undo()
+    columns = ["customer_id", "invoice", "invoice_date"]
+    want = rf.calibration(rfm_jobs.observation_window(spark, small_dir), DEFAULT.periods).select(columns)
+    assert sorted(run("twice").select(columns).collect(), key=str) == sorted(want.collect(), key=str)
+    assert _batches(tmp_path / "twice") == 3
