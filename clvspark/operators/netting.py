net_transactions: sort each product's history once, not three times

Symptom: net_transactions spent most of its CPU time settling cancellations, and a task there held 822 MB.
Evidence: the plan had three equal sorts, one before each forward window. Their order held an expression, which Spark computes anew for each window, so it didn't see that the rows were sorted already.
Fix: the expression is a column now, which all forward windows share, and the lowest sums up to a line and before it come from one window instead of two.
Effect: at 1 GB of input CPU 1698 -> 1811 s, shuffle 6.27 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.92 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 973 -> 503 MB; at 6 GB of input CPU 8511 -> 7412 s, shuffle 38.95 -> 38.24 GB, spill 87.91 -> 29.80 GB, read 35.81 -> 35.81 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 3624 -> 1812 MB; with hot keys, at 1 GB of input CPU 1633 -> 1529 s, shuffle 5.89 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.59 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1040 -> 503 MB.

@@ -38,14 +38,15 @@ def settle(lines: DataFrame) -> DataFrame:
     sold, dated = ~cl.is_cancellation(), F.col("invoice_date").isNotNull()
     units = F.col("quantity").cast("bigint") * F.col("copies")
     moves = F.when(dated, units).otherwise(0)
-    order = ["invoice_date", F.when(sold, 0).otherwise(1), "price", "invoice", "quantity", "description", "country"]
-    history = Window.partitionBy(*PRODUCT).orderBy(*order)
+    # ordered by columns alone, as Spark sorts anew for each window whose order has an expression
+    history = Window.partitionBy(*PRODUCT).orderBy("invoice_date", "cancels", "price", "invoice", "quantity", "description", "country")
     so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = history.rowsBetween(Window.unboundedPreceding, -1)
     from_end = Window.partitionBy(*PRODUCT).orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    moved = lines.withColumns({"sum": F.sum(moves).over(so_far), "place": F.row_number().over(history)})
-    moved = moved.withColumn("lacking", -F.least(F.min("sum").over(so_far), F.lit(0)))
-    moved = moved.withColumns({"high": F.col("sum") + F.col("lacking"),
-                               "unmatched": F.col("lacking") - F.coalesce(F.lag("lacking").over(history), F.lit(0))})
+    moved = lines.withColumn("cancels", ~sold).withColumns({"sum": F.sum(moves).over(so_far), "place": F.row_number().over(history)})
+    moved = moved.withColumns({"lacking": -F.least(F.min("sum").over(so_far), F.lit(0)),
+                               "lacked": -F.least(F.min("sum").over(before), F.lit(0))})
+    moved = moved.withColumns({"high": F.col("sum") + F.col("lacking"), "unmatched": F.col("lacking") - F.col("lacked")})
     moved = moved.withColumn("stays", F.min("high").over(from_end))
     left = F.greatest(F.least("high", "stays") - (F.col("high") - units), F.lit(0))
     return moved.select(*lines.columns, F.when(~dated, units).when(sold, left).otherwise(0).alias("left"), "unmatched")

@@ -67,6 +67,15 @@ def test_a_long_history_is_settled_without_looking_ahead_from_every_line(spark):
     assert settled.agg(F.sum("left"), F.sum("unmatched")).first()[:] == (3000, 0)
 
 
+def test_a_history_is_sorted_once_each_way(spark):
+    rows = [("1", "A", None, 5, FIRST, Decimal("1.00"), 1, "Here"), (None, "A", None, 2, FIRST, Decimal("1.00"), 1, "Here"),
+            ("2", "A", None, 4, None, Decimal("1.00"), 1, "Here"), ("C1", "A", None, -6, FIRST, Decimal("1.00"), 1, "Here"),
+            ("C2", "A", None, -3, FIRST + dt.timedelta(1), Decimal("1.00"), 1, "Here")]
+    settled = settle(spark.createDataFrame(rows, LINE_SCHEMA).withColumn("copies", F.lit(1).cast("long")))
+    assert settled._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
+    assert {(r.invoice, r.left, r.unmatched) for r in settled.collect()} == {("1", 0, 0), (None, 0, 0), ("2", 4, 0), ("C1", 0, 0), ("C2", 0, 2)}
+
+
 def test_units_left_never_lack_more_than_was_cancelled(spark, odd_dir):
     merged = cleaning.merge_overlapping_sheets(spark, odd_dir)
     sold = cleaning.cl.clean(merged).groupBy().sum("quantity").first()[0]
